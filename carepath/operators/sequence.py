@@ -15,7 +15,8 @@ a table. This module keeps those keys from landing in one task.
   ``max_hot_keys`` of them, so the list that is broadcast has a fixed bound)
   are range-partitioned on (patient, order columns). Spark samples the range
   bounds, so one patient spreads over many tasks. Each range partition is a
-  chunk; the previous row is taken inside the chunk, and the first row of a
+  chunk (the partitioned rows are checkpointed so every consumer sees the
+  same chunks); the previous row is taken inside the chunk, and the first row of a
   chunk takes the last row of the patient's preceding chunk from a small
   per-chunk summary (at most ``max_hot_keys * chunks`` rows). Earliest
   non-null values of hot patients come from a partial aggregation whose result
@@ -34,7 +35,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.session import conf_int, shuffle_partitions
+from carepath.session import checkpoint_dir, conf_int, shuffle_partitions
 
 # Keys with at least this many rows take the split plan. One task sorts a
 # million narrow rows quickly, so ordinary patients never come close.
@@ -83,6 +84,7 @@ def sequence(
     first_nonnull: Mapping[str, str] | None = None,
     first_flag: str | None = None,
     position: str | None = None,
+    running_max: Mapping[str, str] | None = None,
     hot_rows: int | None = None,
     max_hot_keys: int | None = None,
     chunks: int | None = None,
@@ -97,8 +99,11 @@ def sequence(
     whose first non-null value along the order is copied to every row of the
     key. ``first_flag`` names a boolean column that is true on the first row.
     ``position`` names an int column numbering the key's rows 1, 2, ... in order.
+    ``running_max`` maps output name to a column whose maximum over the key's
+    rows up to and including the current one it holds (nulls ignored).
     """
     prev = dict(prev or {})
+    running = dict(running_max or {})
     first_nonnull = dict(first_nonnull or {})
     spark = df.sparkSession
     hot_rows = hot_rows if hot_rows is not None else conf_int(spark, "skew.hotKeyRows", DEFAULT_HOT_ROWS)
@@ -115,8 +120,8 @@ def sequence(
     ordinary = df.join(hot, key, "left_anti")
     heavy = df.join(hot, key, "left_semi")
 
-    out = _direct(ordinary, key, order, prev, first_nonnull, position).unionByName(
-        _split(heavy, key, order, prev, first_nonnull, chunks, position)
+    out = _direct(ordinary, key, order, prev, first_nonnull, position, running).unionByName(
+        _split(heavy, key, order, prev, first_nonnull, chunks, position, running)
     )
     if first_flag:
         out = out.withColumn(first_flag, F.col("_seq_prev_mark").isNull()).drop("_seq_mark", "_seq_prev_mark")
@@ -131,43 +136,57 @@ def sequence_direct(
     first_nonnull: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The single-window plan, without skew handling (reference for tests)."""
-    return _direct(df, key, order, dict(prev or {}), dict(first_nonnull or {}), None)
+    return _direct(df, key, order, dict(prev or {}), dict(first_nonnull or {}), None, {})
 
 
-def _direct(df, key, order, prev, first_nonnull, position) -> DataFrame:
+def _direct(df, key, order, prev, first_nonnull, position, running) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*_order_cols(order))
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {name: F.lag(c).over(w) for name, c in prev.items()}
     if position:
         cols[position] = F.row_number().over(w)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols.update({name: F.max(c).over(upto) for name, c in running.items()})
     cols.update({name: F.first(c, ignorenulls=True).over(w_all) for name, c in first_nonnull.items()})
     return df.withColumns(cols) if cols else df
 
 
-def _split(df, key, order, prev, first_nonnull, chunks, position) -> DataFrame:
+def _split(df, key, order, prev, first_nonnull, chunks, position, running) -> DataFrame:
     carried = list(dict.fromkeys(prev.values()))
-    ranged = df.repartitionByRange(chunks, F.col(key), *_order_cols(order)).withColumn(
-        "_seq_chunk", F.spark_partition_id()
+    # The chunk id is the range partition a row lands in. The chunk window
+    # and the per-chunk summary must see the same assignment, so the
+    # partitioned rows become one checkpointed dataset that both read: range
+    # bounds are sampled once, and after a lost executor the chunks are read
+    # back from the checkpoint folder rather than re-sampled.
+    checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(chunks, F.col(key), *_order_cols(order))
+        .withColumn("_seq_chunk", F.spark_partition_id())
+        .checkpoint(eager=False)
     )
     wc = Window.partitionBy(key, "_seq_chunk").orderBy(*_order_cols(order))
     cols = {"_seq_rn": F.row_number().over(wc)}
     cols.update({name: F.lag(c).over(wc) for name, c in prev.items()})
+    upto = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols.update({name: F.max(c).over(upto) for name, c in running.items()})
     within = ranged.withColumns(cols)
 
     # Last row and row count of each chunk, then the last row of the
     # preceding chunk and the rows of all preceding chunks.
     last = ranged.groupBy(key, "_seq_chunk").agg(
-        F.max(_order_struct(order, carried)).alias("_seq_last"), F.count(F.lit(1)).alias("_seq_n")
+        F.max(_order_struct(order, carried)).alias("_seq_last"),
+        F.count(F.lit(1)).alias("_seq_n"),
+        *[F.max(c).alias(f"_seq_max_{i}") for i, c in enumerate(running.values())],
     )
     wk = Window.partitionBy(key).orderBy("_seq_chunk")
+    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     boundary = last.withColumns(
         {
             "_seq_before": F.lag("_seq_last").over(wk),
-            "_seq_offset": F.coalesce(
-                F.sum("_seq_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
+            "_seq_offset": F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)),
+            **{f"_seq_pmax_{i}": F.max(f"_seq_max_{i}").over(earlier) for i in range(len(running))},
         }
-    ).select(key, "_seq_chunk", "_seq_before", "_seq_offset")
+    ).select(key, "_seq_chunk", "_seq_before", "_seq_offset", *[f"_seq_pmax_{i}" for i in range(len(running))])
 
     fixed = within.join(boundary, [key, "_seq_chunk"], "left")
     is_first_in_chunk = F.col("_seq_rn") == 1
@@ -177,6 +196,9 @@ def _split(df, key, order, prev, first_nonnull, chunks, position) -> DataFrame:
     }
     if position:
         fixes[position] = (F.col("_seq_rn") + F.col("_seq_offset")).cast("int")
+    for i, name in enumerate(running):
+        # greatest() skips nulls, like max over the combined rows.
+        fixes[name] = F.greatest(F.col(name), F.col(f"_seq_pmax_{i}"))
     fixed = fixed.withColumns(fixes) if fixes else fixed
 
     if first_nonnull:
@@ -187,7 +209,7 @@ def _split(df, key, order, prev, first_nonnull, chunks, position) -> DataFrame:
         firsts = df.groupBy(key).agg(*aggs)
         # One row per hot key: bounded by max_hot_keys.
         fixed = fixed.join(F.broadcast(firsts), key, "left")
-    extra = [position] if position else []
+    extra = ([position] if position else []) + list(running)
     return fixed.select(
         *df.columns, *prev.keys(), *first_nonnull.keys(), *extra
     )

@@ -9,9 +9,10 @@ so the only wide exchange of visit rows is the sequencing one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepath.operators import graphs, survival
 from carepath.operators import timeline as tl
 from carepath.sources.encounters import SEDD
 from carepath.sources.tables import ED_VISITS, load
@@ -417,6 +418,134 @@ def condition_patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 
+
+# ---------------------------------------------------------------------------
+# Survival, chains, frequent use and transfer networks
+
+
+def kaplan_meier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-limit curve of days to the next visit, with 95% bounds."""
+    return survival.kaplan_meier(emergency_flags(spark, tables_dir))
+
+
+def revisit_chains(spark: SparkSession, tables_dir: str, window_days: int = tl.REVISIT_DAYS) -> DataFrame:
+    """Runs of back-to-back revisits: a visit followed by visits each within 30 days of the one before.
+
+    A chain starts at a visit whose flag is 0 and runs up to the next such
+    visit. Visits of one patient on one day always share a chain (their gap
+    is 0), so the chains are found on the patient's distinct days: visits are
+    first counted per (patient, day), then a chain starts on a day more than
+    ``window_days`` after the previous one, and each day takes the latest
+    chain start at or before it.
+    """
+    visits = tl.prepare(emergency_visits(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent"]))
+    days = visits.groupBy("VisitLink", "DaysToEvent").agg(F.count(F.lit(1)).alias("n"))
+    days = tl.sequence(days, "VisitLink", ["DaysToEvent"], prev={"prev_day": "DaysToEvent"})
+    starts = days.withColumn(
+        "_start",
+        F.when(F.col("prev_day").isNull() | (F.col("DaysToEvent") - F.col("prev_day") > window_days),
+               F.col("DaysToEvent")),
+    )
+    chained = tl.sequence(starts, "VisitLink", ["DaysToEvent"], running_max={"start_day": "_start"})
+    return (
+        chained.groupBy("VisitLink", "start_day")
+        .agg(F.max("DaysToEvent").alias("end_day"), F.sum("n").cast("bigint").alias("visits"))
+        .where(F.col("visits") >= 2)
+        .select("VisitLink", "start_day", "end_day", "visits")
+    )
+
+
+def frequent_visitors(spark: SparkSession, tables_dir: str, span_days: int = 365, min_visits: int = 4) -> DataFrame:
+    """Patients with at least ``min_visits`` visits inside some ``span_days``-day span.
+
+    The busiest span can be taken to start on a visit day, so for each of a
+    patient's distinct days the visits in [d, d + span_days - 1] are summed
+    with a range window over the per-day counts. The window runs on one row
+    per (patient, day), so its partitions are bounded by the calendar span of
+    the data, not by the number of visits.
+    """
+    visits = tl.prepare(emergency_visits(spark, tables_dir, ["VisitLink", "DaysToEvent"]))
+    days = visits.groupBy("VisitLink", "DaysToEvent").agg(F.count(F.lit(1)).alias("n"))
+    ahead = Window.partitionBy("VisitLink").orderBy("DaysToEvent").rangeBetween(0, span_days - 1)
+    spans = days.withColumn("in_span", F.sum("n").over(ahead))
+    return (
+        spans.groupBy("VisitLink")
+        .agg(F.max("in_span").cast("bigint").alias("max_visits_365"))
+        .where(F.col("max_visits_365") >= min_visits)
+    )
+
+
+def hospital_transfer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks of hospitals linked by likely transfers (connected components).
+
+    Each hospital's component is the smallest hospital id, in byte order,
+    reachable through transfer links taken as undirected.
+    """
+    edges = transfer_edges(spark, tables_dir).select(F.col("from_hospital").alias("a"), F.col("to_hospital").alias("b"))
+    return graphs.min_label_components(edges, "hospital", "component")
+
+
+# ---------------------------------------------------------------------------
+# Approximate and sampled summaries
+
+
+def approx_distinct_patients_by_year(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct patients per data year (HyperLogLog++, relative std. error ``rsd``)."""
+    visits = tl.linkable(emergency_visits(spark, tables_dir, ["VisitLink", "DaysToEvent", "YEAR"]))
+    return visits.groupBy("YEAR").agg(
+        F.approx_count_distinct("VisitLink", rsd).cast("double").alias("patients_estimate")
+    )
+
+
+def approx_days_between_quantiles(spark: SparkSession, tables_dir: str,
+                                  quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of days between consecutive visits (rank error about 1/``accuracy``)."""
+    flags = emergency_flags(spark, tables_dir).where(F.col("days_between").isNotNull())
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    est = flags.agg(F.percentile_approx("days_between", qs, accuracy).alias("days"))
+    return est.select(F.posexplode("days").alias("i", "days")).select(
+        qs.getItem(F.col("i")).alias("q"), F.col("days").cast("double").alias("days")
+    )
+
+
+def approx_top_diagnoses(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent principal diagnosis texts with their counts.
+
+    A map-side partial count per task and one small shuffle of (code, count)
+    pairs give exact counts in one pass over the data; the code vocabulary,
+    not the row count, bounds the shuffle. The counts therefore meet any
+    approximation bound with zero error.
+    """
+    dx = load(spark, tables_dir, ED_VISITS).select("DX1").where(F.col("DX1").isNotNull())
+    return (
+        dx.groupBy("DX1").agg(F.count(F.lit(1)).alias("count_estimate"))
+        .orderBy(F.desc("count_estimate"), F.asc("DX1"))
+        .limit(k)
+    )
+
+
+def sampled_revisit_summary(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
+                            seed: int = DEFAULT_SEED) -> DataFrame:
+    """Headline revisit share over a repeatable Bernoulli sample of whole patients.
+
+    Each patient is kept when its seeded hash draw falls below ``fraction``,
+    so a kept patient keeps all visits and the draw is the same for any
+    partitioning. The sample is taken before sequencing, which shrinks the
+    exchange by the sampling fraction.
+    """
+    visits = tl.prepare(emergency_visits(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent"]))
+    kept = visits.where(patient_draw("VisitLink", seed) < fraction)
+    flags = tl.flag_revisits(tl.sequenced(kept, stable=False))
+    per_patient = flags.groupBy("VisitLink").agg(
+        F.count(F.lit(1)).alias("v"), F.sum("revisit_30day").alias("r")
+    )
+    return per_patient.agg(
+        F.count(F.lit(1)).alias("sampled_patients"),
+        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("total_visits"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("total_revisits_30d"),
+    ).withColumn("percent_revisit", _percent(F.col("total_revisits_30d"), F.col("total_visits")))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated as SQL over the ``ed_visits`` table (DuckDB
 # dialect), used by the tests as an independent statement of each query.
@@ -584,3 +713,48 @@ SELECT VisitLink, count(*) AS condition_visits,
        count(*) FILTER (WHERE revisit_30day = 1) AS condition_revisits
 FROM t WHERE condition_flag GROUP BY VisitLink
 """
+
+KAPLAN_MEIER_SQL = ED_TIMELINE_SQL + """
+, a AS (SELECT days_between AS time, count(*) AS n, count(*) FILTER (WHERE revisit_30day = 1) AS n_event
+        FROM t WHERE days_between IS NOT NULL GROUP BY 1),
+r AS (SELECT time, n, n_event, n - n_event AS n_censor,
+             sum(n) OVER (ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_risk FROM a),
+c AS (SELECT *, product(1 - n_event / n_risk) OVER o AS survival,
+             sum(CASE WHEN n_risk > n_event THEN n_event / (n_risk * (n_risk - n_event)) END) OVER o AS v
+      FROM r WINDOW o AS (ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT time, CAST(n_risk AS BIGINT) AS n_risk, CAST(n_event AS BIGINT) AS n_event, CAST(n_censor AS BIGINT) AS n_censor,
+       survival, CASE WHEN survival > 0 THEN sqrt(v) END AS std_err,
+       CASE WHEN survival > 0 THEN survival * exp(-1.959963984540054 * sqrt(v)) END AS lower,
+       CASE WHEN survival > 0 THEN least(1.0, survival * exp(1.959963984540054 * sqrt(v))) END AS upper
+FROM c
+"""
+
+DISTINCT_DAYS_SQL = """
+WITH d AS (SELECT VisitLink, CAST(DaysToEvent AS DOUBLE) AS D, count(*) AS n
+           FROM ed_visits WHERE VisitLink IS NOT NULL AND DaysToEvent IS NOT NULL GROUP BY 1, 2)
+"""
+
+REVISIT_CHAINS_SQL = DISTINCT_DAYS_SQL + """
+, s AS (SELECT *, CASE WHEN lag(D) OVER w IS NULL OR D - lag(D) OVER w > 30 THEN 1 ELSE 0 END AS st
+        FROM d WINDOW w AS (PARTITION BY VisitLink ORDER BY D)),
+c AS (SELECT *, sum(st) OVER (PARTITION BY VisitLink ORDER BY D ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain FROM s)
+SELECT VisitLink, min(D) AS start_day, max(D) AS end_day, CAST(sum(n) AS BIGINT) AS visits
+FROM c GROUP BY VisitLink, chain HAVING sum(n) >= 2
+"""
+
+FREQUENT_VISITORS_SQL = DISTINCT_DAYS_SQL + """
+, s AS (SELECT VisitLink, sum(n) OVER (PARTITION BY VisitLink ORDER BY D RANGE BETWEEN CURRENT ROW AND 364 FOLLOWING) AS k FROM d)
+SELECT VisitLink, CAST(max(k) AS BIGINT) AS max_visits_365 FROM s GROUP BY VisitLink HAVING max(k) >= 4
+"""
+
+HOSPITAL_TRANSFER_COMPONENTS_SQL = ED_TIMELINE_SQL.replace("WITH v AS", "WITH RECURSIVE v AS", 1) + """
+, e AS (SELECT DISTINCT prev_H AS a, DSHOSPID AS b FROM t WHERE is_potential_transfer),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r(node, label) AS (SELECT a, a FROM u UNION SELECT u.b, r.label FROM r JOIN u ON u.a = r.node)
+SELECT node AS hospital, min(label) AS component FROM r GROUP BY node
+"""
+
+APPROX_TOP_DIAGNOSES_SQL = """
+SELECT DX1, count(*) AS count_estimate FROM ed_visits WHERE DX1 IS NOT NULL
+GROUP BY DX1 ORDER BY count_estimate DESC, DX1 LIMIT 20
+"""

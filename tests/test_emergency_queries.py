@@ -46,3 +46,22 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
 @pytest.mark.parametrize("query,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_heavy_patients_split_over_tasks(spark, sf001, hot_keys_forced, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+MORE = [
+    (em.kaplan_meier, em.KAPLAN_MEIER_SQL),
+    (em.revisit_chains, em.REVISIT_CHAINS_SQL),
+    (em.frequent_visitors, em.FREQUENT_VISITORS_SQL),
+    (em.hospital_transfer_components, em.HOSPITAL_TRANSFER_COMPONENTS_SQL),
+    (em.approx_top_diagnoses, em.APPROX_TOP_DIAGNOSES_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_matches_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("query,sql", MORE[:3], ids=[c[0].__name__ for c in MORE[:3]])
+def test_more_on_odd_rows_and_heavy_keys(spark, odd, hot_keys_forced, query, sql):
+    assert_same(query(spark, odd), duck(odd), sql)

@@ -51,6 +51,14 @@ def union_sid_sedd_shared(spark: SparkSession, tables_dir: str, years: tuple[int
     return enc.union_shared_columns(harmonized_sid(spark, tables_dir, years), harmonized_sedd(spark, tables_dir, years))
 
 
+def shared_rows_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """One delivery table, harmonized and shaped like :func:`union_sid_sedd_shared`."""
+    source = enc.SID if table == INPATIENT_STAYS else enc.SEDD
+    rows = enc.read_harmonized([load(spark, tables_dir, table)], source)
+    shared = union_sid_sedd_shared(spark, tables_dir).columns
+    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in shared])
+
+
 def encounters_in_year_range(spark: SparkSession, tables_dir: str, first_year: int = 2013,
                              last_year: int = 2016) -> DataFrame:
     """Harmonized emergency rows of the deliveries whose name year lies in the range.
@@ -204,7 +212,8 @@ def run_revisit_timeline(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     enriched = timeline_of(union_sid_sedd_shared(spark, tables_dir, years))
     base = out_dir.rstrip("/")
-    stored = write_table(enriched.select(*TIMELINE_COLUMNS, "PR1"), f"{base}/revisit_timeline", table)
+    # The stored table keeps the codes later reports group or filter on.
+    stored = write_table(enriched.select(*TIMELINE_COLUMNS, "PR1", "DX1"), f"{base}/revisit_timeline", table)
     if with_prior_events:
         prior = prior_events_of(stored).select(
             "KEY", "SOURCE", "VisitLink", "DaysToEvent", "PR1", "proc_flag", "cabg_event_time", "before_cabg"

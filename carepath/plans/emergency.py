@@ -526,14 +526,21 @@ def approx_top_diagnoses(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 def sampled_revisit_summary(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                             seed: int = DEFAULT_SEED) -> DataFrame:
-    """Headline revisit share over a repeatable Bernoulli sample of whole patients.
+    """Headline revisit share over a repeatable Bernoulli sample of whole patients."""
+    visits = tl.prepare(emergency_visits(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent"]))
+    return sampled_summary(visits, fraction, seed)
+
+
+def sampled_summary(visits: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Revisit summary over patients kept independently with probability ``fraction``.
 
     Each patient is kept when its seeded hash draw falls below ``fraction``,
     so a kept patient keeps all visits and the draw is the same for any
     partitioning. The sample is taken before sequencing, which shrinks the
-    exchange by the sampling fraction.
+    exchange by the sampling fraction. A link value shared by a large share
+    of all visits (a feed default) is one patient here, so whether it is
+    drawn moves the estimate by its weight.
     """
-    visits = tl.prepare(emergency_visits(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent"]))
     kept = visits.where(patient_draw("VisitLink", seed) < fraction)
     flags = tl.flag_revisits(tl.sequenced(kept, stable=False))
     per_patient = flags.groupBy("VisitLink").agg(

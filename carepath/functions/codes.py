@@ -62,45 +62,41 @@ def name_part(c: str | Column, index: int) -> Column:
     return F.split(col_of(c), "_").getItem(index - 1)
 
 
-def double_text(c: str | Column) -> Column:
-    """Shortest decimal text of a double, never in exponent form.
+# Text of a double as one SQL expression (one call to build, however wide the
+# table): whole values through bigint or decimal(38,0); other values keep
+# Spark's shortest round-trip text unless it is in exponent form, which goes
+# through an exact decimal(38,18) cast with trailing zeros dropped.
+_DOUBLE_TEXT_SQL = r"""
+CASE WHEN {c} IS NULL THEN NULL
+     WHEN {c} % 1 = 0 AND abs({c}) < 1e18 THEN CAST(CAST({c} AS BIGINT) AS STRING)
+     WHEN {c} % 1 = 0 AND abs({c}) < 1e38 THEN CAST(TRY_CAST({c} AS DECIMAL(38,0)) AS STRING)
+     WHEN NOT contains(CAST({c} AS STRING), 'E') THEN CAST({c} AS STRING)
+     ELSE coalesce(regexp_replace(CAST(TRY_CAST({c} AS DECIMAL(38,18)) AS STRING), '\\.?0+$', ''),
+                   CAST({c} AS STRING))
+END"""
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_text(name: str) -> Column:
+    """Shortest decimal text of a double column, never in exponent form.
 
     A whole value prints without a point (2.0 gives "2", 10217.0 gives
-    "10217"); other values print their shortest round-trip digits. Spark's own
-    cast prints "2.0" and switches to exponent form at 1e7, so the exponent is
-    expanded here with string functions.
+    "10217"). Other values print their shortest round-trip digits, which is
+    what Spark's cast to string gives unless it switches to exponent form
+    (below 1e-3 or from 1e7 on); those values go through an exact cast to
+    ``decimal(38, 18)`` (the same digits) with trailing zeros dropped.
     """
-    x = col_of(c)
-    s = x.cast("string")
-    neg = s.startswith("-")
-    body = F.when(neg, s.substr(F.lit(2), F.length(s))).otherwise(s)
-    mant = F.substring_index(body, "E", 1)
-    exp = F.substring_index(body, "E", -1).cast("int")
-    digits = F.regexp_replace(mant, r"\.", "")
-    int_len = exp + 1
-    # positive exponent: digits with the point moved right
-    pos = F.when(
-        F.length(digits) <= int_len,
-        F.concat(digits, F.repeat(F.lit("0"), int_len - F.length(digits))),
-    ).otherwise(
-        F.concat(digits.substr(F.lit(1), int_len), F.lit("."), digits.substr(int_len + 1, F.lit(1 << 20)))
-    )
-    # negative exponent: leading zeros after the point
-    negx = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.when(exp >= 0, pos).otherwise(negx)
-    plain = F.when(body.contains("E"), expanded).otherwise(body)
-    # drop a trailing ".0" or trailing zeros of the fraction
-    plain = F.regexp_replace(plain, r"(\.\d*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", "")
-    text = F.when(neg, F.concat(F.lit("-"), plain)).otherwise(plain)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(F.isnan(x), F.lit("NaN")).otherwise(text)
-
-
-def as_text(c: str | Column, data_type) -> Column:
-    """Render any scalar column as text: doubles via :func:`double_text`."""
+    return F.expr(_DOUBLE_TEXT_SQL.format(c=f"CAST({quoted(name)} AS DOUBLE)"))
+
+
+def as_text(name: str, data_type) -> Column:
+    """Render a scalar column as text: doubles via :func:`double_text`."""
     if isinstance(data_type, (DoubleType, FloatType)):
-        return double_text(col_of(c).cast("double"))
-    return col_of(c).cast("string")
+        return double_text(name)
+    return F.col(name).cast("string")
 
 
 def code_flag(c: str | Column, pattern: str) -> Column:

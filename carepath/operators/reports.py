@@ -49,17 +49,24 @@ def top_patients(summary: DataFrame, n: int = 6, patient: str = "VisitLink") ->
     return summary.orderBy(F.desc("total_visits"), F.asc(patient)).limit(n)
 
 
-def cross_year_revisits(flags: DataFrame, order, file_col: str = "dataset", patient: str = "VisitLink") -> DataFrame:
-    """Revisits whose delivery year differs from the patient's previous revisit.
-
-    ``YEAR`` becomes the first four-digit run of ``file_col``. Each flagged
-    visit is paired with the patient's previous flagged visit, however far
-    back, and kept when the two years differ.
+def cross_year_revisits(flags: DataFrame, order, file_col: str = "dataset", patient: str = "VisitLink",
+                        previous: str = "revisit") -> DataFrame:
+    """Revisits whose delivery year differs from the patient's previous revisit (or visit).
+
+    ``YEAR`` becomes the first four-digit run of ``file_col``. By default each
+    flagged visit is paired with the patient's previous flagged visit, however
+    far back; with ``previous="visit"`` it is paired with the previous visit
+    of any kind. Rows are kept when the two years differ.
     """
-    revisits = flags.where(F.col("revisit_30day") == 1).withColumn("YEAR", first_year(file_col))
-    paired = sequence(revisits, patient, order, prev={"prev_YEAR": "YEAR", "prev_VisitLink": patient})
+    if previous not in ("revisit", "visit"):
+        raise ValueError("previous must be 'revisit' or 'visit'")
+    rows = flags.withColumn("YEAR", first_year(file_col))
+    if previous == "revisit":
+        rows = rows.where(F.col("revisit_30day") == 1)
+    paired = sequence(rows, patient, order, prev={"prev_YEAR": "YEAR", "prev_VisitLink": patient})
     return paired.where(
-        F.col("prev_VisitLink").isNotNull() & F.col("prev_YEAR").isNotNull() & (F.col("YEAR") != F.col("prev_YEAR"))
+        (F.col("revisit_30day") == 1)
+        & F.col("prev_VisitLink").isNotNull() & F.col("prev_YEAR").isNotNull() & (F.col("YEAR") != F.col("prev_YEAR"))
     )
 
 

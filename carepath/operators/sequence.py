@@ -11,9 +11,9 @@ a table. This module keeps those keys from landing in one task.
 * Ordinary patients take the direct plan: one hash exchange on the patient
   key, one sort, one ``Window`` operator evaluating every ``lag`` and
   ``first`` together.
-* Hot patients (keys with at least ``hot_rows`` rows; the heaviest
-  ``max_hot_keys`` of them, so the list that is broadcast has a fixed bound)
-  are range-partitioned on (patient, order columns). Spark samples the range
+* Hot patients (keys with at least ``hot_rows`` rows, found by a sampled
+  count; the heaviest ``max_hot_keys`` of them, so the key list that reaches
+  the driver and the ``IN`` filter has a fixed bound) are range-partitioned on (patient, order columns). Spark samples the range
   bounds, so one patient spreads over many tasks. Each range partition is a
   chunk (the partitioned rows are checkpointed so every consumer sees the
   same chunks); the previous row is taken inside the chunk, and the first row of a
@@ -22,7 +22,8 @@ a table. This module keeps those keys from landing in one task.
   non-null values of hot patients come from a partial aggregation whose result
   has one row per hot key.
 
-Keys beyond ``max_hot_keys`` still get exact results through the direct plan;
+When no key is hot, the plan is the direct one alone. Keys beyond
+``max_hot_keys`` still get exact results through the direct plan;
 the bound only decides which keys are split. No row is dropped or sampled.
 The key column must be non-null for a row to be treated as part of a patient;
 rows with a null key form one ordinary group.
@@ -35,12 +36,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepath.session import checkpoint_dir, conf_int, shuffle_partitions
+from carepath.session import CONF_PREFIX, checkpoint_dir, conf_int, shuffle_partitions
 
 # Keys with at least this many rows take the split plan. One task sorts a
 # million narrow rows quickly, so ordinary patients never come close.
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 1_000
+# Share of rows sampled to find heavy keys; a key of a million rows shows up
+# about ten thousand times in a 1% sample.
+DEFAULT_SAMPLE_FRACTION = 0.01
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
@@ -63,17 +67,28 @@ def _order_struct(order: Sequence[str], carried: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """The heaviest keys with at least ``hot_rows`` rows, at most ``max_hot_keys`` of them."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int, fraction: float = 1.0,
+             seed: int = 17) -> list:
+    """The heaviest keys with at least ``hot_rows`` rows, at most ``max_hot_keys`` of them.
+
+    Counts come from a seeded Bernoulli sample of the key column (``fraction``
+    of the rows; 1.0 counts every row), aggregated partially on each task.
+    Only the key list, bounded by ``max_hot_keys``, reaches the driver. A key
+    misjudged by the sample still gets exact results, just through the other
+    plan.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=seed)
+    rows = (
+        keys.groupBy(key)
         .count()
-        .where(F.col("count") >= hot_rows)
+        .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"), F.col(key))
         .limit(max_hot_keys)
-        .select(key)
+        .collect()
     )
+    return [r[0] for r in rows]
 
 
 def sequence(
@@ -111,18 +126,22 @@ def sequence(
         spark, "skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
     )
     chunks = chunks if chunks is not None else conf_int(spark, "skew.chunks", shuffle_partitions(spark))
+    fraction = float(spark.conf.get(CONF_PREFIX + "skew.sampleFraction", str(DEFAULT_SAMPLE_FRACTION)))
 
     if first_flag:
         df = df.withColumn("_seq_mark", F.lit(True))
         prev = {**prev, "_seq_prev_mark": "_seq_mark"}
 
-    hot = F.broadcast(hot_keys(df, key, hot_rows, max_hot_keys))
-    ordinary = df.join(hot, key, "left_anti")
-    heavy = df.join(hot, key, "left_semi")
-
-    out = _direct(ordinary, key, order, prev, first_nonnull, position, running).unionByName(
-        _split(heavy, key, order, prev, first_nonnull, chunks, position, running)
-    )
+    hot = hot_keys(df, key, hot_rows, max_hot_keys, fraction)
+    if not hot:
+        out = _direct(df, key, order, prev, first_nonnull, position, running)
+    else:
+        is_hot = F.col(key).isin(hot)
+        ordinary = df.where(~is_hot | F.col(key).isNull())
+        heavy = df.where(is_hot)
+        out = _direct(ordinary, key, order, prev, first_nonnull, position, running).unionByName(
+            _split(heavy, key, order, prev, first_nonnull, chunks, position, running)
+        )
     if first_flag:
         out = out.withColumn(first_flag, F.col("_seq_prev_mark").isNull()).drop("_seq_mark", "_seq_prev_mark")
     return out

@@ -120,18 +120,19 @@ LATE_DELIVERED_ROWS_SQL = " UNION ALL ".join(
 def repeated_encounter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records delivered more than once per table, and whether all copies are identical.
 
-    Copies are compared through the smallest and largest whole-row struct of
-    each key (nulls compare equal inside a struct), one partial aggregation
-    per table.
+    Keys are first counted with a hash aggregation over the key column only;
+    the whole-row comparison (smallest and largest row struct per key, nulls
+    equal inside a struct) then runs on the rows of repeated keys alone.
     """
     parts = []
     for table in ENCOUNTER_TABLES:
         df = load(spark, tables_dir, table)
+        repeated = df.groupBy("KEY").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
         row = F.struct(*[F.col(c) for c in df.columns])
+        compared = df.join(repeated.select("KEY"), "KEY", "left_semi").groupBy("KEY").agg(
+            F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         parts.append(
-            df.groupBy("KEY")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-            .where(F.col("copies") > 1)
+            repeated.join(compared, "KEY")
             .select(F.lit(table).alias("table_name"), "KEY", "copies",
                     F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
         )
@@ -350,3 +351,43 @@ SELECT SOURCE, time, CAST(n_risk AS BIGINT) AS n_risk, CAST(n_event AS BIGINT) A
        CASE WHEN survival > 0 THEN least(1.0, survival * exp(1.959963984540054 * sqrt(v))) END AS upper
 FROM c
 """
+
+
+def default_link_profile(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Link values carrying at least ``min_share`` of all linkable encounters.
+
+    Feed defaults (one link value written for many unrelated people) show up
+    as links with an outsized share of encounters, many hospitals and many
+    same-day encounters; every revisit rate that includes them is inflated.
+    Per such link: encounters, share of all linkable encounters, distinct
+    hospitals, distinct days, and the share of its encounters that fall on a
+    day it already has an encounter. Both care settings count; one partial
+    aggregation per (link, day) and per (link, hospital) keeps any single link
+    from gathering in one task.
+    """
+    rows = tl.prepare(union_sid_sedd_shared(spark, tables_dir).select("VisitLink", "DaysToEvent", "DSHOSPID"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    per_day = rows.groupBy("VisitLink", "DaysToEvent").agg(F.count(F.lit(1)).alias("_n"))
+    links = per_day.groupBy("VisitLink").agg(
+        F.sum("_n").alias("encounters"), F.count("DaysToEvent").alias("days"))
+    heavy = links.withColumn("_all", total).where(F.col("encounters") >= F.col("_all") * min_share)
+    hospitals = (rows.join(heavy.select("VisitLink"), "VisitLink", "left_semi")
+                 .groupBy("VisitLink", "DSHOSPID").agg(F.count(F.lit(1)).alias("_h"))
+                 .groupBy("VisitLink").agg(F.count("DSHOSPID").alias("hospitals")))
+    return heavy.join(hospitals, "VisitLink", "left").select(
+        "VisitLink",
+        F.col("encounters").cast("bigint").alias("encounters"),
+        (F.col("encounters") / F.col("_all")).alias("share"),
+        F.coalesce("hospitals", F.lit(0)).cast("bigint").alias("hospitals"),
+        F.col("days").cast("bigint").alias("days"),
+        ((F.col("encounters") - F.col("days")) / F.col("encounters")).alias("same_day_share"),
+    )
+
+
+DEFAULT_LINK_PROFILE_SQL = COMBINED_TIMELINE_SQL.split("\ns AS (")[0].rstrip().rstrip(",") + """
+, all_n AS (SELECT count(*) AS n FROM v)
+SELECT VisitLink, count(*) AS encounters, count(*) / (SELECT n FROM all_n) AS share,
+       count(DISTINCT DSHOSPID) AS hospitals, count(DISTINCT D) AS days,
+       (count(*) - count(DISTINCT D)) / count(*) AS same_day_share
+FROM v GROUP BY VisitLink HAVING count(*) >= 0.01 * (SELECT n FROM all_n)
+"""

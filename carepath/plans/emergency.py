@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.operators import graphs, survival
+from carepath.operators import graphs, reports, survival
 from carepath.operators import timeline as tl
 from carepath.sources.encounters import SEDD
 from carepath.sources.tables import ED_VISITS, load
@@ -101,46 +101,22 @@ def clean_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _percent(revisits, visits):
-    return F.bround(F.try_divide(revisits * F.lit(100.0), visits), 2)
+    return reports.percent(revisits, visits)
 
 
 def revisit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: visits, 30-day revisits and their share in percent."""
-    flags = emergency_flags(spark, tables_dir)
-    return flags.agg(
-        F.count(F.lit(1)).alias("total_visits"),
-        F.coalesce(F.sum("revisit_30day"), F.lit(0)).cast("bigint").alias("total_revisits_30d"),
-    ).withColumn("percent_revisit", _percent(F.col("total_revisits_30d"), F.col("total_visits")))
-
-
+    return reports.revisit_summary(emergency_flags(spark, tables_dir))
 
 
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patient: distinct delivery years (a null year counts), visits and 30-day revisits."""
-    flags = emergency_flags(spark, tables_dir, ["YEAR"])
-    return _patient_summary(flags)
-
-
-def _patient_summary(flags: DataFrame) -> DataFrame:
-    # Two partial aggregations instead of a distinct aggregate: (patient, year)
-    # first, so a null year is a group of its own, then per patient.
-    per_year = flags.groupBy("VisitLink", "YEAR").agg(
-        F.count(F.lit(1)).alias("v"), F.sum("revisit_30day").alias("r")
-    )
-    return per_year.groupBy("VisitLink").agg(
-        F.count(F.lit(1)).alias("years_seen"),
-        F.sum("v").cast("bigint").alias("total_visits"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("total_revisits_30d"),
-    )
-
-
+    return reports.patient_summary(emergency_flags(spark, tables_dir, ["YEAR"]))
 
 
 def top_patients(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
     """The ``n`` patients with the most visits; ties by patient link in byte order."""
-    return patient_summary(spark, tables_dir).orderBy(F.desc("total_visits"), F.asc("VisitLink")).limit(n)
-
-
+    return reports.top_patients(patient_summary(spark, tables_dir), n)
 
 
 def patient_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,63 +181,32 @@ def patient_history(spark: SparkSession, tables_dir: str, patient: str = "100000
     ).orderBy("seq")
 
 
-def cross_year_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cross_year_revisits(spark: SparkSession, tables_dir: str, previous: str = "revisit") -> DataFrame:
     """Revisits whose delivery year differs from the patient's previous revisit.
 
     ``YEAR`` is the delivery year (first four digits of the dataset name). Each
     flagged visit is paired with the patient's previous flagged visit however
-    far back, as the yearly cross-file count defines it.
+    far back, as the yearly cross-file count defines it; ``previous="visit"``
+    pairs it with the previous visit of any kind instead.
     """
     flags = emergency_flags(spark, tables_dir, ["dataset"])
-    revisits = flags.where(F.col("revisit_30day") == 1).select(
-        "KEY", "VisitLink", "DaysToEvent", first_year_col("dataset").alias("YEAR")
-    )
-    paired = tl.sequence(revisits, "VisitLink", tl.ORDER_BY_DAY_KEY,
-                         prev={"prev_YEAR": "YEAR", "prev_VisitLink": "VisitLink"})
-    return paired.where(
-        F.col("prev_VisitLink").isNotNull() & F.col("prev_YEAR").isNotNull() & (F.col("YEAR") != F.col("prev_YEAR"))
-    ).select("KEY", "VisitLink", "DaysToEvent", "YEAR", "prev_YEAR", "prev_VisitLink")
-
-
-def first_year_col(c: str):
-    from carepath.functions.codes import first_year
-
-    return first_year(c)
-
-
+    return reports.cross_year_revisits(flags, tl.ORDER_BY_DAY_KEY, "dataset", previous=previous).select(
+        "KEY", "VisitLink", "DaysToEvent", "YEAR", "prev_YEAR", "prev_VisitLink")
 
 
 def cross_year_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of cross-year revisits per (previous year, current year)."""
-    return (
-        cross_year_revisits(spark, tables_dir)
-        .groupBy(F.col("prev_YEAR").alias("from_year"), F.col("YEAR").alias("to_year"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
+    return reports.cross_year_flows(cross_year_revisits(spark, tables_dir))
 
 
 def revisits_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total 30-day revisits per data year as stored (null year is one group)."""
-    return emergency_flags(spark, tables_dir, ["YEAR"]).groupBy("YEAR").agg(
-        F.coalesce(F.sum("revisit_30day"), F.lit(0)).cast("bigint").alias("revisits")
-    )
-
-
-
+    return reports.revisits_by(emergency_flags(spark, tables_dir, ["YEAR"]), "YEAR")
 
 
 def revisit_rate_by_diagnosis(spark: SparkSession, tables_dir: str, min_count: int = 100) -> DataFrame:
     """Revisit rate per principal diagnosis text, for codes on more than ``min_count`` visits."""
-    return (
-        emergency_flags(spark, tables_dir, ["DX1"])
-        .groupBy("DX1")
-        .agg(F.avg("revisit_30day").alias("rate"), F.count(F.lit(1)).alias("count"))
-        .where(F.col("count") > min_count)
-    )
-
-
+    return reports.rate_by(emergency_flags(spark, tables_dir, ["DX1"]), "DX1", min_count=min_count)
 
 
 def revisit_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,29 +217,7 @@ def revisit_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     (2k - 1, 2k + 1].
     """
     gaps = emergency_flags(spark, tables_dir).where(F.col("revisit_30day") == 1)
-    return gap_histogram(gaps.select(F.col("days_between").alias("x")))
-
-
-def gap_histogram(values: DataFrame, width: int = 2) -> DataFrame:
-    """Histogram of column ``x`` in bins of ``width`` centred on multiples of ``width``."""
-    half = width / 2.0
-    binned = values.where(F.col("x").isNotNull()).select(F.ceil((F.col("x") - half) / width).alias("k"))
-    counts = binned.groupBy("k").agg(F.count(F.lit(1)).alias("count"))
-    # The bin range has one row per bin between the extremes; it is small by
-    # construction (the revisit window divided by the bin width).
-    ks = counts.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).where(F.col("lo").isNotNull())
-    all_bins = ks.select(F.explode(F.sequence("lo", "hi")).alias("k"))
-    return (
-        all_bins.join(counts, "k", "left")
-        .select(
-            (F.col("k") * width - half).cast("double").alias("bin_start"),
-            (F.col("k") * width + half).cast("double").alias("bin_end"),
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        )
-        .orderBy("bin_start")
-    )
-
-
+    return reports.histogram(gaps, "days_between", width=2)
 
 
 def discharge_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,54 +90,74 @@ def ingest_state(spark: SparkSession, specs: DataFrame, lines: DataFrame, state:
     Writes ``out_dir/STATE/SOURCE/STATE_SOURCE_PERIOD_CORE.parquet`` per
     period (replacing any earlier copy) and, with ``register_tables``, a table
     of the same name in lower case. Column types come from
-    :func:`carepath.sources.fixed_width.infer_fixed_width_types`, computed for
-    all periods in one aggregation. Returns one row per dataset written:
-    ``dataset, n_rows, n_columns``.
+    :func:`carepath.sources.fixed_width.infer_fixed_width_types`. Returns one
+    row per dataset written: ``dataset, n_rows, n_columns``.
     """
     state, source = state.upper(), source.upper()
     if source not in fw.STATE_SOURCES:
         raise ValueError(f"source must be one of {fw.STATE_SOURCES}, not {source!r}")
-    names = [f"{state}_{source}_{p}_CORE" for p in periods]
-    files = [f"{state}/{source}/{n}.asc" for n in names]
-    chosen_specs = specs.where(F.col("spec_name").isin([f"{n}.loc" for n in names]))
+    files = [f"{state}/{source}/{state}_{source}_{p}_CORE.asc" for p in periods]
+    return ingest_state_deliveries(spark, specs, lines, files, out_dir, register_tables)
+
+
+def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFrame, files: list[str],
+                            out_dir: str, register_tables: bool = True) -> DataFrame:
+    """Ingest the named state files (``STATE/SOURCE/NAME.asc``) in one run.
+
+    The layouts of all files are collected in one job and their column types
+    decided in one aggregation over all of their lines; then each file is one
+    write job whose ``file_name`` filter reaches the Parquet scan. The summary
+    is read back from the written datasets.
+    """
+    datasets = {f: f.rsplit("/", 1)[-1][: -len(".asc")] for f in files}
+    chosen_specs = specs.where(F.col("spec_name").isin([f"{d}.loc" for d in datasets.values()]))
     chosen_lines = lines.where(F.col("file_name").isin(files))
 
     # Layouts and types: one row per (dataset, variable), small by design.
-    variables = {}
+    variables: dict[str, list[tuple[str, int, int]]] = {}
     for r in layouts.state_variables(chosen_specs).orderBy("spec_name", "var_no").collect():
         variables.setdefault(r["spec_name"][: -len(".loc")], []).append((r["variable"], r["start_col"], r["end_col"]))
-    types = {}
+    types: dict[str, dict[str, str]] = {}
     for r in fw.infer_fixed_width_types(chosen_specs, chosen_lines).collect():
         types.setdefault(r["dataset"], {})[r["variable"]] = r["type"]
 
-    records = fw.data_lines(chosen_lines)
     base = out_dir.rstrip("/")
+    paths = {}
 
-    def writer(dataset: str):
+    def writer(file_name: str, dataset: str, path: str):
         def run():
-            path = f"{base}/{state}/{source}/{dataset}.parquet"
-            data = fw.wide_records(records.where(F.col("dataset") == dataset), variables[dataset],
-                                   types.get(dataset, {}))
+            records = fw.data_lines(lines.where(F.col("file_name") == file_name))
+            data = fw.wide_records(records, variables[dataset], types.get(dataset, {}))
             w = data.write.mode("overwrite").format("parquet").option("path", path)
             if register_tables:
                 w.saveAsTable(dataset.lower())
             else:
                 w.save()
-            return dataset
         return run
 
-    written = _run_parallel(writer(d) for d in names if d in variables)
-    counts = records.where(F.col("dataset").isin(written)).groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    ncols = (
-        layouts.state_variables(chosen_specs)
-        .select(F.regexp_replace("spec_name", r"\.loc$", "").alias("dataset"))
-        .where(F.col("dataset").isin(written))
-        .groupBy("dataset").agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
-    )
-    return ncols.join(counts, "dataset", "left").select(
-        "dataset", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "n_columns"
-    )
+    tasks = []
+    for file_name, dataset in datasets.items():
+        if dataset not in variables:
+            continue
+        state, source = file_name.split("/")[:2]
+        paths[dataset] = f"{base}/{state}/{source}/{dataset}.parquet"
+        tasks.append(writer(file_name, dataset, paths[dataset]))
+    _run_parallel(tasks)
+    return written_summary(spark, paths, {"n_columns": {d: len(v) for d, v in variables.items()}})
+
+
+def written_summary(spark: SparkSession, paths: dict[str, str], columns: dict[str, dict[str, int]]) -> DataFrame:
+    """Rows per written dataset, counted from the files themselves, plus per-dataset int columns."""
+    counts = None
+    for dataset, path in paths.items():
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(dataset).alias("dataset"), F.col("n_rows").cast("bigint").alias("n_rows"),
+            *[F.lit(values[dataset]).cast("int").alias(name) for name, values in columns.items()])
+        counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
+        return spark.range(0).select(F.lit("").alias("dataset"), F.lit(0).cast("bigint").alias("n_rows"),
+                                     *[F.lit(0).alias(name) for name in columns])
+    return counts
 
 
 def state_families(lines: DataFrame) -> dict[tuple[str, str], list[str]]:
@@ -157,16 +177,13 @@ def state_families(lines: DataFrame) -> dict[tuple[str, str], list[str]]:
 def ingest_state_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every delivered state file into a fresh run folder; one summary row per dataset."""
     specs, lines = _specs(spark, tables_dir), load(spark, tables_dir, STATE_ASC_LINES)
-    out = run_dir(spark, "ingest_state_files")
-    parts = [
-        ingest_state(spark, specs, lines, state, source, periods, out)
+    files = [
+        f"{state}/{source}/{state}_{source}_{period}_CORE.asc"
         for (state, source), periods in state_families(lines).items()
         if source.upper() in fw.STATE_SOURCES
+        for period in periods
     ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return ingest_state_deliveries(spark, specs, lines, files, run_dir(spark, "ingest_state_files"))
 
 
 # ---------------------------------------------------------------------------
@@ -190,35 +207,49 @@ def ingest_national(spark: SparkSession, specs: DataFrame, lines: DataFrame, sou
     source = source.upper()
     if source not in nc.NATIONAL_SOURCES:
         raise ValueError(f"source must be one of {nc.NATIONAL_SOURCES}, not {source!r}")
-    periods = list(periods)
-    spec_names = [f"FileSpecifications_{source}_{p}_Core.TXT" for p in periods]
-    file_names = [f"{source}_{p}_{t}.csv" for p in periods for t in ("CORE", "Core")]
-    names_df = layouts.national_column_names(specs.where(F.col("spec_name").isin(spec_names)))
-    split = nc.split_lines(lines.where(F.col("file_name").isin(file_names)))
-    widths = nc.file_widths(specs, split, names_df)
+    files = [f"{source}_{p}_{t}.csv" for p in periods for t in ("CORE", "Core")]
+    return ingest_national_deliveries(spark, specs, lines, files, out_dir)
+
+
+def ingest_national_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFrame, files: list[str],
+                               out_dir: str) -> DataFrame:
+    """Ingest the named national CSV files in one run (names may include absent files).
 
+    Column names of all specs come from one job and file widths from one
+    aggregation over the chosen lines; each file is then one write job whose
+    ``file_name`` filter reaches the Parquet scan.
+    """
+    chosen = lines.where(F.col("file_name").isin(files))
+    spec_names = [r[0] for r in nc.split_lines(chosen).select("spec_name").distinct().collect()]
+    names_df = layouts.national_column_names(specs.where(F.col("spec_name").isin(spec_names)))
     names: dict[str, list[str]] = {}
     for r in names_df.orderBy("spec_name", "position").collect():
         names.setdefault(r["spec_name"], []).append(r["column_name"])
-    summary = widths.collect()
+    widths = [r.asDict() for r in nc.split_lines(chosen).groupBy("file_name", "spec_name", "dataset").agg(
+        F.max("n_fields").cast("int").alias("csv_columns")).collect() if r["spec_name"] in names]
     base = out_dir.rstrip("/")
 
     def writer(row):
         def run():
-            if row["csv_columns"] != row["spec_columns"]:
+            spec_columns = len(names[row["spec_name"]])
+            if row["csv_columns"] != spec_columns:
                 message = (f"column count mismatch for {row['dataset']}: CSV has {row['csv_columns']} "
-                           f"columns; spec provides {row['spec_columns']}")
+                           f"columns; spec provides {spec_columns}")
                 warnings.warn(message, stacklevel=2)
                 log.warning(message)
-            kept = names[row["spec_name"]][: row["kept_columns"]]
-            data = nc.wide_records(split.where(F.col("file_name") == row["file_name"]), kept)
-            data.write.mode("overwrite").parquet(f"{base}/{row['dataset']}.parquet")
-            return row["dataset"]
+            kept = names[row["spec_name"]][: min(spec_columns, row["csv_columns"])]
+            split = nc.split_lines(lines.where(F.col("file_name") == row["file_name"]))
+            nc.wide_records(split, kept).write.mode("overwrite").parquet(f"{base}/{row['dataset']}.parquet")
         return run
 
-    _run_parallel(writer(r) for r in summary)
-    return widths.select(
-        "dataset", F.col("n_rows").cast("bigint").alias("n_rows"), "spec_columns", "csv_columns", "kept_columns"
+    _run_parallel(writer(r) for r in widths)
+    return written_summary(
+        spark, {r["dataset"]: f"{base}/{r['dataset']}.parquet" for r in widths},
+        {
+            "spec_columns": {r["dataset"]: len(names[r["spec_name"]]) for r in widths},
+            "csv_columns": {r["dataset"]: r["csv_columns"] for r in widths},
+            "kept_columns": {r["dataset"]: min(len(names[r["spec_name"]]), r["csv_columns"]) for r in widths},
+        },
     )
 
 
@@ -238,13 +269,6 @@ def national_families(lines: DataFrame) -> dict[str, list[str]]:
 def ingest_national_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every delivered national file into a fresh run folder; one summary row per dataset."""
     specs, lines = _specs(spark, tables_dir), load(spark, tables_dir, NATIONAL_CSV_LINES)
-    out = run_dir(spark, "ingest_national_files")
-    parts = [
-        ingest_national(spark, specs, lines, source, periods, out)
-        for source, periods in national_families(lines).items()
-        if source.upper() in nc.NATIONAL_SOURCES
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    files = [f"{source}_{period}_{t}.csv" for source, periods in national_families(lines).items()
+             if source.upper() in nc.NATIONAL_SOURCES for period in periods for t in ("CORE", "Core")]
+    return ingest_national_deliveries(spark, specs, lines, files, run_dir(spark, "ingest_national_files"))

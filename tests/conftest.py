@@ -63,5 +63,7 @@ def odd() -> str:
 def hot_keys_forced(spark):
     """Treat any patient with 20 or more rows as a heavy key for one test."""
     spark.conf.set("spark.carepath.skew.hotKeyRows", "20")
+    spark.conf.set("spark.carepath.skew.sampleFraction", "1.0")
     yield
     spark.conf.unset("spark.carepath.skew.hotKeyRows")
+    spark.conf.unset("spark.carepath.skew.sampleFraction")

@@ -18,6 +18,7 @@ CASES = [
     (cb.source_transitions, cb.SOURCE_TRANSITIONS_SQL),
     (cb.kaplan_meier_by_source, cb.KAPLAN_MEIER_BY_SOURCE_SQL),
     (cb.ed_to_inpatient_returns, cb.ED_TO_INPATIENT_RETURNS_SQL),
+    (cb.default_link_profile, cb.DEFAULT_LINK_PROFILE_SQL),
 ]
 
 

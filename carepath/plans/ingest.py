@@ -25,7 +25,9 @@ from carepath.sources.tables import LAYOUT_SPECS, NATIONAL_CSV_LINES, STATE_ASC_
 
 log = logging.getLogger(__name__)
 
-WRITE_THREADS = 4
+# Concurrent write jobs: enough to keep the cluster busy when deliveries are
+# small, few enough not to flood the scheduler when they are large.
+MAX_WRITE_THREADS = 16
 
 
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,10 +77,15 @@ def ingest_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fw.ingest_null_profile(_specs(spark, tables_dir), load(spark, tables_dir, STATE_ASC_LINES))
 
 
-def _run_parallel(tasks: Iterable, threads: int = WRITE_THREADS) -> list:
+def _run_parallel(tasks: Iterable, threads: int | None = None) -> list:
     tasks = list(tasks)
     if not tasks:
         return []
+    if threads is None:
+        from pyspark import SparkContext
+
+        sc = SparkContext.getOrCreate()
+        threads = min(MAX_WRITE_THREADS, max(4, sc.defaultParallelism))
     with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
         return list(pool.map(lambda task: task(), tasks))
 
@@ -114,11 +121,15 @@ def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFr
     chosen_lines = lines.where(F.col("file_name").isin(files))
 
     # Layouts and types: one row per (dataset, variable), small by design.
+    # The layout catalog is computed once and reused as a small table, since
+    # specs are metadata that do not grow with the deliveries.
+    catalog_rows = layouts.state_variables(chosen_specs).orderBy("spec_name", "var_no").collect()
     variables: dict[str, list[tuple[str, int, int]]] = {}
-    for r in layouts.state_variables(chosen_specs).orderBy("spec_name", "var_no").collect():
+    for r in catalog_rows:
         variables.setdefault(r["spec_name"][: -len(".loc")], []).append((r["variable"], r["start_col"], r["end_col"]))
+    catalog = spark.createDataFrame(catalog_rows, layouts.STATE_VARIABLES_SCHEMA)
     types: dict[str, dict[str, str]] = {}
-    for r in fw.infer_fixed_width_types(chosen_specs, chosen_lines).collect():
+    for r in fw.infer_fixed_width_types(chosen_specs, chosen_lines, catalog).collect():
         types.setdefault(r["dataset"], {})[r["variable"]] = r["type"]
 
     base = out_dir.rstrip("/")
@@ -147,17 +158,26 @@ def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFr
 
 
 def written_summary(spark: SparkSession, paths: dict[str, str], columns: dict[str, dict[str, int]]) -> DataFrame:
-    """Rows per written dataset, counted from the files themselves, plus per-dataset int columns."""
-    counts = None
-    for dataset, path in paths.items():
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(dataset).alias("dataset"), F.col("n_rows").cast("bigint").alias("n_rows"),
-            *[F.lit(values[dataset]).cast("int").alias(name) for name, values in columns.items()])
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
+    """Rows per written dataset, counted from the files themselves, plus per-dataset int columns.
+
+    All datasets are read in one scan that projects no data column, so Spark
+    answers it from Parquet footers; each row is attributed to its dataset by
+    the folder of its file.
+    """
+    if not paths:
         return spark.range(0).select(F.lit("").alias("dataset"), F.lit(0).cast("bigint").alias("n_rows"),
                                      *[F.lit(0).alias(name) for name in columns])
-    return counts
+    folder_of = {path.rstrip("/").rsplit("/", 1)[-1]: dataset for dataset, path in paths.items()}
+    files = spark.read.parquet(*paths.values()).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+$", 1).alias("_folder"))
+    folder_map = F.create_map(*[x for k, v in folder_of.items() for x in (F.lit(k), F.lit(v))])
+    counts = files.groupBy("_folder").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
+        folder_map[F.col("_folder")].alias("dataset"), "n_rows")
+    out = counts
+    for name, values in columns.items():
+        m = F.create_map(*[x for d, n in values.items() for x in (F.lit(d), F.lit(n))])
+        out = out.withColumn(name, m[F.col("dataset")].cast("int"))
+    return out
 
 
 def state_families(lines: DataFrame) -> dict[tuple[str, str], list[str]]:

@@ -13,7 +13,6 @@ body lines on the spec name.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -112,6 +111,13 @@ def catalog_wide(catalog: DataFrame, fields: dict[str, str]) -> DataFrame:
     )
 
 
+STATE_VARIABLES_SCHEMA = StructType(
+    [StructField("spec_name", StringType()), StructField("var_no", IntegerType()),
+     StructField("variable", StringType()), StructField("start_col", IntegerType()),
+     StructField("end_col", IntegerType())]
+)
+
+
 def state_variables(specs: DataFrame) -> DataFrame:
     """Variables of every state spec: ``spec_name, var_no, variable, start_col, end_col``."""
     wide = catalog_wide(
@@ -154,12 +160,33 @@ _NAMES_SCHEMA = StructType(
 )
 
 
-def _unique_names(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("line_no")
-    names = make_unique([str(v) if v is not None else "NA" for v in pdf["name"].tolist()])
-    return pd.DataFrame(
-        {"spec_name": pdf["spec_name"].tolist(), "position": list(range(1, len(names) + 1)), "column_name": names}
-    )
+def _unique_names_udf():
+    """The per-spec pandas function, built so that it pickles by value.
+
+    Executors then need only pandas, not this package, to run it.
+    """
+    import pandas as pd_
+
+    def unique_names(pdf):
+        pdf = pdf.sort_values("line_no")
+        names = [str(v) if v is not None else "NA" for v in pdf["name"].tolist()]
+        seen, counts, first_use, out = set(names), {}, set(), []
+        for name in names:
+            if name not in first_use:
+                first_use.add(name)
+                out.append(name)
+                continue
+            k = counts.get(name, 1)
+            while f"{name}.{k}" in seen:
+                k += 1
+            counts[name] = k + 1
+            seen.add(f"{name}.{k}")
+            out.append(f"{name}.{k}")
+        return pd_.DataFrame(
+            {"spec_name": pdf["spec_name"].tolist(), "position": list(range(1, len(out) + 1)), "column_name": out}
+        )
+
+    return unique_names
 
 
 def national_column_names(specs: DataFrame) -> DataFrame:
@@ -187,7 +214,7 @@ def national_column_names(specs: DataFrame) -> DataFrame:
     return (
         chosen.select("spec_name", "line_no", F.col("value").alias("name"))
         .groupBy("spec_name")
-        .applyInPandas(_unique_names, _NAMES_SCHEMA)
+        .applyInPandas(_unique_names_udf(), _NAMES_SCHEMA)
     )
 
 

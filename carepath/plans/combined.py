@@ -21,24 +21,32 @@ from carepath.sources import encounters as enc
 from carepath.sources.tables import ED_VISITS, ED_VISITS_LEGACY, ENCOUNTER_TABLES, INPATIENT_STAYS, load
 
 
-def _restricted(spark: SparkSession, tables_dir: str, table: str, years: tuple[int, int] | None) -> DataFrame:
+def _restricted(spark: SparkSession, tables_dir: str, table: str, years: tuple[int, int] | None,
+                linkable_only: bool = False) -> DataFrame:
     df = load(spark, tables_dir, table)
+    if linkable_only:
+        # Text rendering maps null to null and nothing else to null, so the
+        # linkable filter can run on the delivered columns, where it reaches
+        # the Parquet scan.
+        df = tl.linkable(df)
     if years is None:
         return df
     names = enc.datasets_in_years(enc.dataset_names(df), *years)
     return enc.restrict_to_datasets(df, names)
 
 
-def harmonized_sedd(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+def harmonized_sedd(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None,
+                    linkable_only: bool = False) -> DataFrame:
     """All emergency deliveries as one all-text table tagged ``SEDD``."""
-    current = _restricted(spark, tables_dir, ED_VISITS, years)
-    legacy = _restricted(spark, tables_dir, ED_VISITS_LEGACY, years)
+    current = _restricted(spark, tables_dir, ED_VISITS, years, linkable_only)
+    legacy = _restricted(spark, tables_dir, ED_VISITS_LEGACY, years, linkable_only)
     return enc.read_harmonized([current, legacy], enc.SEDD)
 
 
-def harmonized_sid(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+def harmonized_sid(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None,
+                   linkable_only: bool = False) -> DataFrame:
     """All inpatient deliveries as one all-text table tagged ``SID``."""
-    return enc.read_harmonized([_restricted(spark, tables_dir, INPATIENT_STAYS, years)], enc.SID)
+    return enc.read_harmonized([_restricted(spark, tables_dir, INPATIENT_STAYS, years, linkable_only)], enc.SID)
 
 
 def harmonize_sedd_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,9 +54,15 @@ def harmonize_sedd_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return harmonized_sedd(spark, tables_dir)
 
 
-def union_sid_sedd_shared(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
-    """Inpatient and emergency encounters stacked on their shared columns."""
-    return enc.union_shared_columns(harmonized_sid(spark, tables_dir, years), harmonized_sedd(spark, tables_dir, years))
+def union_sid_sedd_shared(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None,
+                          linkable_only: bool = False) -> DataFrame:
+    """Inpatient and emergency encounters stacked on their shared columns.
+
+    ``linkable_only`` keeps only rows with a patient link and a day, filtered
+    before the text rendering.
+    """
+    return enc.union_shared_columns(harmonized_sid(spark, tables_dir, years, linkable_only),
+                                    harmonized_sedd(spark, tables_dir, years, linkable_only))
 
 
 def shared_rows_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -165,7 +179,7 @@ def timeline_of(encounters: DataFrame) -> DataFrame:
 
 def combined_timeline(spark: SparkSession, tables_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
     """The enriched timeline of both care settings, lazily (not written)."""
-    return timeline_of(union_sid_sedd_shared(spark, tables_dir, years)).select(*TIMELINE_COLUMNS)
+    return timeline_of(union_sid_sedd_shared(spark, tables_dir, years, linkable_only=True)).select(*TIMELINE_COLUMNS)
 
 
 def prior_events_of(timeline: DataFrame, proc_code: str = BYPASS_PROCEDURE) -> DataFrame:
@@ -211,7 +225,7 @@ def run_revisit_timeline(spark: SparkSession, tables_dir: str, out_dir: str,
     ``with_prior_events`` the encounters before each patient's first bypass
     procedure are written beside it, computed from the stored timeline.
     """
-    enriched = timeline_of(union_sid_sedd_shared(spark, tables_dir, years))
+    enriched = timeline_of(union_sid_sedd_shared(spark, tables_dir, years, linkable_only=True))
     base = out_dir.rstrip("/")
     # The stored table keeps the codes later reports group or filter on.
     stored = write_table(enriched.select(*TIMELINE_COLUMNS, "PR1", "DX1"), f"{base}/revisit_timeline", table)
@@ -365,7 +379,8 @@ def default_link_profile(spark: SparkSession, tables_dir: str, min_share: float
     aggregation per (link, day) and per (link, hospital) keeps any single link
     from gathering in one task.
     """
-    rows = tl.prepare(union_sid_sedd_shared(spark, tables_dir).select("VisitLink", "DaysToEvent", "DSHOSPID"))
+    rows = tl.prepare(union_sid_sedd_shared(spark, tables_dir, linkable_only=True)
+                      .select("VisitLink", "DaysToEvent", "DSHOSPID"))
     total = rows.select(F.count(F.lit(1))).scalar()
     per_day = rows.groupBy("VisitLink", "DaysToEvent").agg(F.count(F.lit(1)).alias("_n"))
     links = per_day.groupBy("VisitLink").agg(

@@ -241,10 +241,7 @@ def ingest_national_deliveries(spark: SparkSession, specs: DataFrame, lines: Dat
     """
     chosen = lines.where(F.col("file_name").isin(files))
     spec_names = [r[0] for r in nc.split_lines(chosen).select("spec_name").distinct().collect()]
-    names_df = layouts.national_column_names(specs.where(F.col("spec_name").isin(spec_names)))
-    names: dict[str, list[str]] = {}
-    for r in names_df.orderBy("spec_name", "position").collect():
-        names.setdefault(r["spec_name"], []).append(r["column_name"])
+    names = layouts.collect_column_names(specs.where(F.col("spec_name").isin(spec_names)))
     widths = [r.asDict() for r in nc.split_lines(chosen).groupBy("file_name", "spec_name", "dataset").agg(
         F.max("n_fields").cast("int").alias("csv_columns")).collect() if r["spec_name"] in names]
     base = out_dir.rstrip("/")

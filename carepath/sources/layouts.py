@@ -36,6 +36,17 @@ ELEMENT_NAME = "Data element name"
 ELEMENT_NUMBER = "Data element number"
 
 
+def small(specs: DataFrame) -> DataFrame:
+    """Layout specs in one partition.
+
+    Specs are metadata of fixed size (a few thousand lines however large the
+    deliveries grow). In a single partition every window, aggregation and
+    join over them is satisfied without an exchange, so the whole layout
+    pipeline runs as one stage.
+    """
+    return specs.coalesce(1)
+
+
 def is_state_spec() -> F.Column:
     return F.col("spec_name").endswith(".loc")
 
@@ -51,6 +62,7 @@ def layout_legend(specs: DataFrame) -> DataFrame:
     seen before in the same spec gets the suffix ``.1``, the next copy
     ``.2``, in line order.
     """
+    specs = small(specs)
     state = specs.where(is_state_spec() & F.col("line").rlike(STATE_LEGEND)).select(
         "spec_name", "line_no",
         F.regexp_extract("line", STATE_LEGEND, 1).cast("int").alias("start_col"),
@@ -97,7 +109,7 @@ def layout_catalog(specs: DataFrame, legend: DataFrame | None = None) -> DataFra
     """
     legend = legend if legend is not None else layout_legend(specs)
     fields = legend.select("spec_name", F.col("label").alias("field"), "start_col", "end_col")
-    body = body_lines(specs).select("spec_name", "line_no", "line")
+    body = body_lines(small(specs)).select("spec_name", "line_no", "line")
     return body.join(F.broadcast(fields), "spec_name").select(
         "spec_name", F.col("line_no").cast("int").alias("line_no"), "field",
         cut(F.col("line"), F.col("start_col"), F.col("end_col")).alias("value"),
@@ -154,50 +166,53 @@ def make_unique(names: list[str]) -> list[str]:
     return out
 
 
-_NAMES_SCHEMA = StructType(
-    [StructField("spec_name", StringType()), StructField("position", IntegerType()),
-     StructField("column_name", StringType())]
-)
-
-
-def _unique_names_udf():
-    """The per-spec pandas function, built so that it pickles by value.
+def unique_names(names: DataFrame, group: str = "spec_name", order: str = "line_no", name: str = "name") -> DataFrame:
+    """Make names unique within each group, in order, as :func:`make_unique` does.
 
-    Executors then need only pandas, not this package, to run it.
+    The first use of a name keeps it; its k-th repeat takes ``name.j`` for the
+    k-th smallest j >= 1 such that ``name.j`` is not already a name of the
+    group. Suffixes of different names can never collide, so each name's
+    free suffixes are found on its own: candidates j run from 1 to (repeats +
+    existing ``name.<digits>`` entries), the taken ones are removed with an
+    anti-join, and the k-th remaining one is paired with the k-th repeat.
+    Every table here has at most a few rows per name of the group.
+    Returns ``group, position, column_name`` with ``position`` counting from 1.
     """
-    import pandas as pd_
-
-    def unique_names(pdf):
-        pdf = pdf.sort_values("line_no")
-        names = [str(v) if v is not None else "NA" for v in pdf["name"].tolist()]
-        seen, counts, first_use, out = set(names), {}, set(), []
-        for name in names:
-            if name not in first_use:
-                first_use.add(name)
-                out.append(name)
-                continue
-            k = counts.get(name, 1)
-            while f"{name}.{k}" in seen:
-                k += 1
-            counts[name] = k + 1
-            seen.add(f"{name}.{k}")
-            out.append(f"{name}.{k}")
-        return pd_.DataFrame(
-            {"spec_name": pdf["spec_name"].tolist(), "position": list(range(1, len(out) + 1)), "column_name": out}
-        )
+    ranked = names.select(
+        group, order, F.coalesce(F.col(name), F.lit("NA")).alias("_name")
+    ).withColumns(
+        {
+            "position": F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("int"),
+            "_k": (F.row_number().over(Window.partitionBy(group, "_name").orderBy(order)) - 1).cast("int"),
+        }
+    )
+    taken = ranked.select(group, F.col("_name").alias("_candidate"))
+    suffixed = ranked.select(
+        group, F.regexp_extract("_name", r"^(.*)\.\d+$", 1).alias("_base")
+    ).where(F.col("_base") != "").groupBy(group, "_base").agg(F.count(F.lit(1)).alias("_blocked"))
+    repeats = ranked.groupBy(group, "_name").agg(F.max("_k").alias("_repeats")).where(F.col("_repeats") > 0)
+    candidates = (
+        repeats.join(suffixed, (repeats[group] == suffixed[group]) & (F.col("_name") == F.col("_base")), "left")
+        .select(repeats[group].alias(group), "_name",
+                F.explode(F.sequence(F.lit(1), F.col("_repeats") + F.coalesce("_blocked", F.lit(0)))).alias("_j"))
+        .withColumn("_candidate", F.concat("_name", F.lit("."), F.col("_j").cast("string")))
+        .join(taken, [group, "_candidate"], "left_anti")
+        .withColumn("_k", F.row_number().over(Window.partitionBy(group, "_name").orderBy("_j")).cast("int"))
+    )
+    return ranked.join(candidates.select(group, "_name", "_k", "_candidate"), [group, "_name", "_k"], "left").select(
+        group, "position",
+        F.when(F.col("_k") == 0, F.col("_name")).otherwise(F.col("_candidate")).alias("column_name"),
+    )
 
-    return unique_names
 
-
-def national_column_names(specs: DataFrame) -> DataFrame:
-    """Ordered, unique CSV column names of each national spec.
+def national_name_rows(specs: DataFrame) -> DataFrame:
+    """``spec_name, line_no, name`` of every national spec body line, before uniqueness.
 
     Names come from the element label, or from the element number when the
     spec has no label field; a spec with neither a label nor an element name
-    field raises ``ValueError``. Uniqueness is resolved per spec (a spec has a
-    few hundred elements at most) by a grouped pandas function.
+    field raises ``ValueError``.
     """
-    national = specs.where(is_national_spec())
+    national = small(specs).where(is_national_spec())
     legend = layout_legend(national)
     fields = legend.groupBy("spec_name").agg(
         F.max((F.col("label") == ELEMENT_LABEL).cast("int")).alias("has_label"),
@@ -211,11 +226,29 @@ def national_column_names(specs: DataFrame) -> DataFrame:
         ((F.col("has_label") == 1) & (F.col("field") == ELEMENT_LABEL))
         | ((F.col("has_label") == 0) & (F.col("field") == ELEMENT_NUMBER))
     )
-    return (
-        chosen.select("spec_name", "line_no", F.col("value").alias("name"))
-        .groupBy("spec_name")
-        .applyInPandas(_unique_names_udf(), _NAMES_SCHEMA)
-    )
+    return chosen.select("spec_name", "line_no", F.col("value").alias("name"))
+
+
+def national_column_names(specs: DataFrame) -> DataFrame:
+    """Ordered, unique CSV column names of each national spec: ``spec_name, position, column_name``.
+
+    Repeated names get ``.1``, ``.2`` suffixes as in :func:`unique_names`.
+    """
+    return unique_names(national_name_rows(specs))
+
+
+def collect_column_names(specs: DataFrame) -> dict[str, list[str]]:
+    """Unique column names per national spec, gathered for building a ``select``.
+
+    A spec lists at most a few hundred elements and specs do not grow with
+    the deliveries, so the rows are collected once and made unique with
+    :func:`make_unique`, which gives the same names as
+    :func:`national_column_names`.
+    """
+    by_spec: dict[str, list[tuple[int, str]]] = {}
+    for r in national_name_rows(specs).collect():
+        by_spec.setdefault(r["spec_name"], []).append((r["line_no"], r["name"] if r["name"] is not None else "NA"))
+    return {spec: make_unique([n for _, n in sorted(rows)]) for spec, rows in by_spec.items()}
 
 
 def layout_drift(specs: DataFrame) -> DataFrame:

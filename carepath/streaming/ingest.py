@@ -99,9 +99,7 @@ def national_ingest_handler(specs: DataFrame, out_dir: str):
     width of a file, min(spec names, widest line seen), is applied when the
     dataset is read, since a wider line may arrive in a later batch.
     """
-    names: dict[str, list[str]] = {}
-    for r in layouts.national_column_names(specs).orderBy("spec_name", "position").collect():
-        names.setdefault(r["spec_name"], []).append(r["column_name"])
+    names = layouts.collect_column_names(specs)
     base = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

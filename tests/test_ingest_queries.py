@@ -139,3 +139,16 @@ def test_ingest_national_files_warns_on_width(spark, tables):
     per_file = Counter(f[:-4].upper() for f, _, _ in lines)
     for d, r in got.items():
         assert r["n_rows"] == per_file[d]
+
+
+def test_unique_names_matches_make_unique(spark):
+    cases = [["a", "a", "a.1", "b", "a"], ["Diagnosis", "Diagnosis", "Diagnosis"], ["x.1", "x", "x", "x.2", "x"],
+             ["a", None, None, "NA"], ["k"]]
+    rows = [(f"s{i}", j, n) for i, names in enumerate(cases) for j, n in enumerate(names)]
+    df = spark.createDataFrame(rows, "spec_name string, line_no int, name string")
+    got = {}
+    for r in layouts.unique_names(df).collect():
+        got.setdefault(r["spec_name"], {})[r["position"]] = r["column_name"]
+    for i, names in enumerate(cases):
+        expected = layouts.make_unique([n if n is not None else "NA" for n in names])
+        assert [got[f"s{i}"][p] for p in range(1, len(names) + 1)] == expected

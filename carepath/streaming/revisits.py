@@ -1,28 +1,36 @@
 """Revisit flags and per-year revisit counts kept current while visits stream in.
 
 A visit that arrives late (before already-seen visits of its patient) changes
-the previous-visit columns of the visit after it, so flags cannot be
-appended; they are maintained per patient. Each micro-batch:
+the previous-visit columns of the visit after it, so flags cannot simply be
+appended. Each micro-batch:
 
 1. appends its visits to a visit log, ``out_dir/visits/batch=<id>``;
-2. takes the patients the batch touches and re-sequences all of their
-   logged visits (the skew-safe sequencing, so a heavy default link is split
-   over tasks), writing the fresh rows of exactly those patients to
-   ``out_dir/flags/batch=<id>``;
-3. writes the change of per-year revisit totals caused by those patients
-   (new rows minus their previous rows) to ``out_dir/year_deltas/batch=<id>``
-   and the running per-year totals to ``out_dir/by_year/batch=<id>``.
-
-The current flag table holds, for every patient, the rows of the latest
-batch that touched the patient. Every write goes to the batch's own folder
-with ``mode("overwrite")`` and reads only folders of earlier or equal batch
-ids, so a batch replayed from the checkpoint after a stop rewrites the same
-output: records are neither lost nor repeated.
+2. for every patient it touches, takes the earliest new day ``lo``; logged
+   visits of the patient before ``lo`` keep their flags, so only the logged
+   visits on or after ``lo``, the new visits, and one boundary visit (the
+   patient's last logged visit before ``lo``, found by aggregation) are
+   sequenced again, with the skew-safe sequencing;
+3. writes the fresh flag rows as new versions to ``out_dir/flags/batch=<id>``,
+   each row identified by (patient, ``KEY``, copy number among identical
+   repeated rows);
+4. writes the change of per-year revisit totals (new versions minus the
+   versions they replace) to ``out_dir/year_deltas/batch=<id>`` and the
+   running totals to ``out_dir/by_year/batch=<id>``.
+
+When visits arrive in day order the recomputed set is just the new visits
+and one boundary row per patient, so a batch's sort and shuffle grow with
+the batch, not with the history; the log is read with the batch's earliest
+day pushed to the Parquet scan.
+
+The current flag table keeps the latest version of every row. Every write
+goes to the batch's own folder with ``mode("overwrite")`` and reads only
+folders of earlier batch ids, so a batch replayed from the checkpoint after a
+stop rewrites the same output: records are neither lost nor repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.operators import timeline as tl
@@ -32,26 +40,26 @@ from carepath.streaming.ingest import stream_source
 
 FLAG_COLUMNS = ["KEY", "VisitLink", "DaysToEvent", "SOURCE", "prev_DaysToEvent", "prev_SOURCE",
                 "days_between", "revisit_30day"]
+ROW_ID = ["VisitLink", "KEY", "copy_no"]
 _VISIT_COLUMNS = ["KEY", "VisitLink", "DaysToEvent", "YEAR"]
 
 
-def _batches(spark: SparkSession, path: str, upto: int, below: bool = False) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
-    return df.where(F.col("batch") < upto) if below else df.where(F.col("batch") <= upto)
+    df = spark.read.parquet(path).where(F.col("batch") < batch_id)
+    return df
 
 
-def latest_per_patient(flags: DataFrame) -> DataFrame:
-    """Rows of each patient's latest batch (an aggregate joined back, not a window)."""
-    latest = flags.groupBy("VisitLink").agg(F.max("batch").alias("_latest"))
-    return flags.join(latest, "VisitLink").where(F.col("batch") == F.col("_latest")).drop("_latest")
+def latest_versions(flags: DataFrame) -> DataFrame:
+    """The latest version of every flag row (one small group per row identity)."""
+    latest = flags.groupBy(*ROW_ID).agg(F.max("batch").alias("_latest"))
+    return flags.join(latest, ROW_ID).where(F.col("batch") == F.col("_latest")).drop("_latest")
 
 
 def _flags_of(visits: DataFrame) -> DataFrame:
-    seq = tl.sequence(visits.withColumn("DaysToEvent", F.col("DaysToEvent").cast("double")).withColumn(
-        "SOURCE", F.lit(SEDD)), "VisitLink", tl.ORDER_BY_DAY_KEY,
-        prev={"prev_DaysToEvent": "DaysToEvent", "prev_SOURCE": "SOURCE"})
+    seq = tl.sequence(visits.withColumn("SOURCE", F.lit(SEDD)), "VisitLink", tl.ORDER_BY_DAY_KEY,
+                      prev={"prev_DaysToEvent": "DaysToEvent", "prev_SOURCE": "SOURCE"})
     return tl.flag_revisits(seq).withColumn("revisit_30day", F.col("revisit_30day").cast("int"))
 
 
@@ -61,23 +69,41 @@ def revisit_handler(out_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = tl.linkable(batch.select(*_VISIT_COLUMNS))
+        arrived = tl.linkable(batch.select(*_VISIT_COLUMNS)).withColumn(
+            "DaysToEvent", F.col("DaysToEvent").cast("double"))
         arrived.write.mode("overwrite").parquet(f"{base}/visits/batch={batch_id}")
-        visits = _batches(spark, f"{base}/visits", batch_id).drop("batch")
-        touched = spark.read.parquet(f"{base}/visits/batch={batch_id}").select("VisitLink").distinct()
-        fresh = _flags_of(visits.join(touched, "VisitLink", "left_semi"))
-        fresh.select(*FLAG_COLUMNS, "YEAR").write.mode("overwrite").parquet(f"{base}/flags/batch={batch_id}")
+        new = spark.read.parquet(f"{base}/visits/batch={batch_id}").withColumn("_boundary", F.lit(False))
+        lo = new.groupBy("VisitLink").agg(F.min("DaysToEvent").alias("_lo"))
+
+        context = new
+        logged = _earlier(spark, f"{base}/visits", batch_id)
+        if logged is not None:
+            logged = logged.drop("batch").join(lo, "VisitLink")
+            after = logged.where(F.col("DaysToEvent") >= F.col("_lo")).drop("_lo")
+            boundary = (
+                logged.where(F.col("DaysToEvent") < F.col("_lo"))
+                .groupBy("VisitLink")
+                .agg(F.max(F.struct("DaysToEvent", "KEY", "YEAR")).alias("_b"))
+                .select("VisitLink", "_b.DaysToEvent", "_b.KEY", "_b.YEAR")
+            )
+            context = context.unionByName(after.withColumn("_boundary", F.lit(False))).unionByName(
+                boundary.withColumn("_boundary", F.lit(True)))
+
+        fresh = _flags_of(context).where(~F.col("_boundary")).withColumn(
+            "copy_no", F.row_number().over(Window.partitionBy("VisitLink", "KEY").orderBy("DaysToEvent")))
+        fresh.select(*FLAG_COLUMNS, "YEAR", "copy_no").write.mode("overwrite").parquet(
+            f"{base}/flags/batch={batch_id}")
 
         new_rows = spark.read.parquet(f"{base}/flags/batch={batch_id}")
         delta = new_rows.groupBy("YEAR").agg(F.sum("revisit_30day").cast("bigint").alias("delta"))
-        earlier = _batches(spark, f"{base}/flags", batch_id, below=True)
-        if earlier is not None:
-            old_rows = latest_per_patient(earlier.join(touched, "VisitLink", "left_semi"))
-            removed = old_rows.groupBy("YEAR").agg((-F.sum("revisit_30day")).cast("bigint").alias("delta"))
-            delta = delta.unionByName(removed)
+        older = _earlier(spark, f"{base}/flags", batch_id)
+        if older is not None:
+            replaced = latest_versions(older.join(new_rows.select(*ROW_ID), ROW_ID, "left_semi"))
+            delta = delta.unionByName(
+                replaced.groupBy("YEAR").agg((-F.sum("revisit_30day")).cast("bigint").alias("delta")))
         delta.groupBy("YEAR").agg(F.sum("delta").cast("bigint").alias("delta")).write.mode("overwrite").parquet(
             f"{base}/year_deltas/batch={batch_id}")
-        totals = _batches(spark, f"{base}/year_deltas", batch_id).groupBy("YEAR").agg(
+        totals = spark.read.parquet(f"{base}/year_deltas").where(F.col("batch") <= batch_id).groupBy("YEAR").agg(
             F.sum("delta").cast("bigint").alias("revisits"))
         totals.write.mode("overwrite").parquet(f"{base}/by_year/batch={batch_id}")
 
@@ -95,8 +121,8 @@ def run_revisit_stream(spark: SparkSession, visits_path: str, out_dir: str, chec
 
 
 def current_flags(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained flag table: every patient's rows from the latest batch touching it."""
-    return latest_per_patient(spark.read.parquet(f"{out_dir.rstrip('/')}/flags")).select(*FLAG_COLUMNS)
+    """The maintained flag table: the latest version of every visit's flags."""
+    return latest_versions(spark.read.parquet(f"{out_dir.rstrip('/')}/flags")).select(*FLAG_COLUMNS)
 
 
 def current_revisits_by_year(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -81,3 +81,14 @@ def test_state_and_national_streams_match_batch_ingest(spark, sf001, tmp_path):
     got = sing.run_national_ingest_stream(spark, specs, nsrc, str(tmp_path / "nat_out"), str(tmp_path / "c2"),
                                           max_files_per_trigger=1)
     assert rows_of(got) == rows_of(ingest.ingest_national_files(spark, sf001))
+
+
+def test_revisit_batches_with_heavy_keys_split(spark, sf001, tmp_path, hot_keys_forced):
+    visits = load(spark, sf001, ED_VISITS)
+    out = str(tmp_path / "out")
+    handle = srev.revisit_handler(out)
+    year = F.regexp_extract("dataset", r"(\d{4})", 1).cast("int")
+    handle(visits.where(year >= 2021), 0)
+    handle(visits.where(year < 2021), 1)
+    assert rows_of(srev.current_flags(spark, out)) == rows_of(em.flag_revisits(spark, sf001))
+    assert rows_of(srev.current_revisits_by_year(spark, out)) == rows_of(em.revisits_by_year(spark, sf001))

@@ -154,7 +154,7 @@ def sequence_direct(
     prev: Mapping[str, str] | None = None,
     first_nonnull: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The single-window plan, without skew handling (reference for tests)."""
+    """The single-window plan without skew handling; tests compare the split plan with it."""
     return _direct(df, key, order, dict(prev or {}), dict(first_nonnull or {}), None, {})
 
 

@@ -37,10 +37,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_or_sentinel_to_null(c: str | Column) -> Column:
-    """Trim spaces; empty text or a sentinel code becomes null."""
+def blank_or_sentinel_to_null(c: str | Column, blank_as_null: bool = True) -> Column:
+    """Trim spaces; a sentinel code, and with ``blank_as_null`` empty text, becomes null."""
     t = F.trim(col_of(c))
-    return F.when((t == "") | t.isin(SENTINELS), F.lit(None).cast("string")).otherwise(t)
+    missing = t.isin(SENTINELS)
+    if blank_as_null:
+        missing = (t == "") | missing
+    return F.when(missing, F.lit(None).cast("string")).otherwise(t)
 
 
 def is_sentinel(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ earliest known attribute, so the whole timeline needs one sequencing pass
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +52,7 @@ def as_number(c: str) -> Column:
 def prepare(df: DataFrame, patient: str = PATIENT, day: str = DAY) -> DataFrame:
     """Linkable encounters with the day (and length of stay, when present) as numbers."""
     out = linkable(df, patient, day).withColumn(day, as_number(day))
-    if "LOS" in out.columns:
+    if "los" in {c.lower() for c in out.columns}:
         out = out.withColumn("LOS", as_number("LOS"))
     return out
 
@@ -70,8 +71,9 @@ def sequenced(
     ``first_sex`` and ``first_payer`` when ``stable`` and the inputs exist, and
     ``is_first_visit``.
     """
-    prev = {f"prev_{c}": c for c in _CARRIED if c in df.columns}
-    firsts = {name: c for name, c in _STABLE.items() if stable and c in df.columns}
+    present = {c.lower() for c in df.columns}
+    prev = {f"prev_{c}": c for c in _CARRIED if c.lower() in present}
+    firsts = {name: c for name, c in _STABLE.items() if stable and c.lower() in present}
     return sequence(df, patient, order, prev=prev, first_nonnull=firsts, first_flag="is_first_visit", **skew)
 
 
@@ -109,7 +111,11 @@ def detect_transfers(seq: DataFrame) -> DataFrame:
     A first visit is false. Returns the input unchanged when the hospital,
     disposition or admission-source column is absent.
     """
-    if not {"DISPuniform", "ASOURCE", "DSHOSPID"} <= set(seq.columns):
+    present = {c.lower() for c in seq.columns}
+    missing = [c for c in ("DISPuniform", "ASOURCE", "DSHOSPID") if c.lower() not in present]
+    if missing:
+        # Column names resolve case-insensitively, as Spark resolves them.
+        warnings.warn(f"transfer detection skipped: missing columns {missing}", stacklevel=2)
         return seq
     potential = (
         F.col("prev_DSHOSPID").isNotNull()
@@ -154,7 +160,7 @@ def clean_period(seq: DataFrame, dx_code: str = DIABETES_DX, clean_days: int = C
 def enrich(seq: DataFrame, dx_code: str = DIABETES_DX, clean_days: int = CLEAN_DAYS) -> DataFrame:
     """All timeline columns on a sequenced frame."""
     out = flag_revisits(seq)
-    if "LOS" in seq.columns:
+    if "los" in {c.lower() for c in seq.columns}:
         out = discharge_gap(out)
         out = detect_transfers(out)
     return clean_period(out, dx_code, clean_days)

@@ -7,48 +7,39 @@ rows equal in every column count as one. The winner is a maximum, which is
 commutative and idempotent, so the store does not depend on the order in
 which deliveries are merged or on merging one twice.
 
-Each merge writes a new numbered version of the store and then records the
-version in a small commit log (``_versions``). Readers take the highest
-logged version; a merge stopped before its log entry leaves an unlogged
-folder that the next merge of the same input overwrites with the same rows.
+The store is one Parquet dataset partitioned by ``SOURCE`` and a key bucket
+(a hash of ``KEY``). A merge touches only the partitions its delivery has
+keys in: it reads those partitions (their list, at most two sources times
+the bucket count, becomes a literal filter that prunes the others), stages
+the winners in the store's ``_staging`` folder, and replaces just those
+partitions with dynamic partition overwrite. A merge stopped at any point
+can be rerun: the staged rows are rebuilt, and partitions already replaced
+come out the same because merging is idempotent.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.codes import first_year
 from carepath.plans.combined import UNION_SID_SEDD_SHARED_SQL, shared_rows_of
-from carepath.session import path_exists, run_dir
+from carepath.session import conf_int, path_exists, run_dir
 from carepath.sources.tables import ED_VISITS, ED_VISITS_LEGACY, INPATIENT_STAYS
 
 STORE_KEY = ("SOURCE", "KEY")
+DEFAULT_BUCKETS = 64
 
 
-def _log_path(store_dir: str) -> str:
-    return f"{store_dir.rstrip('/')}/_versions"
-
-
-def current_version(spark: SparkSession, store_dir: str) -> int:
-    """The highest committed version of the store, 0 when none."""
-    log = _log_path(store_dir)
-    if not path_exists(spark, log):
-        return 0
-    row = spark.read.parquet(log).agg(F.max("version")).first()
-    return int(row[0] or 0)
-
-
-def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    version = current_version(spark, store_dir)
-    if version == 0:
-        return None
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/version={version:06d}")
+def bucket_of(key: str = "KEY", buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def winners(rows: DataFrame, key=STORE_KEY, dataset_col: str = "dataset") -> DataFrame:
     """One row per key: the greatest (name year, delivery name, whole row)."""
-    others = [c for c in rows.columns]
+    others = list(rows.columns)
     rank = F.struct(
         F.coalesce(first_year(dataset_col), F.lit(-1)).alias("y"),
         F.col(dataset_col).alias("d"),
@@ -58,16 +49,47 @@ def winners(rows: DataFrame, key=STORE_KEY, dataset_col: str = "dataset") -> Dat
     return best.select(*[F.col("_best.r")[c].alias(c) for c in others])
 
 
-def merge_into_store(spark: SparkSession, store_dir: str, deliveries: DataFrame) -> DataFrame:
-    """Upsert ``deliveries`` into the store at ``store_dir`` and return the new version."""
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The store's rows (without its partition column), or None before the first merge."""
+    data = f"{store_dir.rstrip('/')}/data"
+    if not path_exists(spark, data):
+        return None
+    return spark.read.parquet(data).drop("_bucket")
+
+
+def merge_into_store(spark: SparkSession, store_dir: str, deliveries: DataFrame,
+                     buckets: int | None = None) -> DataFrame:
+    """Upsert ``deliveries`` into the store at ``store_dir`` and return the whole store.
+
+    The result reads the store's current files; a later merge replaces the
+    files of the partitions it touches, so read or write the result before
+    merging again.
+    """
     base = store_dir.rstrip("/")
-    version = current_version(spark, base)
-    current = read_store(spark, base)
-    rows = deliveries if current is None else current.unionByName(deliveries.select(*current.columns))
-    target = f"{base}/version={version + 1:06d}"
-    winners(rows).write.mode("overwrite").parquet(target)
-    spark.range(1).select(F.lit(version + 1).alias("version")).write.mode("append").parquet(_log_path(base))
-    return spark.read.parquet(target)
+    buckets = buckets or conf_int(spark, "store.buckets", DEFAULT_BUCKETS)
+    incoming = deliveries.withColumn("_bucket", bucket_of("KEY", buckets))
+    touched = [(r["SOURCE"], r["_bucket"]) for r in incoming.select("SOURCE", "_bucket").distinct().collect()]
+    rows = incoming
+    if path_exists(spark, f"{base}/data") and touched:
+        current = spark.read.parquet(f"{base}/data")
+        in_touched = F.lit(False)
+        for source in sorted({s for s, _ in touched}):
+            in_touched = in_touched | (
+                (F.col("SOURCE") == source) & F.col("_bucket").isin(sorted(b for s, b in touched if s == source)))
+        rows = current.where(in_touched).select(*incoming.columns).unionByName(incoming)
+    staging = f"{base}/_staging/{uuid.uuid4().hex}"
+    winners(rows).write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("SOURCE", "_bucket").parquet(f"{base}/data"))
+    _remove_own_folder(spark, staging)
+    return read_store(spark, base)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this merge created (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def refresh_encounter_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +102,8 @@ def refresh_encounter_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = run_dir(spark, "encounter_store")
     for table in (ED_VISITS_LEGACY, INPATIENT_STAYS, ED_VISITS):
         merge_into_store(spark, store, shared_rows_of(spark, tables_dir, table))
-    return merge_into_store(spark, store, shared_rows_of(spark, tables_dir, ED_VISITS_LEGACY))
+    merged = merge_into_store(spark, store, shared_rows_of(spark, tables_dir, ED_VISITS_LEGACY))
+    return merged.select(*shared_rows_of(spark, tables_dir, ED_VISITS).columns)
 
 
 REFRESH_ENCOUNTER_STORE_SQL = f"""

@@ -22,12 +22,28 @@ def test_store_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
     current = cb.shared_rows_of(spark, sf001, "ed_visits")
     a, b = str(tmp_path / "a"), str(tmp_path / "b")
     store.merge_into_store(spark, a, legacy)
-    once = store.merge_into_store(spark, a, current)
-    twice = store.merge_into_store(spark, a, current)
+    once = rows_of(store.merge_into_store(spark, a, current))
+    twice = rows_of(store.merge_into_store(spark, a, current))
     store.merge_into_store(spark, b, current)
-    other_order = store.merge_into_store(spark, b, legacy)
-    assert rows_of(once) == rows_of(twice) == rows_of(other_order)
-    assert store.current_version(spark, a) == 3
+    other_order = rows_of(store.merge_into_store(spark, b, legacy))
+    assert once == twice == other_order
+    keys = store.read_store(spark, a).select("SOURCE", "KEY")
+    assert keys.count() == keys.distinct().count()
+
+
+def test_store_merge_rewrites_only_touched_partitions(spark, sf001, tmp_path):
+    import glob
+
+    a = str(tmp_path / "a")
+    legacy = cb.shared_rows_of(spark, sf001, "ed_visits_legacy")
+    store.merge_into_store(spark, a, legacy)
+    before = {os.path.dirname(f): os.path.basename(f) for f in glob.glob(f"{a}/data/*/*/*.parquet")}
+    one = legacy.orderBy("KEY").limit(1)
+    store.merge_into_store(spark, a, one)
+    after = {os.path.dirname(f): os.path.basename(f) for f in glob.glob(f"{a}/data/*/*/*.parquet")}
+    changed = [d for d in after if before.get(d) != after[d]]
+    assert len(changed) == 1 and changed[0].startswith(f"{a}/data/SOURCE=SEDD/_bucket=")
+    assert rows_of(store.read_store(spark, a)) == rows_of(store.merge_into_store(spark, str(tmp_path / "b"), legacy))
 
 
 def test_export_round_trip_and_order(spark, odd):

@@ -46,6 +46,25 @@ def blank_or_sentinel_to_null(c: str | Column, blank_as_null: bool = True) -> Co
     return F.when(missing, F.lit(None).cast("string")).otherwise(t)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The sentinel codes as a SQL list, for projections built as SQL text.
+SENTINELS_SQL = ", ".join(_sql_text(v) for v in SENTINELS)
+
+
+def cleaned_sql(expr: str, blank_as_null: bool = True) -> str:
+    """SQL of :func:`blank_or_sentinel_to_null` applied to the SQL expression ``expr``.
+
+    Wide projections (one column per layout variable) are built as SQL text
+    so that a table of any width costs one call to plan.
+    """
+    trimmed = f"trim({expr})"
+    missing = f"('', {SENTINELS_SQL})" if blank_as_null else f"({SENTINELS_SQL})"
+    return f"CASE WHEN {trimmed} IN {missing} THEN NULL ELSE {trimmed} END"
+
+
 def is_sentinel(c: str | Column) -> Column:
     return F.trim(col_of(c)).isin(SENTINELS)
 

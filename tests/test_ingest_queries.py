@@ -152,3 +152,28 @@ def test_unique_names_matches_make_unique(spark):
     for i, names in enumerate(cases):
         expected = layouts.make_unique([n if n is not None else "NA" for n in names])
         assert [got[f"s{i}"][p] for p in range(1, len(names) + 1)] == expected
+
+
+def test_ingested_datasets_hold_the_parsed_values(spark, sf001, tmp_path):
+    specs = spark.read.parquet(os.path.join(sf001, "layout_specs.parquet"))
+    lines = spark.read.parquet(os.path.join(sf001, "national_csv_lines.parquet"))
+    out = str(tmp_path / "national")
+    ingest.ingest_national(spark, specs, lines, "nass", ["2018"], out)
+    got = spark.read.parquet(f"{out}/NASS_2018_CORE.parquet")
+    raw = [r for r in _table(sf001, "national_csv_lines") if r[0] == "NASS_2018_CORE.csv"]
+    expected = [tuple(bi.clean(v) for v in bi.csv_fields(line)[: len(got.columns)]) for _, _, line in raw]
+    assert _norm([tuple(r) for r in got.collect()]) == _norm(expected)
+    assert any("," in (v or "") for row in expected for v in row), "a quoted comma is kept inside its value"
+
+    state_out = str(tmp_path / "state")
+    ingest.ingest_state(spark, specs, spark.read.parquet(os.path.join(sf001, "state_asc_lines.parquet")),
+                        "wz", "sedd", ["2016"], state_out, register_tables=False)
+    typed = spark.read.parquet(f"{state_out}/WZ/SEDD/WZ_SEDD_2016_CORE.parquet")
+    records = [r for r in bi.fixed_width_records(_table(sf001, "layout_specs"), _table(sf001, "state_asc_lines"))
+               if r[0] == "WZ/SEDD/WZ_SEDD_2016_CORE.asc"]
+    by_line = defaultdict(dict)
+    for _, ln, var, v in records:
+        by_line[ln][var] = v
+    want = [tuple(float(row[c]) if row[c] is not None and dict(typed.dtypes)[c] == "double" else row[c]
+                  for c in typed.columns) for row in by_line.values()]
+    assert _norm([tuple(r) for r in typed.collect()]) == _norm(want)

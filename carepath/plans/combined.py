@@ -65,11 +65,18 @@ def union_sid_sedd_shared(spark: SparkSession, tables_dir: str, years: tuple[int
                                     harmonized_sedd(spark, tables_dir, years, linkable_only))
 
 
-def shared_rows_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def shared_columns(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Columns of :func:`union_sid_sedd_shared`, from the table schemas alone."""
+    emergency = set(load(spark, tables_dir, ED_VISITS).columns) | set(load(spark, tables_dir, ED_VISITS_LEGACY).columns)
+    inpatient = load(spark, tables_dir, INPATIENT_STAYS).columns
+    return [c for c in inpatient if c in emergency] + ["SOURCE", "FILE"]
+
+
+def shared_rows_of(spark: SparkSession, tables_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
     """One delivery table, harmonized and shaped like :func:`union_sid_sedd_shared`."""
     source = enc.SID if table == INPATIENT_STAYS else enc.SEDD
     rows = enc.read_harmonized([load(spark, tables_dir, table)], source)
-    shared = union_sid_sedd_shared(spark, tables_dir).columns
+    shared = columns or shared_columns(spark, tables_dir)
     return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in shared])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.codes import first_year
-from carepath.plans.combined import UNION_SID_SEDD_SHARED_SQL, shared_rows_of
+from carepath.plans.combined import UNION_SID_SEDD_SHARED_SQL, shared_columns, shared_rows_of
 from carepath.session import conf_int, path_exists, run_dir
 from carepath.sources.tables import ED_VISITS, ED_VISITS_LEGACY, INPATIENT_STAYS
 
@@ -37,16 +37,35 @@ def bucket_of(key: str = "KEY", buckets: int = DEFAULT_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def winners(rows: DataFrame, key=STORE_KEY, dataset_col: str = "dataset") -> DataFrame:
-    """One row per key: the greatest (name year, delivery name, whole row)."""
-    others = list(rows.columns)
+def winners(rows: DataFrame, key=STORE_KEY, dataset_col: str = "dataset", partition=()) -> DataFrame:
+    """One row per key: the greatest (name year, delivery name, whole row).
+
+    ``partition`` names columns that are functions of the key (the store
+    bucket); grouping on them too lets an input already partitioned by them
+    aggregate without another exchange.
+    """
+    others = [c for c in rows.columns if c not in partition]
     rank = F.struct(
         F.coalesce(first_year(dataset_col), F.lit(-1)).alias("y"),
         F.col(dataset_col).alias("d"),
         F.struct(*[F.col(c) for c in others]).alias("r"),
     )
-    best = rows.groupBy(*key).agg(F.max(rank).alias("_best"))
-    return best.select(*[F.col("_best.r")[c].alias(c) for c in others])
+    best = rows.groupBy(*partition, *key).agg(F.max(rank).alias("_best"))
+    return best.select(*[F.col("_best.r")[c].alias(c) for c in others], *partition)
+
+
+def store_buckets(spark: SparkSession, store_dir: str, requested: int | None = None) -> int:
+    """The store's bucket count: fixed when the store is created, read back afterwards.
+
+    A key's bucket must never change, so the count lives with the store in
+    ``_buckets`` rather than in a session setting.
+    """
+    meta = f"{store_dir.rstrip('/')}/_buckets"
+    if path_exists(spark, meta):
+        return int(spark.read.parquet(meta).first()[0])
+    buckets = requested or conf_int(spark, "store.buckets", DEFAULT_BUCKETS)
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(meta)
+    return buckets
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -66,7 +85,7 @@ def merge_into_store(spark: SparkSession, store_dir: str, deliveries: DataFrame,
     merging again.
     """
     base = store_dir.rstrip("/")
-    buckets = buckets or conf_int(spark, "store.buckets", DEFAULT_BUCKETS)
+    buckets = store_buckets(spark, base, buckets)
     incoming = deliveries.withColumn("_bucket", bucket_of("KEY", buckets))
     touched = [(r["SOURCE"], r["_bucket"]) for r in incoming.select("SOURCE", "_bucket").distinct().collect()]
     rows = incoming
@@ -77,8 +96,11 @@ def merge_into_store(spark: SparkSession, store_dir: str, deliveries: DataFrame,
             in_touched = in_touched | (
                 (F.col("SOURCE") == source) & F.col("_bucket").isin(sorted(b for s, b in touched if s == source)))
         rows = current.where(in_touched).select(*incoming.columns).unionByName(incoming)
+    # One exchange on (source, bucket): the aggregation runs within it, and
+    # each store partition is written by a single task.
+    staged = winners(rows.repartition("SOURCE", "_bucket"), partition=("SOURCE", "_bucket"))
     staging = f"{base}/_staging/{uuid.uuid4().hex}"
-    winners(rows).write.mode("overwrite").parquet(staging)
+    staged.write.mode("overwrite").partitionBy("SOURCE", "_bucket").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("SOURCE", "_bucket").parquet(f"{base}/data"))
     _remove_own_folder(spark, staging)
@@ -100,10 +122,11 @@ def refresh_encounter_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.
     """
     store = run_dir(spark, "encounter_store")
+    columns = shared_columns(spark, tables_dir)
     for table in (ED_VISITS_LEGACY, INPATIENT_STAYS, ED_VISITS):
-        merge_into_store(spark, store, shared_rows_of(spark, tables_dir, table))
-    merged = merge_into_store(spark, store, shared_rows_of(spark, tables_dir, ED_VISITS_LEGACY))
-    return merged.select(*shared_rows_of(spark, tables_dir, ED_VISITS).columns)
+        merge_into_store(spark, store, shared_rows_of(spark, tables_dir, table, columns))
+    merged = merge_into_store(spark, store, shared_rows_of(spark, tables_dir, ED_VISITS_LEGACY, columns))
+    return merged.select(*columns)
 
 
 REFRESH_ENCOUNTER_STORE_SQL = f"""

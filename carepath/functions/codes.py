@@ -65,10 +65,6 @@ def cleaned_sql(expr: str, blank_as_null: bool = True) -> str:
     return f"CASE WHEN {trimmed} IN {missing} THEN NULL ELSE {trimmed} END"
 
 
-def is_sentinel(c: str | Column) -> Column:
-    return F.trim(col_of(c)).isin(SENTINELS)
-
-
 def strip_final_cr(c: str | Column) -> Column:
     """Drop one carriage return at the end of a raw line."""
     return F.regexp_replace(col_of(c), "\r$", "")

@@ -7,7 +7,6 @@ outputs and lineage cuts go under the shared folder named by
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,15 +51,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/carepath/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file checks in local mode."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -68,6 +58,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "") not in ("", "0", "false")

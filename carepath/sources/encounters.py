@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.functions.codes import as_text, first_year
+from carepath.functions.codes import as_text
 
 SID = "SID"
 SEDD = "SEDD"
@@ -85,7 +85,3 @@ def datasets_in_years(names: Iterable[str], first: int, last: int) -> list[str]:
 def restrict_to_datasets(df: DataFrame, names: Sequence[str], dataset_col: str = "dataset") -> DataFrame:
     """Keep rows of the named deliveries; the ``IN`` filter reaches the Parquet scan."""
     return df.where(F.col(dataset_col).isin(list(names)))
-
-
-def dataset_year(dataset_col: str = "dataset"):
-    return first_year(dataset_col)

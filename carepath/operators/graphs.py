@@ -1,12 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every vertex starts labelled by
-itself; each round a vertex takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels only decrease, and the
-round count grows with the logarithm of the component diameter thanks to the
-jumps. Each round is a join and an aggregation on Spark; only whether any
-label changed returns to the driver. The label table is checkpointed to the
-session's checkpoint folder every round to keep the lineage short.
+Alternating large-star and small-star steps: every vertex hands its larger
+neighbours, then its smaller ones, over to the smallest vertex it knows. Links
+are rewritten until each vertex points at the smallest vertex of its
+component and nothing changes any more; the number of steps grows with the
+logarithm of the component size, not with its diameter. A step is two
+partial aggregations and joins; only a link count and a checksum return to
+the driver. The link table is checkpointed to the session's checkpoint folder
+after every step, which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -16,40 +17,46 @@ from pyspark.sql import functions as F
 
 from carepath.session import checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _toward_smallest(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links (u, v) with u > v."""
+    both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    low = large.groupBy("u").agg(F.min("v").alias("m"))
+    return (
+        large.join(low, "u")
+        .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
 
 
 def min_label_components(edges: DataFrame, vertex: str = "vertex", label: str = "component",
                          src: str = "a", dst: str = "b") -> DataFrame:
     """One row per vertex of any edge: the smallest vertex id of its component.
 
-    Vertex ids compare in their natural order (byte order for text).
+    Vertex ids compare in their natural order (byte order for text). Edges
+    with a null end are ignored; a vertex linked only to itself is its own
+    component.
     """
     checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull()
-    )
-    both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(MAX_ROUNDS):
-        # Smallest label among the node and its neighbours.
-        offered = both.join(labels, F.col("u") == F.col("node")).select(F.col("v").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jump: take the label of the node named by the label.
-        target = spread.select(F.col("node").alias("j_node"), F.col("label").alias("j_label"))
-        jumped = spread.join(target, F.col("label") == F.col("j_node"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("j_label"), F.col("label"))).alias("label")
-        )
-        # A reliable checkpoint per round: the label table has one row per
-        # vertex, and the next round starts from stored files, so lineage
-        # never grows and a lost executor recomputes at most one round.
-        jumped = jumped.checkpoint()
-        before = labels.select(F.col("node").alias("b_node"), F.col("label").alias("b_label"))
-        changed = (
-            jumped.join(before, F.col("node") == F.col("b_node"))
-            .where(F.col("label") != F.col("b_label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
+    ).distinct().checkpoint()
+    links = e.where(F.col("u") != F.col("v")).select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
+    ).distinct()
+    before = _signature(links)
+    while before[0]:
+        links = _toward_smallest(links).checkpoint()
+        after = _signature(links)
+        if after == before:
             break
-    return labels.select(F.col("node").alias(vertex), F.col("label").alias(label))
+        before = after
+    vertices = e.select(F.col("u").alias(vertex)).union(e.select(F.col("v").alias(vertex))).distinct()
+    roots = links.select(F.col("u").alias(vertex), F.col("v").alias(label))
+    return vertices.join(roots, vertex, "left").select(vertex, F.coalesce(label, vertex).alias(label))

@@ -37,7 +37,7 @@ from carepath.llm.texts import utf8
 from carepath.session import run_dir, shuffle_partitions
 
 #: Bytes of text that are parsed together.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 ANCHOR_PHRASES = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -339,7 +339,7 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def finder(docs: DataFrame, read: Callable[[list[bytes]], Texts], window: int, gram: int, within_document: bool) -> Finder:
-    parts = 4 * shuffle_partitions(docs.sparkSession)
+    parts = shuffle_partitions(docs.sparkSession)
     homes = next(n for n in range(parts, 2 * parts + 9) if all(n % k for k in range(2, int(n**0.5) + 1)))
     return Finder(read, window, gram, within_document, parts, homes)
 

@@ -81,17 +81,19 @@ def name_part(c: str | Column, index: int) -> Column:
 
 
 # Text of a double as one SQL expression (one call to build, however wide the
-# table): whole values through bigint or decimal(38,0); other values keep
-# Spark's shortest round-trip text unless it is in exponent form, which goes
-# through an exact decimal(38,18) cast with trailing zeros dropped.
+# table): whole values that a double holds exactly go through bigint; other
+# values keep the digits of Spark's shortest round-trip text. Where that text is
+# in exponent form, the point moves by the exponent instead.
 _DOUBLE_TEXT_SQL = r"""
 CASE WHEN {c} IS NULL THEN NULL
-     WHEN {c} % 1 = 0 AND abs({c}) < 1e18 THEN CAST(CAST({c} AS BIGINT) AS STRING)
-     WHEN {c} % 1 = 0 AND abs({c}) < 1e38 THEN CAST(TRY_CAST({c} AS DECIMAL(38,0)) AS STRING)
+     WHEN {c} % 1 = 0 AND abs({c}) < 1e15 THEN CAST(CAST({c} AS BIGINT) AS STRING)
      WHEN NOT contains(CAST({c} AS STRING), 'E') THEN CAST({c} AS STRING)
-     ELSE coalesce(regexp_replace(CAST(TRY_CAST({c} AS DECIMAL(38,18)) AS STRING), '\\.?0+$', ''),
-                   CAST({c} AS STRING))
+     WHEN abs({c}) < 1 THEN concat(IF({c} < 0, '-0.', '0.'), repeat('0', -1 - {exponent}), {digits})
+     WHEN length({digits}) - 1 <= {exponent} THEN concat(IF({c} < 0, '-', ''), rpad({digits}, {exponent} + 1, '0'))
+     ELSE concat(IF({c} < 0, '-', ''), left({digits}, {exponent} + 1), '.', substring({digits}, {exponent} + 2))
 END"""
+_EXPONENT_SQL = "CAST(substring_index(CAST({c} AS STRING), 'E', -1) AS INT)"
+_DIGITS_SQL = r"regexp_replace(regexp_replace(substring_index(CAST({c} AS STRING), 'E', 1), '\\.0$', ''), '[-.]', '')"
 
 
 def quoted(name: str) -> str:
@@ -104,10 +106,10 @@ def double_text(name: str) -> Column:
     A whole value prints without a point (2.0 gives "2", 10217.0 gives
     "10217"). Other values print their shortest round-trip digits, which is
     what Spark's cast to string gives unless it switches to exponent form
-    (below 1e-3 or from 1e7 on); those values go through an exact cast to
-    ``decimal(38, 18)`` (the same digits) with trailing zeros dropped.
+    (below 1e-3 or from 1e7 on); there the same digits are written out.
     """
-    return F.expr(_DOUBLE_TEXT_SQL.format(c=f"CAST({quoted(name)} AS DOUBLE)"))
+    c = f"CAST({quoted(name)} AS DOUBLE)"
+    return F.expr(_DOUBLE_TEXT_SQL.format(c=c, exponent=_EXPONENT_SQL.format(c=c), digits=_DIGITS_SQL.format(c=c)))
 
 
 def as_text(name: str, data_type) -> Column:

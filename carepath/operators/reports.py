@@ -50,7 +50,7 @@ def top_patients(summary: DataFrame, n: int = 6, patient: str = "VisitLink") ->
 
 
 def cross_year_revisits(flags: DataFrame, order, file_col: str = "dataset", patient: str = "VisitLink",
-                        previous: str = "revisit") -> DataFrame:
+                        previous: str = "revisit", **skew) -> DataFrame:
     """Revisits whose delivery year differs from the patient's previous revisit (or visit).
 
     ``YEAR`` becomes the first four-digit run of ``file_col``. By default each
@@ -63,7 +63,7 @@ def cross_year_revisits(flags: DataFrame, order, file_col: str = "dataset", pati
     rows = flags.withColumn("YEAR", first_year(file_col))
     if previous == "revisit":
         rows = rows.where(F.col("revisit_30day") == 1)
-    paired = sequence(rows, patient, order, prev={"prev_YEAR": "YEAR", "prev_VisitLink": patient})
+    paired = sequence(rows, patient, order, prev={"prev_YEAR": "YEAR", "prev_VisitLink": patient}, **skew)
     return paired.where(
         (F.col("revisit_30day") == 1)
         & F.col("prev_VisitLink").isNotNull() & F.col("prev_YEAR").isNotNull() & (F.col("YEAR") != F.col("prev_YEAR"))

@@ -11,20 +11,19 @@ a table. This module keeps those keys from landing in one task.
 * Ordinary patients take the direct plan: one hash exchange on the patient
   key, one sort, one ``Window`` operator evaluating every ``lag`` and
   ``first`` together.
-* Hot patients (keys with at least ``hot_rows`` rows, found by a sampled
-  count; the heaviest ``max_hot_keys`` of them, so the key list that reaches
-  the driver and the ``IN`` filter has a fixed bound) are range-partitioned on (patient, order columns). Spark samples the range
+* Hot patients (keys with more rows than an even share of the shuffle
+  partitions, found by a sampled count; there are fewer of them than
+  partitions, which bounds the list that reaches the driver) are range-partitioned on (patient, order columns). Spark samples the range
   bounds, so one patient spreads over many tasks. Each range partition is a
   chunk (the partitioned rows are checkpointed so every consumer sees the
   same chunks); the previous row is taken inside the chunk, and the first row of a
   chunk takes the last row of the patient's preceding chunk from a small
-  per-chunk summary (at most ``max_hot_keys * chunks`` rows). Earliest
+  per-chunk summary (at most one row per hot key and chunk). Earliest
   non-null values of hot patients come from a partial aggregation whose result
   has one row per hot key.
 
-When no key is hot, the plan is the direct one alone. Keys beyond
-``max_hot_keys`` still get exact results through the direct plan;
-the bound only decides which keys are split. No row is dropped or sampled.
+When no key is hot, the plan is the direct one alone. Both plans give the
+same exact results. No row is dropped or sampled.
 The key column must be non-null for a row to be treated as part of a patient;
 rows with a null key form one ordinary group.
 """
@@ -38,12 +37,8 @@ from pyspark.sql import functions as F
 
 from carepath.session import CONF_PREFIX, checkpoint_dir, conf_int, shuffle_partitions
 
-# Keys with at least this many rows take the split plan. One task sorts a
-# million narrow rows quickly, so ordinary patients never come close.
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-# Share of rows sampled to find heavy keys; a key of a million rows shows up
-# about ten thousand times in a 1% sample.
+# Share of rows sampled to find heavy keys; a key that fills a task of a large
+# table shows up many thousand times in a 1% sample.
 DEFAULT_SAMPLE_FRACTION = 0.01
 
 
@@ -67,28 +62,22 @@ def _order_struct(order: Sequence[str], carried: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int, fraction: float = 1.0,
-             seed: int = 17) -> list:
-    """The heaviest keys with at least ``hot_rows`` rows, at most ``max_hot_keys`` of them.
+def hot_keys(df: DataFrame, key: str, seed: int = 17) -> list:
+    """Keys that hold more rows than an even share of the shuffle partitions.
 
-    Counts come from a seeded Bernoulli sample of the key column (``fraction``
-    of the rows; 1.0 counts every row), aggregated partially on each task.
-    Only the key list, bounded by ``max_hot_keys``, reaches the driver. A key
-    misjudged by the sample still gets exact results, just through the other
-    plan.
+    Counts come from a seeded Bernoulli sample of the key column, aggregated
+    partially on each task. ``spark.carepath.skew.hotKeyRows`` sets a number of
+    rows instead of the even share. A key misjudged by the sample still gets
+    exact results, just through the other plan.
     """
+    spark = df.sparkSession
+    fraction = float(spark.conf.get(CONF_PREFIX + "skew.sampleFraction", str(DEFAULT_SAMPLE_FRACTION)))
     keys = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         keys = keys.sample(fraction=fraction, seed=seed)
-    rows = (
-        keys.groupBy(key)
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"), F.col(key))
-        .limit(max_hot_keys)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    rows = conf_int(spark, "skew.hotKeyRows", 0)
+    least = rows * fraction if rows else keys.count() / shuffle_partitions(spark)
+    return [r[0] for r in keys.groupBy(key).count().where((F.col("count") > least) & (F.col("count") > 1)).collect()]
 
 
 def sequence(
@@ -100,8 +89,7 @@ def sequence(
     first_flag: str | None = None,
     position: str | None = None,
     running_max: Mapping[str, str] | None = None,
-    hot_rows: int | None = None,
-    max_hot_keys: int | None = None,
+    hot: Sequence | None = None,
     chunks: int | None = None,
 ) -> DataFrame:
     """Add previous-row and earliest-non-null columns per ``key`` in ``order``.
@@ -113,7 +101,8 @@ def sequence(
     (null on the first row). ``first_nonnull`` maps output name to the column
     whose first non-null value along the order is copied to every row of the
     key. ``first_flag`` names a boolean column that is true on the first row.
-    ``position`` names an int column numbering the key's rows 1, 2, ... in order.
+    ``hot`` gives the keys to split, from :func:`hot_keys`; a query that sequences
+    the same patients several times finds them once. ``position`` names a bigint column numbering the key's rows 1, 2, ... in order.
     ``running_max`` maps output name to a column whose maximum over the key's
     rows up to and including the current one it holds (nulls ignored).
     """
@@ -121,18 +110,13 @@ def sequence(
     running = dict(running_max or {})
     first_nonnull = dict(first_nonnull or {})
     spark = df.sparkSession
-    hot_rows = hot_rows if hot_rows is not None else conf_int(spark, "skew.hotKeyRows", DEFAULT_HOT_ROWS)
-    max_hot_keys = max_hot_keys if max_hot_keys is not None else conf_int(
-        spark, "skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS
-    )
     chunks = chunks if chunks is not None else conf_int(spark, "skew.chunks", shuffle_partitions(spark))
-    fraction = float(spark.conf.get(CONF_PREFIX + "skew.sampleFraction", str(DEFAULT_SAMPLE_FRACTION)))
 
     if first_flag:
         df = df.withColumn("_seq_mark", F.lit(True))
         prev = {**prev, "_seq_prev_mark": "_seq_mark"}
 
-    hot = hot_keys(df, key, hot_rows, max_hot_keys, fraction)
+    hot = hot_keys(df, key) if hot is None else list(hot)
     if not hot:
         out = _direct(df, key, order, prev, first_nonnull, position, running)
     else:
@@ -163,7 +147,7 @@ def _direct(df, key, order, prev, first_nonnull, position, running) -> DataFrame
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = {name: F.lag(c).over(w) for name, c in prev.items()}
     if position:
-        cols[position] = F.row_number().over(w)
+        cols[position] = F.row_number().over(w).cast("bigint")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols.update({name: F.max(c).over(upto) for name, c in running.items()})
     cols.update({name: F.first(c, ignorenulls=True).over(w_all) for name, c in first_nonnull.items()})
@@ -214,7 +198,7 @@ def _split(df, key, order, prev, first_nonnull, chunks, position, running) -> Da
         for name, c in prev.items()
     }
     if position:
-        fixes[position] = (F.col("_seq_rn") + F.col("_seq_offset")).cast("int")
+        fixes[position] = (F.col("_seq_rn") + F.col("_seq_offset")).cast("bigint")
     for i, name in enumerate(running):
         # greatest() skips nulls, like max over the combined rows.
         fixes[name] = F.greatest(F.col(name), F.col(f"_seq_pmax_{i}"))

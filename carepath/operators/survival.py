@@ -59,7 +59,7 @@ def kaplan_meier(
             "_zero": F.max((factor <= 0).cast("int")).over(upto),
             "_logsum": F.sum(F.when(factor > 0, F.log(factor)).otherwise(F.lit(0.0))).over(upto),
             "_var": F.sum(
-                F.try_divide(F.col("n_event").cast("double"), F.col("n_risk") * (F.col("n_risk") - F.col("n_event")))
+                F.try_divide(F.col("n_event").cast("double"), F.col("n_risk").cast("double") * (F.col("n_risk") - F.col("n_event")))
             ).over(upto),
         }
     )

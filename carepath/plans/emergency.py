@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators import graphs, reports, survival
 from carepath.operators import timeline as tl
+from carepath.operators.sequence import hot_keys
 from carepath.sources.encounters import SEDD
 from carepath.sources.tables import ED_VISITS, load
 
@@ -37,11 +38,12 @@ def emergency_timeline(spark: SparkSession, tables_dir: str, columns: list[str]
     return tl.enrich(tl.sequenced(visits, tl.ORDER_BY_DAY_KEY, stable=stable))
 
 
-def emergency_flags(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
+def emergency_flags(spark: SparkSession, tables_dir: str, extra: list[str] | None = None,
+                    **skew) -> DataFrame:
     """Sequenced emergency visits with the revisit flag only."""
     cols = ["KEY", "VisitLink", "DaysToEvent"] + list(extra or [])
     visits = tl.prepare(emergency_visits(spark, tables_dir, list(dict.fromkeys(cols))))
-    return tl.flag_revisits(tl.sequenced(visits, tl.ORDER_BY_DAY_KEY, stable=False))
+    return tl.flag_revisits(tl.sequenced(visits, tl.ORDER_BY_DAY_KEY, stable=False, **skew))
 
 
 # ---------------------------------------------------------------------------
@@ -189,8 +191,9 @@ def cross_year_revisits(spark: SparkSession, tables_dir: str, previous: str = "r
     far back, as the yearly cross-file count defines it; ``previous="visit"``
     pairs it with the previous visit of any kind instead.
     """
-    flags = emergency_flags(spark, tables_dir, ["dataset"])
-    return reports.cross_year_revisits(flags, tl.ORDER_BY_DAY_KEY, "dataset", previous=previous).select(
+    hot = hot_keys(emergency_visits(spark, tables_dir, ["VisitLink"]), "VisitLink")
+    flags = emergency_flags(spark, tables_dir, ["dataset"], hot=hot)
+    return reports.cross_year_revisits(flags, tl.ORDER_BY_DAY_KEY, "dataset", previous=previous, hot=hot).select(
         "KEY", "VisitLink", "DaysToEvent", "YEAR", "prev_YEAR", "prev_VisitLink")
 
 
@@ -363,13 +366,14 @@ def revisit_chains(spark: SparkSession, tables_dir: str, window_days: int = tl.R
     """
     visits = tl.prepare(emergency_visits(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent"]))
     days = visits.groupBy("VisitLink", "DaysToEvent").agg(F.count(F.lit(1)).alias("n"))
-    days = tl.sequence(days, "VisitLink", ["DaysToEvent"], prev={"prev_day": "DaysToEvent"})
+    hot = hot_keys(emergency_visits(spark, tables_dir, ["VisitLink"]), "VisitLink")
+    days = tl.sequence(days, "VisitLink", ["DaysToEvent"], prev={"prev_day": "DaysToEvent"}, hot=hot)
     starts = days.withColumn(
         "_start",
         F.when(F.col("prev_day").isNull() | (F.col("DaysToEvent") - F.col("prev_day") > window_days),
                F.col("DaysToEvent")),
     )
-    chained = tl.sequence(starts, "VisitLink", ["DaysToEvent"], running_max={"start_day": "_start"})
+    chained = tl.sequence(starts, "VisitLink", ["DaysToEvent"], running_max={"start_day": "_start"}, hot=hot)
     return (
         chained.groupBy("VisitLink", "start_day")
         .agg(F.max("DaysToEvent").alias("end_day"), F.sum("n").cast("bigint").alias("visits"))

@@ -9,8 +9,7 @@ earlier copies, so a rerun after a stop leaves the same datasets.
 
 from __future__ import annotations
 
-import logging
-import warnings
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,8 +22,6 @@ from carepath.sources import layouts
 from carepath.sources import national_csv as nc
 from carepath.sources.tables import LAYOUT_SPECS, NATIONAL_CSV_LINES, STATE_ASC_LINES, load
 
-log = logging.getLogger(__name__)
-
 # Concurrent write jobs: enough to keep the cluster busy when deliveries are
 # small, few enough not to flood the scheduler when they are large.
 MAX_WRITE_THREADS = 16
@@ -90,6 +87,25 @@ def _run_parallel(tasks: Iterable, threads: int | None = None) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
+def staged_by_file(lines: DataFrame, files: list[str]) -> DataFrame:
+    """The lines of ``files``, stored once so that reading one file reads only its own part.
+
+    Raises when a file has no lines at all.
+    """
+    spark = lines.sparkSession
+    path = run_dir(spark, "staged_lines")
+    (lines.where(F.col("file_name").isin(files)).repartitionByRange("file_name", "line_no")
+     .write.partitionBy("file_name").parquet(path))
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+def require(what: str, wanted: Iterable[str], found: Iterable[str]) -> None:
+    """Raise an error that names what is missing."""
+    missing = sorted(set(wanted) - set(found))
+    if missing:
+        raise FileNotFoundError(f"{what} not found: {', '.join(missing)}")
+
+
 def ingest_state(spark: SparkSession, specs: DataFrame, lines: DataFrame, state: str, source: str,
                  periods: Iterable[str], out_dir: str, register_tables: bool = True) -> DataFrame:
     """Convert state fixed-width files to typed Parquet datasets and queryable tables.
@@ -113,12 +129,14 @@ def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFr
 
     The layouts of all files are collected in one job and their column types
     decided in one aggregation over all of their lines; then each file is one
-    write job whose ``file_name`` filter reaches the Parquet scan. The summary
-    is read back from the written datasets.
+    write job. The raw table is read once, whatever the number of files: its
+    chosen lines are stored by file first. A missing file or spec raises an
+    error that names it. The summary is read back from the written datasets.
     """
     datasets = {f: f.rsplit("/", 1)[-1][: -len(".asc")] for f in files}
     chosen_specs = specs.where(F.col("spec_name").isin([f"{d}.loc" for d in datasets.values()]))
-    chosen_lines = lines.where(F.col("file_name").isin(files))
+    lines = staged_by_file(lines, files)
+    require("state files", files, [r[0] for r in lines.select("file_name").distinct().collect()])
 
     # Layouts and types: one row per (dataset, variable), small by design.
     # The layout catalog is computed once and reused as a small table, since
@@ -129,9 +147,10 @@ def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFr
         variables.setdefault(r["spec_name"][: -len(".loc")], []).append((r["variable"], r["start_col"], r["end_col"]))
     catalog = spark.createDataFrame(catalog_rows, layouts.STATE_VARIABLES_SCHEMA)
     types: dict[str, dict[str, str]] = {}
-    for r in fw.infer_fixed_width_types(chosen_specs, chosen_lines, catalog).collect():
+    for r in fw.infer_fixed_width_types(chosen_specs, lines, catalog).collect():
         types.setdefault(r["dataset"], {})[r["variable"]] = r["type"]
 
+    require("layout specs", [f"{d}.loc" for d in datasets.values()], [f"{d}.loc" for d in variables])
     base = out_dir.rstrip("/")
     paths = {}
 
@@ -148,8 +167,6 @@ def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFr
 
     tasks = []
     for file_name, dataset in datasets.items():
-        if dataset not in variables:
-            continue
         state, source = file_name.split("/")[:2]
         paths[dataset] = f"{base}/{state}/{source}/{dataset}.parquet"
         tasks.append(writer(file_name, dataset, paths[dataset]))
@@ -173,7 +190,8 @@ def written_summary(spark: SparkSession, paths: dict[str, str], columns: dict[st
     folder_map = F.create_map(*[x for k, v in folder_of.items() for x in (F.lit(k), F.lit(v))])
     counts = files.groupBy("_folder").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
         folder_map[F.col("_folder")].alias("dataset"), "n_rows")
-    out = counts
+    written = spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in paths])).alias("dataset"))
+    out = written.join(counts, "dataset", "left").select("dataset", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
     for name, values in columns.items():
         m = F.create_map(*[x for d, n in values.items() for x in (F.lit(d), F.lit(n))])
         out = out.withColumn(name, m[F.col("dataset")].cast("int"))
@@ -236,24 +254,22 @@ def ingest_national_deliveries(spark: SparkSession, specs: DataFrame, lines: Dat
     """Ingest the named national CSV files in one run (names may include absent files).
 
     Column names of all specs come from one job and file widths from one
-    aggregation over the chosen lines; each file is then one write job whose
-    ``file_name`` filter reaches the Parquet scan.
+    aggregation over the chosen lines, which are stored by file first, so the
+    raw table is read once. Each file is then one write job. A dataset without
+    a file or a spec raises an error that names it.
     """
-    chosen = lines.where(F.col("file_name").isin(files))
-    spec_names = [r[0] for r in nc.split_lines(chosen).select("spec_name").distinct().collect()]
-    names = layouts.collect_column_names(specs.where(F.col("spec_name").isin(spec_names)))
-    widths = [r.asDict() for r in nc.split_lines(chosen).groupBy("file_name", "spec_name", "dataset").agg(
-        F.max("n_fields").cast("int").alias("csv_columns")).collect() if r["spec_name"] in names]
+    lines = staged_by_file(lines, files)
+    widths = [r.asDict() for r in nc.split_lines(lines).groupBy("file_name", "spec_name", "dataset").agg(
+        F.max("n_fields").cast("int").alias("csv_columns")).collect()]
+    require("national files", [re.sub("_Core.csv$", "_CORE.csv", f) for f in files], [f"{r['dataset']}.csv" for r in widths])
+    names = layouts.collect_column_names(specs.where(F.col("spec_name").isin([r["spec_name"] for r in widths])))
+    require("layout specs", [r["spec_name"] for r in widths], names)
     base = out_dir.rstrip("/")
 
     def writer(row):
         def run():
             spec_columns = len(names[row["spec_name"]])
-            if row["csv_columns"] != spec_columns:
-                message = (f"column count mismatch for {row['dataset']}: CSV has {row['csv_columns']} "
-                           f"columns; spec provides {spec_columns}")
-                warnings.warn(message, stacklevel=2)
-                log.warning(message)
+            nc.warn_of_width(row["dataset"], row["csv_columns"], spec_columns)
             kept = names[row["spec_name"]][: min(spec_columns, row["csv_columns"])]
             split = nc.split_lines(lines.where(F.col("file_name") == row["file_name"]))
             nc.wide_records(split, kept).write.mode("overwrite").parquet(f"{base}/{row['dataset']}.parquet")

@@ -36,16 +36,6 @@ ELEMENT_NAME = "Data element name"
 ELEMENT_NUMBER = "Data element number"
 
 
-def small(specs: DataFrame) -> DataFrame:
-    """Layout specs in one partition.
-
-    Specs are metadata of fixed size (a few thousand lines however large the
-    deliveries grow). In a single partition every window, aggregation and
-    join over them is satisfied without an exchange, so the whole layout
-    pipeline runs as one stage.
-    """
-    return specs.coalesce(1)
-
 
 def is_state_spec() -> F.Column:
     return F.col("spec_name").endswith(".loc")
@@ -62,7 +52,7 @@ def layout_legend(specs: DataFrame) -> DataFrame:
     seen before in the same spec gets the suffix ``.1``, the next copy
     ``.2``, in line order.
     """
-    specs = small(specs)
+    specs = specs
     state = specs.where(is_state_spec() & F.col("line").rlike(STATE_LEGEND)).select(
         "spec_name", "line_no",
         F.regexp_extract("line", STATE_LEGEND, 1).cast("int").alias("start_col"),
@@ -109,7 +99,7 @@ def layout_catalog(specs: DataFrame, legend: DataFrame | None = None) -> DataFra
     """
     legend = legend if legend is not None else layout_legend(specs)
     fields = legend.select("spec_name", F.col("label").alias("field"), "start_col", "end_col")
-    body = body_lines(small(specs)).select("spec_name", "line_no", "line")
+    body = body_lines(specs).select("spec_name", "line_no", "line")
     return body.join(F.broadcast(fields), "spec_name").select(
         "spec_name", F.col("line_no").cast("int").alias("line_no"), "field",
         cut(F.col("line"), F.col("start_col"), F.col("end_col")).alias("value"),
@@ -212,7 +202,7 @@ def national_name_rows(specs: DataFrame) -> DataFrame:
     spec has no label field; a spec with neither a label nor an element name
     field raises ``ValueError``.
     """
-    national = small(specs).where(is_national_spec())
+    national = specs.where(is_national_spec())
     legend = layout_legend(national)
     fields = legend.groupBy("spec_name").agg(
         F.max((F.col("label") == ELEMENT_LABEL).cast("int")).alias("has_label"),

@@ -17,9 +17,6 @@ appended data).
 
 from __future__ import annotations
 
-import logging
-import warnings
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +25,6 @@ from carepath.sources import fixed_width as fw
 from carepath.sources import layouts
 from carepath.sources import national_csv as nc
 
-log = logging.getLogger(__name__)
-
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a Parquet table that is either a folder or a single file."""
@@ -108,12 +103,7 @@ def national_ingest_handler(specs: DataFrame, out_dir: str):
             stats = split.groupBy("dataset", "spec_name").agg(
                 F.count(F.lit(1)).alias("n_rows"), F.max("n_fields").cast("int").alias("csv_columns"))
             for r in stats.collect():
-                spec_cols = len(names[r["spec_name"]])
-                if r["csv_columns"] != spec_cols:
-                    message = (f"column count mismatch for {r['dataset']}: CSV has {r['csv_columns']} "
-                               f"columns; spec provides {spec_cols}")
-                    warnings.warn(message, stacklevel=2)
-                    log.warning(message)
+                nc.warn_of_width(r["dataset"], r["csv_columns"], len(names[r["spec_name"]]))
                 nc.wide_records(split.where(F.col("dataset") == r["dataset"]), names[r["spec_name"]]).write.mode(
                     "overwrite").parquet(f"{base}/{r['dataset']}/batch={batch_id}")
             stats.write.mode("overwrite").parquet(f"{base}/_batches/batch={batch_id}")

@@ -31,6 +31,8 @@ END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
 #: Pieces up to this length are bundled before packing, up to about twice this many tokens.
 TINY = 48
+#: Narrow rows of the packing state that one file takes.
+ROWS_PER_FILE = 500_000
 PIECES = "key long, doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -68,15 +70,37 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     return docs.sparkSession.read.parquet(path)
 
 
-def _ranked(rows: DataFrame, size: str, key: str, rank: str) -> DataFrame:
-    """Add each row's position from 0 among the rows of its ``size``."""
-    parts = rows.withColumn("_p", F.pmod(F.xxhash64(key), F.lit(4 * shuffle_partitions(rows.sparkSession))))
-    counts = parts.groupBy(size, "_p").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(size).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(size, "_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+def _part(rows: DataFrame, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
+
+
+def _counts(rows: DataFrame, size: str, key: str) -> dict[tuple[int, int], int]:
+    """Rows by length and part: at most ``capacity`` entries for each shuffle partition."""
+    return {(r[0], r[1]): r[2] for r in rows.groupBy(size, _part(rows, key)).count().collect()}
+
+
+def _by_size(counts: dict[tuple[int, int], int]) -> dict[int, int]:
+    out: dict[int, int] = {}
+    for (size, _), n in counts.items():
+        out[size] = out.get(size, 0) + n
+    return out
+
+
+def _ranked(rows: DataFrame, size: str, key: str, rank: str, counts: dict[tuple[int, int], int]) -> DataFrame:
+    """Add each row's position from 0 among the rows of its ``size``; ``counts`` must describe ``rows``."""
+    before, offsets = {}, []
+    for (length, part), n in sorted(counts.items()):
+        offsets.append((length, part, before.get(length, 0)))
+        before[length] = before.get(length, 0) + n
+    offsets = rows.sparkSession.createDataFrame(offsets, f"{size} long, _p int, _before long").coalesce(1)
     inside = F.row_number().over(Window.partitionBy(size, "_p").orderBy(key)) - 1
-    return parts.withColumn("_i", inside).join(offsets, [size, "_p"]).withColumn(
-        rank, F.col("_i") + F.col("_before")).drop("_p", "_i", "_before")
+    return rows.withColumn("_p", _part(rows, key)).withColumn("_i", inside).join(
+        F.broadcast(offsets), [size, "_p"]).withColumn(rank, F.col("_i") + F.col("_before")).drop("_p", "_i", "_before")
+
+
+def _stored(rows: DataFrame, n: int) -> DataFrame:
+    """Checkpoint ``n`` or fewer narrow rows in as many files as they fill."""
+    return rows.coalesce(n // ROWS_PER_FILE + 1).checkpoint()
 
 
 def sweep(pieces: dict[int, int], gaps: dict[int, int]) -> list[tuple[int, int, int, int, int]]:
@@ -102,11 +126,6 @@ def sweep(pieces: dict[int, int], gaps: dict[int, int]) -> list[tuple[int, int,
     return runs
 
 
-def _counts(rows: DataFrame, column: str) -> dict[int, int]:
-    """Rows by length: at most one entry for each length up to the capacity."""
-    return {r[0]: r[1] for r in rows.groupBy(column).count().collect()}
-
-
 def _largest(counts: dict[int, int], n: int) -> Column:
     """Whether a ranked row is one of the ``n`` longest."""
     for size in sorted(counts, reverse=True):
@@ -138,38 +157,36 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     run_dir(spark, "packing")  # sets the checkpoint folder
     members = _bundles(pieces.select("key", "length")).checkpoint()
-    waiting = members.groupBy("item").agg(F.sum("length").alias("length"))
+    waiting = members.groupBy("item").agg(F.sum("length").alias("length")).checkpoint()
     placed: list[DataFrame] = []
     gaps = spark.createDataFrame([], "sequence_id long, gap long")
-    counts = _counts(waiting, "length")
-    opening = sum(n for size, n in counts.items() if 2 * size > capacity)  # no two of these share a sequence
+    counts, gap_counts = _counts(waiting, "length", "item"), {}
+    opening = sum(n for (size, _), n in counts.items() if 2 * size > capacity)  # no two of these share a sequence
     while counts:
+        left = sum(counts.values())
         # Waiting pieces that open sequences of their own.
         if opening:
-            ranked = _ranked(waiting, "length", "item", "_r").withColumn("_open", _largest(counts, opening)).checkpoint()
+            ranked = _stored(_ranked(waiting, "length", "item", "_r", counts).withColumn("_open", _largest(_by_size(counts), opening)), left)
             opened = ranked.where("_open").select("item", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "length")
             placed.append(opened.drop("length"))
             gaps = gaps.unionByName(opened.select("sequence_id", (F.lit(capacity) - F.col("length")).alias("gap")).where("gap > 0"))
             waiting = ranked.where("not _open").select("item", "length")
-            counts = _counts(waiting, "length")
+            counts, gap_counts = _counts(waiting, "length", "item"), _counts(gaps, "gap", "sequence_id")
         # One sweep, then the n-th piece of a length takes the n-th place given to it.
-        runs = sweep(counts, _counts(gaps, "gap")) if counts else []
-        matched = sum(r[-1] for r in runs)
+        runs = sweep(_by_size(counts), _by_size(gap_counts))
+        matched, total = sum(r[-1] for r in runs), sum(counts.values())
         if matched:
-            plan = F.broadcast(spark.createDataFrame(runs, "length long, l0 long, gap long, g0 long, n long"))
-            given = _ranked(waiting, "length", "item", "_r").join(plan, "length").where(
-                "_r >= l0 and _r < l0 + n").select("item", "length", "gap", (F.col("g0") + F.col("_r") - F.col("l0")).alias("_g"))
-            after = _ranked(gaps, "gap", "sequence_id", "_g").join(given, ["gap", "_g"], "left").select(
-                "sequence_id", "gap", "item", "length").checkpoint()
-            taken = after.where("item is not null")
-            placed.append(taken.select("item", "sequence_id", (F.lit(capacity) - F.col("gap")).alias("offset")))
+            plan = F.broadcast(spark.createDataFrame(runs, "length long, l0 long, to_gap long, g0 long, n long").coalesce(1))
+            fits = (F.col("waiting.length") == F.col("plan.length")) & F.expr("_r >= l0 and _r < l0 + n")
+            given = _stored(_ranked(waiting, "length", "item", "_r", counts).alias("waiting").join(plan.alias("plan"), fits, "left").select(
+                "item", "waiting.length", F.col("to_gap").alias("gap"), (F.col("g0") + F.col("_r") - F.col("l0")).alias("_g")), total)
+            waiting = given.where("gap is null").select("item", "length")
+            after = _stored(_ranked(gaps, "gap", "sequence_id", "_g", gap_counts).join(
+                given.where("gap is not null"), ["gap", "_g"], "left").select("sequence_id", "gap", "item", "length"), sum(gap_counts.values()))
+            placed.append(after.where("item is not null").select("item", "sequence_id", (F.lit(capacity) - F.col("gap")).alias("offset")))
             gaps = after.select("sequence_id", (F.col("gap") - F.coalesce("length", F.lit(0))).alias("gap")).where("gap > 0")
-            waiting = waiting.join(taken.select("item"), "item", "left_anti").checkpoint()
-            total = sum(counts.values())
-            counts = _counts(waiting, "length")
-        else:
-            total = 0
-        opening = 0 if matched * 20 > total > 0 else -(-sum(size * n for size, n in counts.items()) // capacity)
+            counts, gap_counts = _counts(waiting, "length", "item"), _counts(gaps, "gap", "sequence_id")
+        opening = 0 if matched * 20 > total else -(-sum(size * n for (size, _), n in counts.items()) // capacity)
     places = spark.createDataFrame([], "item long, sequence_id long, offset long")
     for p in placed:
         places = places.unionByName(p)

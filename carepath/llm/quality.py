@@ -133,6 +133,8 @@ def _grown(rows: DataFrame, thresholds: dict[str, list[float]]) -> Rule:
     while len(rule) < MAX_CONDITIONS:
         bins = [F.struct(F.lit(f).alias("f"), sum((F.col(f) > t).cast("int") for t in ts).alias("bin"))
                 for f, ts in thresholds.items() if ts]
+        if not bins:
+            return rule
         counts = rows.where(covers(rule)).select("bad", F.explode(F.array(*bins)).alias("b")).groupBy("b.f", "b.bin").agg(
             F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("n")).collect()  # features x thresholds rows
         first = [r for r in counts if r["f"] == counts[0]["f"]] if counts else []

@@ -52,9 +52,12 @@ def state_ingest_handler(specs: DataFrame, out_dir: str):
     base = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = fw.data_lines(batch).where(F.col("dataset").isin(list(variables))).persist()
+        known = fw.dataset_of_file().isin(list(variables))
+        records = fw.data_lines(batch).where(known).persist()
         try:
-            counts = records.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows"))
+            # Header lines count too: a file without records is an empty dataset.
+            counts = batch.where(known).groupBy(fw.dataset_of_file().alias("dataset")).agg(
+                F.count_if(F.col("line_no") > fw.HEADER_LINES).alias("n_rows"))
             present = [r["dataset"] for r in counts.select("dataset").collect()]
             for dataset in present:
                 fw.wide_records(records.where(F.col("dataset") == dataset), variables[dataset], {}).write.mode(

@@ -11,16 +11,18 @@ appended. Each micro-batch:
    patient's last logged visit before ``lo``, found by aggregation) are
    sequenced again, with the skew-safe sequencing;
 3. writes the fresh flag rows as new versions to ``out_dir/flags/batch=<id>``,
-   each row identified by (patient, ``KEY``, copy number among identical
-   repeated rows);
+   each row identified by (patient, day, ``KEY``, copy number among repeated
+   rows); all rows of a patient's day are replaced together, so a ``KEY`` that
+   is delivered again for another day is a visit of its own;
 4. writes the change of per-year revisit totals (new versions minus the
    versions they replace) to ``out_dir/year_deltas/batch=<id>`` and the
    running totals to ``out_dir/by_year/batch=<id>``.
 
 When visits arrive in day order the recomputed set is just the new visits
 and one boundary row per patient, so a batch's sort and shuffle grow with
-the batch, not with the history; the log is read with the batch's earliest
-day pushed to the Parquet scan.
+the batch, not with the history. The log and the flags are partitioned by
+patient bucket (``spark.carepath.stream.buckets``, fixed for the life of an
+output folder), and a batch reads only the buckets its patients fall in.
 
 The current flag table keeps the latest version of every row. Every write
 goes to the batch's own folder with ``mode("overwrite")`` and reads only
@@ -30,31 +32,47 @@ stop rewrites the same output: records are neither lost nor repeated.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from carepath.operators import timeline as tl
-from carepath.session import checkpoint_dir, path_exists
+from carepath.session import checkpoint_dir
 from carepath.sources.encounters import SEDD
 from carepath.streaming.ingest import stream_source
 
 FLAG_COLUMNS = ["KEY", "VisitLink", "DaysToEvent", "SOURCE", "prev_DaysToEvent", "prev_SOURCE",
                 "days_between", "revisit_30day"]
-ROW_ID = ["VisitLink", "KEY", "copy_no"]
+ROW_ID = ["VisitLink", "DaysToEvent", "KEY", "copy_no"]
+BUCKETS_CONF = "spark.carepath.stream.buckets"
+DEFAULT_BUCKETS = "32"
 _VISIT_COLUMNS = ["KEY", "VisitLink", "DaysToEvent", "YEAR"]
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path).where(F.col("batch") < batch_id)
-    return df
+def _store(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one batch's rows by patient bucket and read them back."""
+    n = int(rows.sparkSession.conf.get(BUCKETS_CONF, DEFAULT_BUCKETS))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("VisitLink"), F.lit(n)).cast("int"))
+    folder = f"{path}/batch={batch_id}"
+    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _earlier(stored: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """What earlier batches stored in the buckets that the rows of this batch fall in."""
+    buckets = [r[0] for r in stored.select("bucket").distinct().collect()]
+    schema = StructType([*stored.schema.fields, StructField("batch", LongType())])
+    return stored.sparkSession.read.schema(schema).parquet(path).where(
+        (F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).drop("bucket")
 
 
 def latest_versions(flags: DataFrame) -> DataFrame:
     """The latest version of every flag row (one small group per row identity)."""
-    latest = flags.groupBy(*ROW_ID).agg(F.max("batch").alias("_latest"))
-    return flags.join(latest, ROW_ID).where(F.col("batch") == F.col("_latest")).drop("_latest")
+    values = [c for c in flags.columns if c not in ROW_ID]
+    return flags.groupBy(*ROW_ID).agg(F.max_by(F.struct(*values), "batch").alias("_v")).select(*ROW_ID, "_v.*")
 
 
 def _flags_of(visits: DataFrame) -> DataFrame:
@@ -71,36 +89,30 @@ def revisit_handler(out_dir: str):
         spark = batch.sparkSession
         arrived = tl.linkable(batch.select(*_VISIT_COLUMNS)).withColumn(
             "DaysToEvent", F.col("DaysToEvent").cast("double"))
-        arrived.write.mode("overwrite").parquet(f"{base}/visits/batch={batch_id}")
-        new = spark.read.parquet(f"{base}/visits/batch={batch_id}").withColumn("_boundary", F.lit(False))
+        stored = _store(arrived, f"{base}/visits", batch_id)
+        new = stored.drop("bucket")
         lo = new.groupBy("VisitLink").agg(F.min("DaysToEvent").alias("_lo"))
 
-        context = new
-        logged = _earlier(spark, f"{base}/visits", batch_id)
-        if logged is not None:
-            logged = logged.drop("batch").join(lo, "VisitLink")
-            after = logged.where(F.col("DaysToEvent") >= F.col("_lo")).drop("_lo")
-            boundary = (
-                logged.where(F.col("DaysToEvent") < F.col("_lo"))
-                .groupBy("VisitLink")
-                .agg(F.max(F.struct("DaysToEvent", "KEY", "YEAR")).alias("_b"))
-                .select("VisitLink", "_b.DaysToEvent", "_b.KEY", "_b.YEAR")
-            )
-            context = context.unionByName(after.withColumn("_boundary", F.lit(False))).unionByName(
-                boundary.withColumn("_boundary", F.lit(True)))
+        logged = _earlier(stored, f"{base}/visits", batch_id).drop("batch").join(lo, "VisitLink")
+        after = logged.where(F.col("DaysToEvent") >= F.col("_lo")).drop("_lo")
+        boundary = (
+            logged.where(F.col("DaysToEvent") < F.col("_lo"))
+            .groupBy("VisitLink")
+            .agg(F.max(F.struct("DaysToEvent", "KEY", "YEAR")).alias("_b"))
+            .select("VisitLink", "_b.DaysToEvent", "_b.KEY", "_b.YEAR")
+        )
+        context = new.unionByName(after).withColumn("_boundary", F.lit(False)).unionByName(
+            boundary.withColumn("_boundary", F.lit(True)))
 
         fresh = _flags_of(context).where(~F.col("_boundary")).withColumn(
-            "copy_no", F.row_number().over(Window.partitionBy("VisitLink", "KEY").orderBy("DaysToEvent")))
-        fresh.select(*FLAG_COLUMNS, "YEAR", "copy_no").write.mode("overwrite").parquet(
-            f"{base}/flags/batch={batch_id}")
-
-        new_rows = spark.read.parquet(f"{base}/flags/batch={batch_id}")
-        delta = new_rows.groupBy("YEAR").agg(F.sum("revisit_30day").cast("bigint").alias("delta"))
-        older = _earlier(spark, f"{base}/flags", batch_id)
-        if older is not None:
-            replaced = latest_versions(older.join(new_rows.select(*ROW_ID), ROW_ID, "left_semi"))
-            delta = delta.unionByName(
-                replaced.groupBy("YEAR").agg((-F.sum("revisit_30day")).cast("bigint").alias("delta")))
+            "copy_no", F.row_number().over(Window.partitionBy("VisitLink", "DaysToEvent", "KEY").orderBy("YEAR")))
+        flags = _store(fresh.select(*FLAG_COLUMNS, "YEAR", "copy_no"), f"{base}/flags", batch_id)
+
+        older = _earlier(flags, f"{base}/flags", batch_id).alias("older")
+        same_row = reduce(and_, [F.col(f"older.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ROW_ID])
+        replaced = latest_versions(older.join(flags.select(*ROW_ID).alias("new"), same_row, "left_semi"))
+        delta = flags.groupBy("YEAR").agg(F.sum("revisit_30day").cast("bigint").alias("delta")).unionByName(
+            replaced.groupBy("YEAR").agg((-F.sum("revisit_30day")).cast("bigint").alias("delta")))
         delta.groupBy("YEAR").agg(F.sum("delta").cast("bigint").alias("delta")).write.mode("overwrite").parquet(
             f"{base}/year_deltas/batch={batch_id}")
         totals = spark.read.parquet(f"{base}/year_deltas").where(F.col("batch") <= batch_id).groupBy("YEAR").agg(

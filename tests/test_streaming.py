@@ -92,3 +92,31 @@ def test_revisit_batches_with_heavy_keys_split(spark, sf001, tmp_path, hot_keys_
     handle(visits.where(year < 2021), 1)
     assert rows_of(srev.current_flags(spark, out)) == rows_of(em.flag_revisits(spark, sf001))
     assert rows_of(srev.current_revisits_by_year(spark, out)) == rows_of(em.revisits_by_year(spark, sf001))
+
+
+def test_key_delivered_again_for_another_day_is_its_own_visit(spark, tmp_path):
+    # Made-up visits: k1 comes back with a later day, k2 twice with the same day, one key is missing.
+    schema = "KEY string, VisitLink string, DaysToEvent double, YEAR int"
+    batches = [[("k1", "p", 10.0, 2015), ("k2", "p", 50.0, 2015), (None, "p", 60.0, 2015), ("k9", "q", 5.0, 2015)],
+               [("k1", "p", 30.0, 2016), ("k2", "p", 50.0, 2015)],
+               [("k1", "p", 20.0, 2016)]]
+    handle = srev.revisit_handler(str(tmp_path))
+    for i, rows in enumerate(batches):
+        handle(spark.createDataFrame(rows, schema), i)
+    whole = spark.createDataFrame([r for b in batches for r in b], schema)
+    want = srev._flags_of(whole)
+    assert rows_of(srev.current_flags(spark, str(tmp_path))) == rows_of(want.select(*srev.FLAG_COLUMNS))
+    by_year = want.groupBy("YEAR").agg(F.sum("revisit_30day"))
+    assert rows_of(srev.current_revisits_by_year(spark, str(tmp_path))) == rows_of(by_year)
+
+
+def test_file_of_headers_only_gives_an_empty_dataset(spark, sf001, tmp_path):
+    specs = load(spark, sf001, LAYOUT_SPECS)
+    lines = load(spark, sf001, STATE_ASC_LINES)
+    name = lines.agg(F.min("file_name")).first()[0]
+    few = lines.where((F.col("file_name") == name) & (F.col("line_no") <= 2))
+    few.write.parquet(str(tmp_path / "src"))
+    streamed = sing.run_state_ingest_stream(spark, specs, str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "c"))
+    batch = ingest.ingest_state_deliveries(spark, specs, few, [name], str(tmp_path / "batch"), register_tables=False)
+    assert rows_of(streamed) == rows_of(batch)
+    assert [r["n_rows"] for r in streamed.collect()] == [0]

@@ -2,15 +2,15 @@
 
 A rolling hash over short byte grams triggers phrase borders, so equal
 stretches of text are cut alike wherever they stand. The distinct phrases form
-a dictionary, and each document is its parse, a list of phrases. Repeats are
-settled on dictionary entries and carried back through the parse, so text
-that recurs many times is compared once. ``carepath.llm.repeats`` describes the steps.
+a dictionary, and each document is its parse, a list of phrases. Neighbouring
+phrases overlap by a window, so the suffix array of the dictionary, with equal
+suffixes in the order of the parse, has the windows in corpus order. Repeats
+are neighbours there. Text that recurs many times is a single entry and
+compared once. ``carepath.llm.repeats`` describes the steps.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
         kept = b"".join([*kept, text[at:]])
         return len(text), len(text) - len(kept), len(spans), kept
 
-    return rewritten(docs, finder(docs, byte_texts, WINDOW_BYTES, TRIGGER_BYTES, False), rewrite,
+    return rewritten(docs, finder(docs, byte_texts, WINDOW_BYTES, TRIGGER_BYTES, False, True), rewrite,
                      "n_bytes long, n_removed long, n_spans long, kept binary")
 
 

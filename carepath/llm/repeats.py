@@ -13,14 +13,19 @@ exactly, without sending all windows over the network:
    repeats only. A phrase whose anchor occurs with no other phrase has no
    repeats. What is left are the ends of repeated passages, where phrases agree
    in part.
-3. **Windows.** Only the earliest occurrences of those phrases send their
-   single windows, which meet by the hash of the whole window.
+3. **Order.** Only the earliest occurrences of those phrases are compared
+   further. Byte phrases travel as text to the task of their anchor, which
+   sorts all their suffixes of at least a window: the suffix array of its part
+   of the dictionary, down to the length of a window. Equal windows are
+   neighbours there, in the order in which the parse has them. Words are
+   compared by the hashes of their windows instead, spread over all tasks.
 
 Tasks combine what they hold before anything is sent: a phrase or window
 common to very many documents travels once for each block of documents, and an
 anchor with many different phrases sends at most ``ANCHOR_PHRASES`` of them
-from a block; the others go straight to step 3. So no group grows with the
-number of documents. Arrays of hashes and positions travel as packed columns.
+from a block. The phrases of such an anchor could fill a task, so they are always
+compared by the hashes of their windows. So no group grows with the number of
+documents. Arrays of hashes and positions travel as packed columns.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +48,10 @@ ANCHOR_PHRASES = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 LOW = np.uint64(0xFFFFFFFF)
-ASK, REMOVED, CHECK = 0, 1, 2
+#: Bytes of phrases whose suffixes are sorted together, but for one anchor's phrases.
+SORTED_BYTES = 4_000_000
+COMMON = np.uint16(1 << 15)
+ASK, REMOVED, CHECK, SPELLED = 0, 1, 2, 3
 #: shard: where rows meet; kind: a question or an answer; home: the group of documents an answer is for.
 MESSAGES = "shard int, kind int, home int, n int, packed binary"
 #: A null id counts as the largest.
@@ -167,6 +176,7 @@ class Finder(NamedTuple):
     window: int
     gram: int
     within_document: bool  # whether an earlier start in the same document counts
+    spelled: bool  # whether phrases are compared as text; symbols are bytes then
     shards: int
     homes: int
 
@@ -175,14 +185,14 @@ class Finder(NamedTuple):
         after = doc > doc[first]
         return after | ((doc == doc[first]) & (start > start[first])) if self.within_document else after
 
-    def answers(self, kind: int, doc: np.ndarray, start: np.ndarray, run: np.ndarray, shard: np.ndarray | None = None) -> Iterator[tuple]:
+    def answers(self, kind: int, doc: np.ndarray, start: np.ndarray, run: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
         """Messages with runs of windows for the documents' homes."""
         home = doc % self.homes
         order = np.argsort(home, kind="stable")
         cuts = np.flatnonzero(np.diff(home[order], prepend=-1, append=-1))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             i = order[a:b]
-            yield int(home[i[0]]) % self.shards, kind, int(home[i[0]]), b - a, pack(doc[i], start[i].astype("u4"), run[i].astype("u2"))
+            yield int(home[i[0]]) % self.shards, kind, int(home[i[0]]), b - a, pack(doc[i], start[i].astype("u4"), run[i].astype("u2"), *[c[i] for c in more])
 
     def questions(self, shard_of: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         shard = (shard_of % np.uint64(self.shards)).astype(np.int64)
@@ -192,6 +202,37 @@ class Finder(NamedTuple):
             i = order[a:b]
             yield int(shard[i[0]]), ASK, -1, b - a, pack(*[c[i] for c in columns])
 
+    def spellings(self, raw: np.ndarray, at: np.ndarray, anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, run: np.ndarray) -> Iterator[tuple]:
+        """Messages with the text of phrases, which begin at ``at``, for the tasks of their anchors."""
+        shard = (anchor % np.uint64(self.shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        cuts = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            i = order[a:b]
+            text = raw[stretches(at[i], run[i].astype(np.int64) + self.window - 1)].tobytes()
+            part = (anchor[i] >> np.uint64(48)).astype("u2")
+            yield int(shard[i[0]]), SPELLED, -1, b - a, pack(doc[i], start[i].astype("u4"), run[i].astype("u2"), part) + text
+
+    def repeated_suffixes(self, packed: list[bytes], counts: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Document and start of each window of the given spellings that also starts earlier."""
+        doc, start, run, part = unpack(packed, counts, "i8", "u4", "u2", "u2")
+        text = np.frombuffer(b"".join(p[16 * n:] for p, n in zip(packed, counts, strict=True)), np.uint8)
+        size = run.astype(np.int64) + self.window - 1
+        at = np.cumsum(size) - size
+        order = np.argsort(part, kind="stable")  # equal windows have equal anchors, so equal parts
+        ends = np.flatnonzero(np.diff(part[order].astype(np.int64), append=-1)) + 1
+        filled, a = np.cumsum(size[order]), 0
+        for b in ends:
+            if b < len(order) and filled[b - 1] - (filled[a - 1] if a else 0) < SORTED_BYTES:
+                continue
+            i, a = order[a:b], b
+            n = run[i].astype(np.int64)
+            d, s = np.repeat(doc[i], n), stretches(start[i].astype(np.int64), n)
+            suffixes, new = suffix_order(text, stretches(at[i], n), self.window, s, d)
+            d, s = d[suffixes], s[suffixes]
+            later = self.later(d, s, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)))
+            yield d[later], s[later]
+
 
 def group_starts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For sorted keys: whether a row begins a group, and the index of its group's first row."""
@@ -200,6 +241,23 @@ def group_starts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return new, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
+def stretches(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each stretch, one stretch after the other."""
+    return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - start, size)
+
+
+def suffix_order(text: np.ndarray, at: np.ndarray, depth: int, *ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``text`` that start at ``at``, sorted by their first ``depth`` bytes.
+
+    Returns their order and which of them differ from the one before. Equal
+    ones are in the order of ``ties``, the last of which counts most.
+    """
+    words = np.ndarray(max(len(text) - 7, 0), ">u8", text, strides=(1,))
+    keys = [words[at + k].astype(np.uint64) for k in [*range(0, depth - 8, 8), depth - 8]]
+    order = np.lexsort((*ties, *keys[::-1]))
+    return order, group_starts(*[k[order] for k in keys])[0]
+
+
 def judge_phrases(f: Finder, anchor, phrase, doc, start) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort order of the occurrences, which of them repeat a whole earlier phrase, and which agree in part with others."""
     order = np.lexsort((start, doc, phrase, anchor))
@@ -228,11 +286,12 @@ def _parsed(f: Finder, ids: np.ndarray, texts: list[bytes]) -> Iterator[tuple]:
     anchor, phrase, doc, start, run = (x[order] for x in (p.anchor, p.phrase, doc, p.start, p.run))
     _, first = group_starts(anchor)
     many = partly & (np.arange(len(anchor)) - first >= ANCHOR_PHRASES)
-    yield from f.answers(REMOVED, doc[later], start[later], run[later])
-    yield from f.answers(CHECK, doc[many], start[many], run[many])
+    run = run.astype(np.uint16) | np.where(np.isin(anchor, anchor[many]), COMMON, np.uint16(0))
+    yield from f.answers(REMOVED, doc[later], start[later], run[later] & ~COMMON)
+    yield from f.answers(CHECK, doc[many], start[many], run[many] & ~COMMON, np.zeros(many.sum(), np.uint64))
     ask = np.flatnonzero(~later & ~many)
     ask = ask[np.lexsort((start[ask], doc[ask]))]  # neighbours compress best
-    yield from f.questions(anchor[ask], anchor[ask], phrase[ask], doc[ask], start[ask].astype("u4"), run[ask].astype("u2"))
+    yield from f.questions(anchor[ask], anchor[ask], phrase[ask], doc[ask], start[ask].astype("u4"), run[ask])
 
 
 def _blocks(ids: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
@@ -275,12 +334,15 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
         out, asked = passed_on(table)
         anchor, phrase, doc, start, run = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "u8", "i8", "u4", "u2")
         order, later, partly = judge_phrases(f, anchor, phrase, doc, start)
-        for kind, which in ((REMOVED, order[later]), (CHECK, order[partly])):
-            out += f.answers(kind, doc[which], start[which], run[which])
+        common = np.isin(anchor, anchor[run >= COMMON]) | (not f.spelled)
+        run, meeting = run & ~COMMON, np.where(common, np.uint64(0), anchor)
+        removed, check = order[later], order[partly]
+        out += f.answers(REMOVED, doc[removed], start[removed], run[removed])
+        out += f.answers(CHECK, doc[check], start[check], run[check], meeting[check])
         return _messages(out)
 
     def send_windows(held: pa.Table, checks: pa.Table) -> pa.Table:
-        doc, start, run = unpack(checks.column("packed").to_pylist(), checks.column("n").to_pylist(), "i8", "u4", "u2")
+        doc, start, run, meeting = unpack(checks.column("packed").to_pylist(), checks.column("n").to_pylist(), "i8", "u4", "u2", "u8")
         if not len(doc) or not len(held):
             return _messages([])
         ids, out = _ids(held.column("doc_id")), []
@@ -292,10 +354,17 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
             by_id = np.argsort(block, kind="stable")
             at = np.searchsorted(block[by_id], doc)
             found = (at < len(block)) & (block[by_id[np.minimum(at, len(block) - 1)]] == doc)
+            if f.spelled:
+                whole = np.flatnonzero(found & (meeting != 0))
+                i = by_id[at[whole]]
+                p = bounds[i] + start[whole]
+                fits = p + run[whole] + f.window - 1 <= bounds[i + 1]
+                whole, p = whole[fits], p[fits]
+                out += f.spellings(np.frombuffer(b"".join(part), np.uint8), p, meeting[whole], doc[whole], start[whole], run[whole])
+            found &= meeting == 0
             i = by_id[at[found]]
             d, n = doc[found], run[found].astype(np.int64)
-            steps = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            s = np.repeat(start[found].astype(np.int64), n) + steps
+            s = stretches(start[found].astype(np.int64), n)
             p, d = np.repeat(bounds[i], n) + s, np.repeat(d, n)
             fits = p + f.window <= np.repeat(bounds[i + 1], n)
             p, d, s = p[fits], d[fits], s[fits]
@@ -310,7 +379,10 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
         return _messages(out)
 
     def compare_windows(table: pa.Table) -> pa.Table:
-        out, asked = passed_on(table)
+        spelled = table.filter(pc.equal(table.column("kind"), SPELLED))
+        out, asked = passed_on(table.filter(pc.not_equal(table.column("kind"), SPELLED)))
+        for doc, start in f.repeated_suffixes(spelled.column("packed").to_pylist(), spelled.column("n").to_pylist()):
+            out += f.answers(REMOVED, *_runs(doc, start))
         h, doc, start = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "i8", "u4")
         order = np.lexsort((start, doc, h))
         h, doc, start = h[order], doc[order], start[order]
@@ -338,10 +410,10 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return doc[first], start[first], start[last] - start[first] + 1
 
 
-def finder(docs: DataFrame, read: Callable[[list[bytes]], Texts], window: int, gram: int, within_document: bool) -> Finder:
+def finder(docs: DataFrame, read: Callable[[list[bytes]], Texts], window: int, gram: int, within_document: bool, spelled: bool) -> Finder:
     parts = shuffle_partitions(docs.sparkSession)
     homes = next(n for n in range(parts, 2 * parts + 9) if all(n % k for k in range(2, int(n**0.5) + 1)))
-    return Finder(read, window, gram, within_document, parts, homes)
+    return Finder(read, window, gram, within_document, spelled, parts, homes)
 
 
 def rewritten(docs: DataFrame, f: Finder, rewrite: Callable[[bytes, list[tuple[int, int]]], tuple], schema: str) -> DataFrame:

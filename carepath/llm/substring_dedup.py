@@ -43,7 +43,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         n, removed, kept = _without(text, spans)
         return n, removed, (kept if removed else text).decode()
 
-    return rewritten(docs, finder(docs, word_texts, WINDOW_WORDS, ANCHOR_WORDS, True), rewrite,
+    return rewritten(docs, finder(docs, word_texts, WINDOW_WORDS, ANCHOR_WORDS, True, False), rewrite,
                      "n_words long, n_removed long, text string")
 
 
@@ -54,5 +54,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         return n, removed, hashlib.sha256(kept).hexdigest()
 
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
-    return rewritten(docs, finder(docs, word_texts, WINDOW_WORDS, ANCHOR_WORDS, True), digest,
+    return rewritten(docs, finder(docs, word_texts, WINDOW_WORDS, ANCHOR_WORDS, True, False), digest,
                      "n_words long, n_removed long, kept_sha256 string")

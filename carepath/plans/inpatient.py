@@ -6,6 +6,8 @@ so a patient is a ``VisitLink`` value. Stays are ordered by day and ``KEY``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,8 +113,9 @@ def run_demographic_age_report(spark: SparkSession, tables_dir: str, out_dir: st
     """Store the inpatient deliveries as a table, ask the age question in SQL, save CSV per dataset.
 
     The deliveries are stored once as a Parquet table partitioned by
-    ``dataset`` (each delivery a partition) instead of one table per file;
-    the SQL groups by dataset, so each delivery's answer is a slice of one
+    ``dataset``, and each can be queried on its own as the view
+    ``<table>_<dataset>`` in lower case, which reads only its partition. The
+    SQL groups by dataset, so each delivery's answer is a slice of one
     aggregation. Results are written as CSV with a header and ``NA`` for
     nulls, one folder per dataset. Returns the stored result.
     """
@@ -120,6 +123,10 @@ def run_demographic_age_report(spark: SparkSession, tables_dir: str, out_dir: st
     source = load(spark, tables_dir, INPATIENT_STAYS).select("dataset", "RACE", "FEMALE", "AGE")
     (source.write.mode("overwrite").format("parquet").partitionBy("dataset")
      .option("path", f"{base}/table").saveAsTable(table))
+    for (dataset,) in spark.table(table).select("dataset").distinct().collect():
+        view = re.sub(r"\W", "_", f"{table}_{dataset}".lower(), flags=re.ASCII)
+        chosen = "IS NULL" if dataset is None else "= '{}'".format(dataset.replace("\\", "\\\\").replace("'", "\\'"))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table} WHERE dataset {chosen}")
     result = spark.sql(AVG_AGE_BY_DEMOGRAPHICS_SQL.format(table=table))
     (result.write.mode("overwrite").partitionBy("dataset")
      .option("header", True).option("nullValue", "NA").csv(f"{base}/csv"))

@@ -33,3 +33,16 @@ def test_sql_and_dataframe_chain_agree(spark, sf001):
     stays.createOrReplaceTempView("stays_for_test")
     by_sql = spark.sql(ip.AVG_AGE_BY_DEMOGRAPHICS_SQL.format(table="stays_for_test"))
     assert rows_of(by_sql) == rows_of(ip.avg_age_by_demographics(stays))
+
+
+def test_each_dataset_has_its_own_table_and_csv(spark, odd, tmp_path):
+    result = ip.run_demographic_age_report(spark, odd, str(tmp_path), table="stays_by_dataset")
+    counts = {r[0]: r[1] for r in load(spark, odd, INPATIENT_STAYS).groupBy("dataset").count().collect()}
+    for dataset, n in counts.items():
+        assert spark.table(f"stays_by_dataset_{dataset}".lower()).count() == n
+        if dataset is None:
+            continue
+        folder = tmp_path / "csv" / f"dataset={dataset}"
+        lines = [line for part in folder.glob("*.csv") for line in part.read_text().splitlines() if not line.startswith("RACE")]
+        want = result.where(result["dataset"] == dataset).collect()
+        assert sorted(lines) == sorted(",".join("NA" if v is None else str(v) for v in r[1:]) for r in want)

@@ -1,68 +1,71 @@
 """Best-fit packing of tokenized documents into training sequences of fixed length.
 
-Documents become token pieces no longer than a sequence; pieces that share a
-sequence are chosen in bulk-synchronous rounds. In each round the waiting
-pieces and the open sequences are ordered by length and by gap, and one sweep
-over the lengths gives every gap the largest waiting piece that still fits
-it. There are at most ``capacity`` different lengths, so the sweep needs only
-how many pieces and gaps there are of each. Which piece goes to which sequence
-is settled by rank: the n-th piece of a length takes the n-th place the sweep
-gave to that length. Gaps shrink, and the next round begins. When too little
-fits, the largest waiting pieces open new sequences.
-
-Ranks come from counts of many small groups, so one length held by most rows
-does not meet in one task.
+Documents become token pieces no longer than a sequence. Pieces are placed in
+bulk-synchronous rounds from the longest length to the shortest: all waiting
+pieces of one length look for their successor among the gaps of the open
+sequences, which is the smallest gap that holds them. Rank settles who gets
+which: the n-th piece of a length takes the n-th place found for that length.
+The gaps shrink, and the next length follows. Pieces that fit nowhere open new
+sequences.
+
+Pieces of equal length are alike, and so are sequences with equal gaps. The
+sweep therefore needs only how many pieces of each length there are, and works
+on ranges of ranks and of sequences; its size depends on the number of
+different lengths, at most ``capacity``, and not on the corpus. Ranking
+the pieces and giving each its place is done by Spark, row by row, and no
+group of equal pieces meets in one task.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.tokens import tokenizer_json, worker_tokenizer
-from carepath.session import run_dir, shuffle_partitions
+from carepath.session import run_dir
 from carepath.sources.tables import load
 
 CAPACITY = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
-#: Pieces up to this length are bundled before packing, up to about twice this many tokens.
-TINY = 48
-#: Narrow rows of the packing state that one file takes.
-ROWS_PER_FILE = 500_000
-PIECES = "key long, doc_id long, piece int, start long, length long, ids binary"
+PIECES = "part int, nth long, doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of at most ``capacity`` token ids of each document's text and its end id.
 
     Only documents that are longer are cut; their first piece takes the
-    remainder. ``ids`` holds little-endian unsigned 32-bit ids, ``key`` is
-    unique. The pieces are written once to the session's shared folder.
+    remainder. ``ids`` holds little-endian unsigned 32-bit ids. The row is the
+    ``nth`` of its length, from 0, in its ``part`` of the corpus. The pieces are
+    written once to the session's shared folder.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches):
-        encoder, key = worker_tokenizer(tokenizer), TaskContext.get().partitionId() << 33
+        encoder, part, seen = worker_tokenizer(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for lo in range(0, batch.num_rows, 512):
                 rows = []
-                part = batch.slice(lo, 512)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                some = batch.slice(lo, 512)
+                for doc_id, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
                     ids = encoder.encode(text or "") + end
                     n, at, piece = len(ids) // 4, 0, 0
                     while at < n:
                         length = (n - at) % capacity or capacity
-                        rows.append((key, doc_id, piece, at, length, ids[4 * at:4 * (at + length)]))
-                        at, piece, key = at + length, piece + 1, key + 1
+                        rows.append((part, seen[length], doc_id, piece, at, length, ids[4 * at:4 * (at + length)]))
+                        seen[length] += 1
+                        at, piece = at + length, piece + 1
                 if rows:
-                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                        names=["key", "doc_id", "piece", "start", "length", "ids"])
+                        names=["part", "nth", "doc_id", "piece", "start", "length", "ids"])
 
     path = run_dir(docs.sparkSession, "token_pieces")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES).write.option(
@@ -70,127 +73,64 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     return docs.sparkSession.read.parquet(path)
 
 
-def _part(rows: DataFrame, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(rows.sparkSession))).cast("int")
-
-
-def _counts(rows: DataFrame, size: str, key: str) -> dict[tuple[int, int], int]:
-    """Rows by length and part: at most ``capacity`` entries for each shuffle partition."""
-    return {(r[0], r[1]): r[2] for r in rows.groupBy(size, _part(rows, key)).count().collect()}
-
-
-def _by_size(counts: dict[tuple[int, int], int]) -> dict[int, int]:
-    out: dict[int, int] = {}
-    for (size, _), n in counts.items():
-        out[size] = out.get(size, 0) + n
-    return out
-
-
-def _ranked(rows: DataFrame, size: str, key: str, rank: str, counts: dict[tuple[int, int], int]) -> DataFrame:
-    """Add each row's position from 0 among the rows of its ``size``; ``counts`` must describe ``rows``."""
-    before, offsets = {}, []
-    for (length, part), n in sorted(counts.items()):
-        offsets.append((length, part, before.get(length, 0)))
-        before[length] = before.get(length, 0) + n
-    offsets = rows.sparkSession.createDataFrame(offsets, f"{size} long, _p int, _before long").coalesce(1)
-    inside = F.row_number().over(Window.partitionBy(size, "_p").orderBy(key)) - 1
-    return rows.withColumn("_p", _part(rows, key)).withColumn("_i", inside).join(
-        F.broadcast(offsets), [size, "_p"]).withColumn(rank, F.col("_i") + F.col("_before")).drop("_p", "_i", "_before")
-
+def sweep(pieces: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Best-fit places for ``pieces``, the number of pieces of each length.
 
-def _stored(rows: DataFrame, n: int) -> DataFrame:
-    """Checkpoint ``n`` or fewer narrow rows in as many files as they fill."""
-    return rows.coalesce(n // ROWS_PER_FILE + 1).checkpoint()
-
-
-def sweep(pieces: dict[int, int], gaps: dict[int, int]) -> list[tuple[int, int, int, int, int]]:
-    """One best-fit sweep over counts by length and by gap.
-
-    From small to large, each gap takes the largest piece not yet taken that
-    fits. Returns (length, first rank, gap, first rank, count) for runs of
-    equal choices.
+    Each run (length, first rank, count, in each, first sequence, offset) puts
+    ``count`` pieces of one length, in rank order, into consecutive sequences
+    that had equal gaps; every sequence gets ``in each`` of them from ``offset`` on.
     """
-    waiting: list[list[int]] = []  # [length, next rank, left], lengths ascending
-    runs = []
-    for size in sorted({*pieces, *gaps}):
-        if pieces.get(size):
-            waiting.append([size, 0, pieces[size]])
-        rank, left = 0, gaps.get(size, 0)
-        while left and waiting:
-            top = waiting[-1]
-            n = min(left, top[2])
-            runs.append((top[0], top[1], size, rank, n))
-            rank, left, top[1], top[2] = rank + n, left - n, top[1] + n, top[2] - n
-            if not top[2]:
-                waiting.pop()
+    runs, opened = [], 0
+    sizes: list[int] = []  # different gaps, ascending
+    gaps: dict[int, list[tuple[int, int]]] = defaultdict(list)  # (first sequence, sequences) by gap
+
+    def leave(gap: int, first: int, n: int) -> None:
+        if gap and n:
+            if not gaps[gap]:
+                insort(sizes, gap)
+            gaps[gap].append((first, n))
+
+    for length in sorted(pieces, reverse=True):
+        rank, left = 0, pieces[length]
+        while left:
+            at = bisect_left(sizes, length)
+            if at < len(sizes):
+                gap = sizes[at]
+                first, n = gaps[gap].pop()
+                if not gaps[gap]:
+                    sizes.pop(at)
+            else:
+                gap, first, n = capacity, opened, -(-left // (capacity // length))
+                opened += n
+            each = min(gap // length, left)
+            used = min(n, left // each)
+            runs.append((length, rank, used * each, each, first, capacity - gap))
+            leave(gap, first + used, n - used)
+            leave(gap - each * length, first, used)
+            rank, left = rank + used * each, left - used * each
     return runs
 
 
-def _largest(counts: dict[int, int], n: int) -> Column:
-    """Whether a ranked row is one of the ``n`` longest."""
-    for size in sorted(counts, reverse=True):
-        if n <= counts[size]:
-            return (F.col("length") > size) | ((F.col("length") == size) & (F.col("_r") < n))
-        n -= counts[size]
-    return F.lit(True)
-
-
-def _bundles(pieces: DataFrame) -> DataFrame:
-    """Tiny pieces laid end to end in bundles: ``key``, ``item``, ``inner`` offset and ``length``."""
-    part = F.pmod(F.xxhash64("key"), F.lit(64 * shuffle_partitions(pieces.sparkSession)))
-    upto = Window.partitionBy("_p").orderBy("key")
-    tiny = pieces.where(F.col("length") <= TINY).withColumn("_p", part)
-    tiny = tiny.withColumn("_b", F.floor((F.sum("length").over(upto) - F.col("length")) / TINY))
-    inside = Window.partitionBy("_p", "_b")
-    before = inside.orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    return tiny.select("key", F.min("key").over(inside).alias("item"),
-                       F.coalesce(F.sum("length").over(before), F.lit(0)).alias("inner"), "length").unionByName(
-        pieces.where(F.col("length") > TINY).select("key", F.col("key").alias("item"), F.lit(0).cast("long").alias("inner"), "length"))
-
-
 def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``key``, ``sequence_id`` and ``offset`` for pieces with a unique ``key`` and a ``length`` up to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to pieces, in place of their ``part`` and ``nth``.
 
-    Every piece is placed, sequences are gapless from offset 0, and no piece
-    is split. An empty table gives an empty result.
+    ``pieces`` must be a stored table whose rows are the ``nth`` of their
+    ``length`` in their ``part``. Every piece is placed, sequences are gapless
+    from offset 0, and no piece is split. An empty table gives an empty result.
     """
-    spark = pieces.sparkSession
-    run_dir(spark, "packing")  # sets the checkpoint folder
-    members = _bundles(pieces.select("key", "length")).checkpoint()
-    waiting = members.groupBy("item").agg(F.sum("length").alias("length")).checkpoint()
-    placed: list[DataFrame] = []
-    gaps = spark.createDataFrame([], "sequence_id long, gap long")
-    counts, gap_counts = _counts(waiting, "length", "item"), {}
-    opening = sum(n for (size, _), n in counts.items() if 2 * size > capacity)  # no two of these share a sequence
-    while counts:
-        left = sum(counts.values())
-        # Waiting pieces that open sequences of their own.
-        if opening:
-            ranked = _stored(_ranked(waiting, "length", "item", "_r", counts).withColumn("_open", _largest(_by_size(counts), opening)), left)
-            opened = ranked.where("_open").select("item", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "length")
-            placed.append(opened.drop("length"))
-            gaps = gaps.unionByName(opened.select("sequence_id", (F.lit(capacity) - F.col("length")).alias("gap")).where("gap > 0"))
-            waiting = ranked.where("not _open").select("item", "length")
-            counts, gap_counts = _counts(waiting, "length", "item"), _counts(gaps, "gap", "sequence_id")
-        # One sweep, then the n-th piece of a length takes the n-th place given to it.
-        runs = sweep(_by_size(counts), _by_size(gap_counts))
-        matched, total = sum(r[-1] for r in runs), sum(counts.values())
-        if matched:
-            plan = F.broadcast(spark.createDataFrame(runs, "length long, l0 long, to_gap long, g0 long, n long").coalesce(1))
-            fits = (F.col("waiting.length") == F.col("plan.length")) & F.expr("_r >= l0 and _r < l0 + n")
-            given = _stored(_ranked(waiting, "length", "item", "_r", counts).alias("waiting").join(plan.alias("plan"), fits, "left").select(
-                "item", "waiting.length", F.col("to_gap").alias("gap"), (F.col("g0") + F.col("_r") - F.col("l0")).alias("_g")), total)
-            waiting = given.where("gap is null").select("item", "length")
-            after = _stored(_ranked(gaps, "gap", "sequence_id", "_g", gap_counts).join(
-                given.where("gap is not null"), ["gap", "_g"], "left").select("sequence_id", "gap", "item", "length"), sum(gap_counts.values()))
-            placed.append(after.where("item is not null").select("item", "sequence_id", (F.lit(capacity) - F.col("gap")).alias("offset")))
-            gaps = after.select("sequence_id", (F.col("gap") - F.coalesce("length", F.lit(0))).alias("gap")).where("gap > 0")
-            counts, gap_counts = _counts(waiting, "length", "item"), _counts(gaps, "gap", "sequence_id")
-        opening = 0 if matched * 20 > total else -(-sum(size * n for (size, _), n in counts.items()) // capacity)
-    places = spark.createDataFrame([], "item long, sequence_id long, offset long")
-    for p in placed:
-        places = places.unionByName(p)
-    return members.join(places, "item").select("key", "sequence_id", (F.col("offset") + F.col("inner")).alias("offset"))
+    spark, path = pieces.sparkSession, run_dir(pieces.sparkSession, "piece_counts")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).write.parquet(path)
+    counts = spark.read.parquet(path)  # stored, so that Spark picks the join by its real size
+    runs = sweep({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
+    places = spark.createDataFrame(runs, "length long, _from long, _n long, _each long, _first long, _at long").coalesce(1)
+    ranked = pieces.join(counts.drop("n"), ["length", "part"]).withColumn("_rank", F.col("nth") + F.col("before"))
+    inside = F.col("_rank") - F.col("_from")
+    return ranked.join(F.broadcast(places), "length").where((inside >= 0) & (inside < F.col("_n"))).select(
+        *[c for c in pieces.columns if c not in ("part", "nth")],
+        (F.col("_first") + F.expr("(_rank - _from) div _each")).alias("sequence_id"),
+        (F.col("_at") + inside % F.col("_each") * F.col("length")).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
@@ -199,12 +139,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capaci
     A null text is an empty document of one end id. Rows that repeat a
     ``doc_id`` are packed as documents of their own; other columns are ignored.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, capacity)
-    return pieces.join(best_fit(pieces, capacity), "key").drop("key")
+    return best_fit(token_pieces(docs, tokenizer, end_id, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place and checksum of every token piece of every document in sequences of 1024 tokens."""
     pieces = token_pieces(load(spark, tables_dir, "documents"), tokenizer_json(TOKENIZER), END_ID)
-    digests = pieces.select("key", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return digests.join(best_fit(pieces), "key").drop("key")
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -4,9 +4,9 @@ A byte-level or word-level tokenizer never joins text across a white-space
 boundary, so a text's ids are its words' ids one after the other. Words recur,
 so each Python worker keeps the ids of the words it has seen (a bounded
 cache) and gives only new ones to the tokenizers library. Texts where the cut
-could matter go to the library whole. New words of a plain byte-level
-vocabulary go through tiktoken, which merges the same pairs in the same order
-several times faster.
+could matter go to the library whole. New words go through tiktoken where it
+merges the same pairs in the same order, as it is several times faster: all
+words of a plain byte-level vocabulary, and Latin words of one with word ends.
 """
 
 from __future__ import annotations
@@ -39,21 +39,54 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_merges(spec: dict) -> tiktoken.Encoding | None:
-    """The same merges for tiktoken, if the tokenizer is plain byte-level BPE whose ids follow its merge order."""
-    model, vocab = spec["model"], spec["model"]["vocab"]
-    if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
-        return None
-    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-    if merged != sorted(merged) or len(merged) + 256 > len(vocab):
+#: How a tokenizer with word ends splits text, and the same for lower-case Latin words, one on each line.
+WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_LETTERS, LATIN_NUMBERS = "a-zªµºß-öø-ſ", "0-9²³¹¼½¾"
+LATIN_SPLIT = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN_LETTERS}]+|[{LATIN_NUMBERS}]|[^ \\t-\\r{LATIN_LETTERS}{LATIN_NUMBERS}]+|\\n")
+#: Characters whose words are left to the library: NUL, other white space, İ (two characters in lower case), and all beyond ſ.
+NOT_LATIN = re.compile("[\x00\x85\xa0\u0130]|[^\x00-\u017f]")
+WORD_END_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
+#: Stands for the end of a word.
+END = "\x00"
+
+
+def _merges(spec: dict, pattern: str, suffix: str = "") -> tiktoken.Encoding | None:
+    """The merges of a byte-level vocabulary for tiktoken, if its ids follow the merge order.
+
+    A ``suffix`` that marks the last piece of a word becomes the character ``END``.
+    """
+    vocab = spec["model"]["vocab"]
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+    special = {t["content"] for t in spec["added_tokens"]}
+    first = len(vocab.keys() - special) - len(merged)
+    if merged != list(range(first, first + len(merged))) or first != (512 if suffix else 256):
         return None
     # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     as_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(as_byte[c] for c in token): i for token, i in vocab.items() if token not in special}
-    return tiktoken.Encoding("merges", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {}
+    for token, i in vocab.items():
+        if token not in special:
+            ends = bool(suffix) and token.endswith(suffix) and token != suffix
+            ranks[bytes(as_byte[c] for c in (token.removesuffix(suffix) if ends else token)) + END.encode() * ends] = i
+    return tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def byte_merges(spec: dict) -> tiktoken.Encoding | None:
+    """Merges for whole words of a plain byte-level tokenizer; None for any other."""
+    split = spec["pre_tokenizer"]
+    if spec["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"]:
+        return None
+    return _merges(spec, BYTE_LEVEL_SPLIT)
+
+
+def word_end_merges(spec: dict) -> tiktoken.Encoding | None:
+    """Merges for Latin pieces that end in ``END``, of a lower-casing tokenizer with word ends; None for any other."""
+    suffix, steps = spec["model"].get("end_of_word_suffix"), spec["pre_tokenizer"].get("pretokenizers", [{}])
+    if not suffix or (spec["normalizer"] or {}).get("normalizers") != WORD_END_NORMALIZERS or steps[0].get("pattern") != {"Regex": WORD_END_SPLIT}:
+        return None
+    return _merges(spec, f"[^{END}]+{END}", suffix)
 
 
 class WordTokenizer:
@@ -66,7 +99,8 @@ class WordTokenizer:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         #: A special token always stands alone, so it can part words that are encoded together.
         self.parting = spec["added_tokens"][-1]
-        self.merges = byte_merges(spec)
+        self.merges, self.word_ends = byte_merges(spec), word_end_merges(spec)
+        self.line_end = self.word_ends.encode_single_token("\n" + END) if self.word_ends else None
         #: White space is dropped when the normalizer or splitter removes it; then every space is a cut.
         self.drops_space = spec["pre_tokenizer"]["type"] != "ByteLevel"
         self.known: dict[str, bytes] = {}
@@ -79,9 +113,20 @@ class WordTokenizer:
             encode = self.merges.encode_ordinary
             self.known.update((w, array("I", encode(w)).tobytes()) for w in words)
             return
-        ids = self._ids(self.parting["content"].join(words))
-        ends = [*np.flatnonzero(ids == self.parting["id"]).tolist(), len(ids)]
-        start, raw = 0, ids.tobytes()
+        if self.word_ends:
+            plain = [w for w in words if w.isascii() and END not in w or not NOT_LATIN.search(w)]
+            pieces = LATIN_SPLIT.findall("\n".join(plain).lower())
+            self._keep(plain, self.word_ends.encode_to_numpy(END.join([*pieces, ""]), disallowed_special=()), self.line_end)
+            words = [w for w in words if w not in self.known]
+        if words:
+            self._keep(words, self._ids(self.parting["content"].join(words)), self.parting["id"])
+
+    def _keep(self, words: list[str], ids: np.ndarray, between: int) -> None:
+        """Remember the ids of ``words``, which are parted by the id ``between``."""
+        if not words:
+            return
+        ends = [*np.flatnonzero(ids == between).tolist(), len(ids)]
+        start, raw = 0, ids.astype("<u4").tobytes()
         for word, end in zip(words, ends, strict=True):
             self.known[word] = raw[4 * start:4 * end]
             start = end + 1

@@ -33,7 +33,7 @@ class Model:
 
     def __init__(self, size: int, lanes: int):
         self.size = size
-        self.seen = np.zeros(size, np.int64)
+        self.seen, self.recent = np.zeros(size, np.int64), []
         self.next1, self.hits1 = np.zeros(size, np.int64), np.zeros(size, np.int64)
         self.next2, self.hits2 = np.zeros(CONTEXTS, np.int64), np.zeros(CONTEXTS, np.int64)
         self.sources = np.ones((2 * (HITS + 1) ** 2, 3), np.int64)
@@ -43,6 +43,9 @@ class Model:
     def predict(self) -> None:
         """Set both predicted ids and the trust in them for the next id of every lane."""
         if self.step % REFRESH == 0:
+            if self.recent:
+                self.seen += np.bincount(np.concatenate(self.recent), minlength=self.size)
+                self.recent = []
             share = self.seen * ((1 << ID_BITS) - self.size) // max(int(self.seen.sum()), 1) + 1
             self.id_sizes = share.astype(np.uint64)
             self.id_starts = np.concatenate([[0], np.cumsum(share)]).astype(np.uint64)
@@ -55,7 +58,7 @@ class Model:
         self.source_sizes, self.source_starts = sizes.astype(np.uint64), starts.astype(np.uint64)
 
     def learn(self, ids: np.ndarray, source: np.ndarray) -> None:
-        self.seen += np.bincount(ids, minlength=self.size)
+        self.recent.append(ids)
         counts = np.bincount(self.state * 3 + source, minlength=self.sources.size).reshape(-1, 3)
         self.sources += counts
         old = self.sources.sum(axis=1) > 1 << 16

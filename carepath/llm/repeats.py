@@ -334,8 +334,9 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
         out, asked = passed_on(table)
         anchor, phrase, doc, start, run = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "u8", "i8", "u4", "u2")
         order, later, partly = judge_phrases(f, anchor, phrase, doc, start)
-        common = np.isin(anchor, anchor[run >= COMMON]) | (not f.spelled)
-        run, meeting = run & ~COMMON, np.where(common, np.uint64(0), anchor)
+        common = np.isin(anchor, anchor[run >= COMMON])
+        partly |= common[order] & ~later  # a block has sent windows of other phrases of the anchor
+        run, meeting = run & ~COMMON, np.where(common | (not f.spelled), np.uint64(0), anchor)
         removed, check = order[later], order[partly]
         out += f.answers(REMOVED, doc[removed], start[removed], run[removed])
         out += f.answers(CHECK, doc[check], start[check], run[check], meeting[check])

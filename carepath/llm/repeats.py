@@ -24,8 +24,10 @@ Tasks combine what they hold before anything is sent: a phrase or window
 common to very many documents travels once for each block of documents, and an
 anchor with many different phrases sends at most ``ANCHOR_PHRASES`` of them
 from a block. The phrases of such an anchor could fill a task, so they are always
-compared by the hashes of their windows. So no group grows with the number of
-documents. Arrays of hashes and positions travel as packed columns.
+compared by the hashes of their windows, and so are those of an anchor whose
+phrases from all blocks together exceed ``SORTED_BYTES``. So the text sorted at
+once does not grow with the number of documents. Arrays of hashes and positions
+travel as packed columns.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ ANCHOR_PHRASES = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 LOW = np.uint64(0xFFFFFFFF)
-#: Bytes of phrases whose suffixes are sorted together, but for one anchor's phrases.
+#: Bytes of phrases whose suffixes are sorted together, and the most that one anchor's phrases may have there.
 SORTED_BYTES = 4_000_000
 COMMON = np.uint16(1 << 15)
 ASK, REMOVED, CHECK, SPELLED = 0, 1, 2, 3
@@ -179,6 +181,7 @@ class Finder(NamedTuple):
     spelled: bool  # whether phrases are compared as text; symbols are bytes then
     shards: int
     homes: int
+    sorted_bytes: int = SORTED_BYTES
 
     def later(self, doc: np.ndarray, start: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Whether sorted occurrences come after the one at index ``first``."""
@@ -213,6 +216,17 @@ class Finder(NamedTuple):
             part = (anchor[i] >> np.uint64(48)).astype("u2")
             yield int(shard[i[0]]), SPELLED, -1, b - a, pack(doc[i], start[i].astype("u4"), run[i].astype("u2"), part) + text
 
+    def meeting(self, anchor: np.ndarray, run: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Where phrases are compared: by their anchor as text, or 0 for the hashes of their windows.
+
+        ``common`` marks phrases of which others of the same anchor are compared by hashes already.
+        """
+        if not self.spelled:
+            return np.zeros(len(anchor), np.uint64)
+        _, own = np.unique(anchor, return_inverse=True)
+        large = np.bincount(own, run.astype(np.int64) + self.window - 1) > self.sorted_bytes
+        return np.where(common | large[own], np.uint64(0), anchor)
+
     def repeated_suffixes(self, packed: list[bytes], counts: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Document and start of each window of the given spellings that also starts earlier."""
         doc, start, run, part = unpack(packed, counts, "i8", "u4", "u2", "u2")
@@ -223,7 +237,7 @@ class Finder(NamedTuple):
         ends = np.flatnonzero(np.diff(part[order].astype(np.int64), append=-1)) + 1
         filled, a = np.cumsum(size[order]), 0
         for b in ends:
-            if b < len(order) and filled[b - 1] - (filled[a - 1] if a else 0) < SORTED_BYTES:
+            if b < len(order) and filled[b - 1] - (filled[a - 1] if a else 0) < self.sorted_bytes:
                 continue
             i, a = order[a:b], b
             n = run[i].astype(np.int64)
@@ -336,10 +350,9 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
         order, later, partly = judge_phrases(f, anchor, phrase, doc, start)
         common = np.isin(anchor, anchor[run >= COMMON])
         partly |= common[order] & ~later  # a block has sent windows of other phrases of the anchor
-        run, meeting = run & ~COMMON, np.where(common | (not f.spelled), np.uint64(0), anchor)
-        removed, check = order[later], order[partly]
+        run, removed, check = run & ~COMMON, order[later], order[partly]
         out += f.answers(REMOVED, doc[removed], start[removed], run[removed])
-        out += f.answers(CHECK, doc[check], start[check], run[check], meeting[check])
+        out += f.answers(CHECK, doc[check], start[check], run[check], f.meeting(anchor[check], run[check], common[check]))
         return _messages(out)
 
     def send_windows(held: pa.Table, checks: pa.Table) -> pa.Table:

@@ -55,11 +55,12 @@ def search_block(ids: np.ndarray, columns: np.ndarray, query_id: int, query: np.
         if start + DIMENSIONS >= len(query) or len(alive) <= top:
             continue
         length = np.sqrt(np.square(query[start + DIMENSIONS:].astype(np.float64)).sum())
-        best = score + rest[b + 1][alive] * length
+        more = rest[b + 1][alive] * length
+        best = score + more
         if floor is None:  # full scores of the most promising candidates bound the result from below
             tried = alive[np.argpartition(-best, top - 1)[:top]]
             floor = (query @ columns[:, tried]).min()
-        stay = best * (1 + 1e-9) + 1e-6 >= floor
+        stay = best + (np.abs(score) + more) * 1e-9 + 1e-6 >= floor
         alive, score = alive[stay], score[stay]
     order = np.lexsort((ids[alive], -score))[:top]
     return ids[alive][order], score[order].astype(np.int64)

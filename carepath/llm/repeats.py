@@ -28,6 +28,9 @@ compared by the hashes of their windows, and so are those of an anchor whose
 phrases from all blocks together exceed ``SORTED_BYTES``. So the text sorted at
 once does not grow with the number of documents. Arrays of hashes and positions
 travel as packed columns.
+
+Ids decide which document is earlier. Rows with equal or null ids can hold
+different texts, so what is found in a row is kept by a hash of its id and text.
 """
 
 from __future__ import annotations
@@ -183,19 +186,19 @@ class Finder(NamedTuple):
     homes: int
     sorted_bytes: int = SORTED_BYTES
 
-    def later(self, doc: np.ndarray, start: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Whether sorted occurrences come after the one at index ``first``."""
+    def later(self, doc: np.ndarray, row: np.ndarray, start: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Whether occurrences, sorted within their groups, come after others; ``first`` is the index of the group's first one."""
         after = doc > doc[first]
-        return after | ((doc == doc[first]) & (start > start[first])) if self.within_document else after
+        return after | (start > start[group_starts(first, doc, row)[1]]) if self.within_document else after
 
-    def answers(self, kind: int, doc: np.ndarray, start: np.ndarray, run: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
+    def answers(self, kind: int, row: np.ndarray, start: np.ndarray, run: np.ndarray, *more: np.ndarray) -> Iterator[tuple]:
         """Messages with runs of windows for the documents' homes."""
-        home = doc % self.homes
-        order = np.argsort(home, kind="stable")
+        home = row % self.homes
+        order = np.lexsort((start, row, home))  # neighbours compress best
         cuts = np.flatnonzero(np.diff(home[order], prepend=-1, append=-1))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             i = order[a:b]
-            yield int(home[i[0]]) % self.shards, kind, int(home[i[0]]), b - a, pack(doc[i], start[i].astype("u4"), run[i].astype("u2"), *[c[i] for c in more])
+            yield int(home[i[0]]) % self.shards, kind, int(home[i[0]]), b - a, pack(row[i], start[i].astype("u4"), run[i].astype("u2"), *[c[i] for c in more])
 
     def questions(self, shard_of: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         shard = (shard_of % np.uint64(self.shards)).astype(np.int64)
@@ -205,7 +208,7 @@ class Finder(NamedTuple):
             i = order[a:b]
             yield int(shard[i[0]]), ASK, -1, b - a, pack(*[c[i] for c in columns])
 
-    def spellings(self, raw: np.ndarray, at: np.ndarray, anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, run: np.ndarray) -> Iterator[tuple]:
+    def spellings(self, raw: np.ndarray, at: np.ndarray, anchor: np.ndarray, doc: np.ndarray, row: np.ndarray, start: np.ndarray, run: np.ndarray) -> Iterator[tuple]:
         """Messages with the text of phrases, which begin at ``at``, for the tasks of their anchors."""
         shard = (anchor % np.uint64(self.shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
@@ -214,7 +217,7 @@ class Finder(NamedTuple):
             i = order[a:b]
             text = raw[stretches(at[i], run[i].astype(np.int64) + self.window - 1)].tobytes()
             part = (anchor[i] >> np.uint64(48)).astype("u2")
-            yield int(shard[i[0]]), SPELLED, -1, b - a, pack(doc[i], start[i].astype("u4"), run[i].astype("u2"), part) + text
+            yield int(shard[i[0]]), SPELLED, -1, b - a, pack(doc[i], row[i], start[i].astype("u4"), run[i].astype("u2"), part) + text
 
     def meeting(self, anchor: np.ndarray, run: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Where phrases are compared: by their anchor as text, or 0 for the hashes of their windows.
@@ -228,9 +231,9 @@ class Finder(NamedTuple):
         return np.where(common | large[own], np.uint64(0), anchor)
 
     def repeated_suffixes(self, packed: list[bytes], counts: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Document and start of each window of the given spellings that also starts earlier."""
-        doc, start, run, part = unpack(packed, counts, "i8", "u4", "u2", "u2")
-        text = np.frombuffer(b"".join(p[16 * n:] for p, n in zip(packed, counts, strict=True)), np.uint8)
+        """Row and start of each window of the given spellings that also starts earlier."""
+        doc, row, start, run, part = unpack(packed, counts, "i8", "i8", "u4", "u2", "u2")
+        text = np.frombuffer(b"".join(p[24 * n:] for p, n in zip(packed, counts, strict=True)), np.uint8)
         size = run.astype(np.int64) + self.window - 1
         at = np.cumsum(size) - size
         order = np.argsort(part, kind="stable")  # equal windows have equal anchors, so equal parts
@@ -241,11 +244,11 @@ class Finder(NamedTuple):
                 continue
             i, a = order[a:b], b
             n = run[i].astype(np.int64)
-            d, s = np.repeat(doc[i], n), stretches(start[i].astype(np.int64), n)
-            suffixes, new = suffix_order(text, stretches(at[i], n), self.window, s, d)
-            d, s = d[suffixes], s[suffixes]
-            later = self.later(d, s, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)))
-            yield d[later], s[later]
+            d, r, s = np.repeat(doc[i], n), np.repeat(row[i], n), stretches(start[i].astype(np.int64), n)
+            suffixes, new = suffix_order(text, stretches(at[i], n), self.window, s, r, d)
+            d, r, s = d[suffixes], r[suffixes], s[suffixes]
+            later = self.later(d, r, s, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)))
+            yield r[later], s[later]
 
 
 def group_starts(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -272,12 +275,12 @@ def suffix_order(text: np.ndarray, at: np.ndarray, depth: int, *ties: np.ndarray
     return order, group_starts(*[k[order] for k in keys])[0]
 
 
-def judge_phrases(f: Finder, anchor, phrase, doc, start) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def judge_phrases(f: Finder, anchor, phrase, doc, row, start) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort order of the occurrences, which of them repeat a whole earlier phrase, and which agree in part with others."""
-    order = np.lexsort((start, doc, phrase, anchor))
-    anchor, phrase, doc, start = anchor[order], phrase[order], doc[order], start[order]
+    order = np.lexsort((start, row, doc, phrase, anchor))
+    anchor, phrase, doc, row, start = anchor[order], phrase[order], doc[order], row[order], start[order]
     new, first = group_starts(anchor, phrase)
-    later = f.later(doc, start, first)
+    later = f.later(doc, row, start, first)
     new_anchor, first_anchor = group_starts(anchor)
     kinds = np.cumsum(new)
     several = np.flatnonzero(new_anchor)
@@ -292,46 +295,47 @@ def _messages(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["shard", "kind", "home", "n", "packed"])
 
 
-def _parsed(f: Finder, ids: np.ndarray, texts: list[bytes]) -> Iterator[tuple]:
-    """Messages of one block of documents."""
+def _parsed(f: Finder, rows: np.ndarray, texts: list[bytes]) -> Iterator[tuple]:
+    """Messages of one block of documents, of which ``rows`` has the ids and keys."""
     p = parse(f.read(texts), f.window, f.gram)
-    doc = ids[p.doc]
-    order, later, partly = judge_phrases(f, p.anchor, p.phrase, doc, p.start)
-    anchor, phrase, doc, start, run = (x[order] for x in (p.anchor, p.phrase, doc, p.start, p.run))
+    doc, row = rows[p.doc].T
+    order, later, partly = judge_phrases(f, p.anchor, p.phrase, doc, row, p.start)
+    anchor, phrase, doc, row, start, run = (x[order] for x in (p.anchor, p.phrase, doc, row, p.start, p.run))
     _, first = group_starts(anchor)
     many = partly & (np.arange(len(anchor)) - first >= ANCHOR_PHRASES)
     run = run.astype(np.uint16) | np.where(np.isin(anchor, anchor[many]), COMMON, np.uint16(0))
-    yield from f.answers(REMOVED, doc[later], start[later], run[later] & ~COMMON)
-    yield from f.answers(CHECK, doc[many], start[many], run[many] & ~COMMON, np.zeros(many.sum(), np.uint64))
+    yield from f.answers(REMOVED, row[later], start[later], run[later] & ~COMMON)
+    yield from f.answers(CHECK, row[many], start[many], run[many] & ~COMMON, np.zeros(many.sum(), np.uint64))
     ask = np.flatnonzero(~later & ~many)
-    ask = ask[np.lexsort((start[ask], doc[ask]))]  # neighbours compress best
-    yield from f.questions(anchor[ask], anchor[ask], phrase[ask], doc[ask], start[ask].astype("u4"), run[ask])
+    ask = ask[np.lexsort((start[ask], row[ask], doc[ask]))]
+    yield from f.questions(anchor[ask], anchor[ask], phrase[ask], doc[ask], row[ask], start[ask].astype("u4"), run[ask])
 
 
-def _blocks(ids: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+def _blocks(rows: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     at, size = 0, 0
     for i, t in enumerate(texts):
         size += len(t)
         if size >= BLOCK_BYTES or i + 1 == len(texts):
-            yield ids[at:i + 1], texts[at:i + 1]
+            yield rows[at:i + 1], texts[at:i + 1]
             at, size = i + 1, 0
 
 
-def _ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return column.fill_null(LAST_ID).to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column.fill_null(LAST_ID).to_numpy()
+def _rows(ids: pa.ChunkedArray | pa.Array, keys: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Id and key of each row."""
+    return np.stack([np.asarray(ids.fill_null(LAST_ID)), np.asarray(keys)], axis=1)
 
 
 def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
     """Documents by home, and messages with all their windows that also start earlier."""
-    texts = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     path = run_dir(docs.sparkSession, "repeats")
 
     def ask(batches):
         held: list[tuple[np.ndarray, list[bytes]]] = []
         size = 0
         for batch in batches:
-            for ids, part in _blocks(_ids(batch.column(0)), utf8(batch.column(1))):
-                held.append((ids, part))
+            for rows, part in _blocks(_rows(batch.column(0), batch.column(1)), utf8(batch.column(2))):
+                held.append((rows, part))
                 size += sum(map(len, part))
                 if size >= BLOCK_BYTES:
                     yield from _messages(list(_parsed(f, np.concatenate([h[0] for h in held]), [t for h in held for t in h[1]]))).to_batches()
@@ -346,82 +350,82 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
 
     def compare_phrases(table: pa.Table) -> pa.Table:
         out, asked = passed_on(table)
-        anchor, phrase, doc, start, run = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "u8", "i8", "u4", "u2")
-        order, later, partly = judge_phrases(f, anchor, phrase, doc, start)
+        anchor, phrase, doc, row, start, run = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "u8", "i8", "i8", "u4", "u2")
+        order, later, partly = judge_phrases(f, anchor, phrase, doc, row, start)
         common = np.isin(anchor, anchor[run >= COMMON])
         partly |= common[order] & ~later  # a block has sent windows of other phrases of the anchor
         run, removed, check = run & ~COMMON, order[later], order[partly]
-        out += f.answers(REMOVED, doc[removed], start[removed], run[removed])
-        out += f.answers(CHECK, doc[check], start[check], run[check], f.meeting(anchor[check], run[check], common[check]))
+        out += f.answers(REMOVED, row[removed], start[removed], run[removed])
+        out += f.answers(CHECK, row[check], start[check], run[check], f.meeting(anchor[check], run[check], common[check]))
         return _messages(out)
 
     def send_windows(held: pa.Table, checks: pa.Table) -> pa.Table:
-        doc, start, run, meeting = unpack(checks.column("packed").to_pylist(), checks.column("n").to_pylist(), "i8", "u4", "u2", "u8")
-        if not len(doc) or not len(held):
+        row, start, run, meeting = unpack(checks.column("packed").to_pylist(), checks.column("n").to_pylist(), "i8", "u4", "u2", "u8")
+        if not len(row) or not len(held):
             return _messages([])
-        ids, out = _ids(held.column("doc_id")), []
-        wanted = np.isin(ids, doc)
+        rows, out = _rows(held.column("doc_id"), held.column("row_key")), []
+        wanted = np.isin(rows[:, 1], row)
         texts = [t for t, w in zip(utf8(held.column("text").combine_chunks()), wanted, strict=True) if w]
-        for block, part in _blocks(ids[wanted], texts):
+        for block, part in _blocks(rows[wanted], texts):
             symbols, bounds = f.read(part)
             hashes = prefix_hashes(symbols)
-            by_id = np.argsort(block, kind="stable")
-            at = np.searchsorted(block[by_id], doc)
-            found = (at < len(block)) & (block[by_id[np.minimum(at, len(block) - 1)]] == doc)
+            ids, keys = block.T
+            by_key = np.argsort(keys, kind="stable")
+            at = np.searchsorted(keys[by_key], row)
+            found = (at < len(keys)) & (keys[by_key[np.minimum(at, len(keys) - 1)]] == row)
             if f.spelled:
                 whole = np.flatnonzero(found & (meeting != 0))
-                i = by_id[at[whole]]
+                i = by_key[at[whole]]
                 p = bounds[i] + start[whole]
                 fits = p + run[whole] + f.window - 1 <= bounds[i + 1]
-                whole, p = whole[fits], p[fits]
-                out += f.spellings(np.frombuffer(b"".join(part), np.uint8), p, meeting[whole], doc[whole], start[whole], run[whole])
+                whole, i, p = whole[fits], i[fits], p[fits]
+                out += f.spellings(np.frombuffer(b"".join(part), np.uint8), p, meeting[whole], ids[i], row[whole], start[whole], run[whole])
             found &= meeting == 0
-            i = by_id[at[found]]
-            d, n = doc[found], run[found].astype(np.int64)
+            i, n = by_key[at[found]], run[found].astype(np.int64)
             s = stretches(start[found].astype(np.int64), n)
-            p, d = np.repeat(bounds[i], n) + s, np.repeat(d, n)
+            p, d, r = np.repeat(bounds[i], n) + s, np.repeat(ids[i], n), np.repeat(row[found], n)
             fits = p + f.window <= np.repeat(bounds[i + 1], n)
-            p, d, s = p[fits], d[fits], s[fits]
+            p, d, r, s = p[fits], d[fits], r[fits], s[fits]
             h = mixed((hashes[p + f.window] - hashes[p]) * powers(len(hashes))[1][p])
-            order = np.lexsort((s, d, h))
-            h, d, s = h[order], d[order], s[order]
-            later = f.later(d, s, group_starts(h)[1])
-            out += f.answers(REMOVED, *_runs(d[later], s[later]))
+            order = np.lexsort((s, r, d, h))
+            h, d, r, s = h[order], d[order], r[order], s[order]
+            later = f.later(d, r, s, group_starts(h)[1])
+            out += f.answers(REMOVED, *_runs(r[later], s[later]))
             ask = np.flatnonzero(~later)
-            ask = ask[np.lexsort((s[ask], d[ask]))]
-            out += f.questions(h[ask], h[ask], d[ask], s[ask].astype("u4"))
+            ask = ask[np.lexsort((s[ask], r[ask], d[ask]))]
+            out += f.questions(h[ask], h[ask], d[ask], r[ask], s[ask].astype("u4"))
         return _messages(out)
 
     def compare_windows(table: pa.Table) -> pa.Table:
         spelled = table.filter(pc.equal(table.column("kind"), SPELLED))
         out, asked = passed_on(table.filter(pc.not_equal(table.column("kind"), SPELLED)))
-        for doc, start in f.repeated_suffixes(spelled.column("packed").to_pylist(), spelled.column("n").to_pylist()):
-            out += f.answers(REMOVED, *_runs(doc, start))
-        h, doc, start = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "i8", "u4")
-        order = np.lexsort((start, doc, h))
-        h, doc, start = h[order], doc[order], start[order]
-        later = f.later(doc, start, group_starts(h)[1])
-        out += f.answers(REMOVED, *_runs(doc[later], start[later].astype(np.int64)))
+        for row, start in f.repeated_suffixes(spelled.column("packed").to_pylist(), spelled.column("n").to_pylist()):
+            out += f.answers(REMOVED, *_runs(row, start))
+        h, doc, row, start = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "i8", "i8", "u4")
+        order = np.lexsort((start, row, doc, h))
+        h, doc, row, start = h[order], doc[order], row[order], start[order]
+        later = f.later(doc, row, start, group_starts(h)[1])
+        out += f.answers(REMOVED, *_runs(row[later], start[later].astype(np.int64)))
         return _messages(out)
 
-    texts.select("doc_id", "text").mapInArrow(ask, MESSAGES).groupBy("shard").applyInArrow(compare_phrases, MESSAGES).write.parquet(path)
+    texts.select("doc_id", "row_key", "text").mapInArrow(ask, MESSAGES).groupBy("shard").applyInArrow(compare_phrases, MESSAGES).write.parquet(path)
     answers = docs.sparkSession.read.parquet(path)
-    homes = texts.withColumn("home", F.pmod(F.coalesce("doc_id", F.lit(LAST_ID)), F.lit(f.homes)).cast("int"))
-    sent = homes.select("doc_id", "text", "home").groupBy("home").cogroup(answers.where(F.col("kind") == CHECK).groupBy("home")).applyInArrow(send_windows, MESSAGES)
+    homes = texts.withColumn("home", F.pmod("row_key", F.lit(f.homes)).cast("int"))
+    sent = homes.select("doc_id", "row_key", "text", "home").groupBy("home").cogroup(answers.where(F.col("kind") == CHECK).groupBy("home")).applyInArrow(send_windows, MESSAGES)
     removed = sent.groupBy("shard").applyInArrow(compare_windows, MESSAGES)
     return homes, answers.where(F.col("kind") == REMOVED).unionByName(removed)
 
 
-def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring single windows of a document as runs."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
+def _runs(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring single windows of a row as runs."""
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
     step = np.diff(start, prepend=-2)
-    new = np.concatenate([[True], doc[1:] != doc[:-1]])[:len(doc)] | (step > 1)
-    new |= np.arange(len(doc)) % 60_000 == 0  # a run's length has 16 bits
+    new = np.concatenate([[True], row[1:] != row[:-1]])[:len(row)] | (step > 1)
+    new |= np.arange(len(row)) % 60_000 == 0  # a run's length has 16 bits
     first = np.flatnonzero(new)
-    last = np.concatenate([first[1:], [len(doc)]])[:len(first)] - 1
-    return doc[first], start[first], start[last] - start[first] + 1
+    last = np.concatenate([first[1:], [len(row)]])[:len(first)] - 1
+    return row[first], start[first], start[last] - start[first] + 1
 
 
 def finder(docs: DataFrame, read: Callable[[list[bytes]], Texts], window: int, gram: int, within_document: bool, spelled: bool) -> Finder:
@@ -438,12 +442,12 @@ def rewritten(docs: DataFrame, f: Finder, rewrite: Callable[[bytes, list[tuple[i
     homes, removed = repeated_windows(docs, f)
 
     def apply(held: pa.Table, ranges: pa.Table) -> pa.Table:
-        doc, start, run = unpack(ranges.column("packed").to_pylist(), ranges.column("n").to_pylist(), "i8", "u4", "u2")
-        order = np.lexsort((start, doc))
-        doc, start, end = doc[order], start[order].astype(np.int64), (start.astype(np.int64) + run + f.window - 1)[order]
+        row, start, run = unpack(ranges.column("packed").to_pylist(), ranges.column("n").to_pylist(), "i8", "u4", "u2")
+        order = np.lexsort((start, row))
+        row, start, end = row[order], start[order].astype(np.int64), (start.astype(np.int64) + run + f.window - 1)[order]
         rows = []
-        ids = _ids(held.column("doc_id"))
-        lo, hi = np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")
+        keys = np.asarray(held.column("row_key"))
+        lo, hi = np.searchsorted(row, keys), np.searchsorted(row, keys, side="right")
         for text, a, b in zip(utf8(held.column("text").combine_chunks()), lo, hi, strict=True):
             spans: list[tuple[int, int]] = []
             for s, e in zip(start[a:b].tolist(), end[a:b].tolist(), strict=True):
@@ -456,6 +460,6 @@ def rewritten(docs: DataFrame, f: Finder, rewrite: Callable[[bytes, list[tuple[i
         return pa.table([*held.select(carried).columns, *columns], names=[*carried, *names])
 
     names = [c.split()[0] for c in schema.split(", ")]
-    carried = [c for c in docs.columns if c not in ("text", "home", *names)]
+    carried = [c for c in docs.columns if c not in ("text", "home", "row_key", *names)]
     kept = ", ".join(f"`{c}` {'long' if c == 'doc_id' else docs.schema[c].dataType.simpleString()}" for c in carried)
     return homes.groupBy("home").cogroup(removed.groupBy("home")).applyInArrow(apply, f"{kept}, {schema}")

@@ -125,7 +125,7 @@ def shard_nodes(ids: np.ndarray, lengths: np.ndarray, keys: pa.Array, n_bytes: n
     n = len(ids)
     path = lambda i: numbers[starts[i]:ends[i]]
     # Rows that start another sequence than the row before.
-    new = [0] + [i for i in range(1, n) if lengths[i] != lengths[i - 1] or not np.array_equal(path(i), path(i - 1))]
+    new = np.array([0] + [i for i in range(1, n) if lengths[i] != lengths[i - 1] or not np.array_equal(path(i), path(i - 1))])
     tree = TernaryTree()
     end_node = np.zeros(len(new), dtype=np.int64)
     text_bytes: dict[int, int] = {}

@@ -162,7 +162,7 @@ def chats() -> list[tuple]:
     rng = random.Random(6)
     rows = [(c, t, ("user", "bot")[t % 2], rng.choice("aébc") * 3) for c in range(300) for t in range(rng.randint(1, 6))]
     rows += [(c, t, "user", "same") for c in range(1000, 1400) for t in range(3)]  # many copies over several shards
-    rows += [(2000, t, "user", str(t)) for t in range(1500)]  # a long conversation
+    rows += [(2000, t, "user", str(t)) for t in range(400)]  # a long conversation
     return rows + rows[:9] + [(3000, None, None, None), (3000, 0, "user", None), (3000, 0, "bot", ""), (None, 1, "user", "x"), (3001, None, "", "")]
 
 

@@ -50,8 +50,9 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# The sentinel codes as a SQL list, for projections built as SQL text.
+# The sentinel codes as a SQL list and the number pattern, for projections built as SQL text.
 SENTINELS_SQL = ", ".join(_sql_text(v) for v in SENTINELS)
+PLAIN_NUMBER_SQL = _sql_text(PLAIN_NUMBER)
 
 
 def cleaned_sql(expr: str, blank_as_null: bool = True) -> str:
@@ -96,6 +97,12 @@ _EXPONENT_SQL = "CAST(substring_index(CAST({c} AS STRING), 'E', -1) AS INT)"
 _DIGITS_SQL = r"regexp_replace(regexp_replace(substring_index(CAST({c} AS STRING), 'E', 1), '\\.0$', ''), '[-.]', '')"
 
 
+def number(c: str | Column) -> Column:
+    """A column as a number; text that does not read as one (12D, NaN) becomes null."""
+    text = F.trim(col_of(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.cast("double"))
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

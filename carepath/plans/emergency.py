@@ -480,6 +480,36 @@ def sampled_summary(visits: DataFrame, fraction: float, seed: int) -> DataFrame:
     ).withColumn("percent_revisit", _percent(F.col("total_revisits_30d"), F.col("total_visits")))
 
 
+def weighted_sampled_revisit_summary(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
+                                     seed: int = DEFAULT_SEED) -> DataFrame:
+    """Headline revisit share from a patient sample that keeps heavy links whole and weights the others."""
+    return weighted_summary(tl.prepare(emergency_visits(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent"])), fraction, seed)
+
+
+def weighted_summary(visits: DataFrame, fraction: float, seed: int, heavy_share: float = 0.01) -> DataFrame:
+    """Revisit summary estimated from all heavy patients and a share ``fraction`` of the others.
+
+    A default link with a tenth of all visits would move a plain sample by its
+    whole weight, depending on whether it is drawn. Patients with at least
+    ``heavy_share`` of all visits are therefore always kept and count as they
+    are; every other patient kept stands for ``1 / fraction`` patients.
+    """
+    least = visits.count() * heavy_share
+    counts = visits.groupBy("VisitLink").agg(F.count(F.lit(1)).alias("n"))
+    # There are at most 1 / heavy_share such patients.
+    heavy = [r[0] for r in counts.where(F.col("n") >= least).select("VisitLink").collect()]
+    is_heavy = F.col("VisitLink").isin(heavy)
+    kept = visits.where(is_heavy | (patient_draw("VisitLink", seed) < fraction))
+    flags = tl.flag_revisits(tl.sequenced(kept, stable=False, hot=heavy))
+    per_patient = flags.groupBy("VisitLink").agg(F.count(F.lit(1)).alias("v"), F.sum("revisit_30day").alias("r")).withColumns(
+        {"heavy": is_heavy, "weight": F.when(is_heavy, 1.0).otherwise(1.0 / fraction)})
+    return per_patient.agg(
+        F.count_if("heavy").alias("heavy_patients"), F.count_if(~F.col("heavy")).alias("sampled_patients"),
+        F.coalesce(F.sum(F.col("v") * F.col("weight")), F.lit(0.0)).alias("estimated_visits"),
+        F.coalesce(F.sum(F.col("r") * F.col("weight")), F.lit(0.0)).alias("estimated_revisits_30d"),
+    ).withColumn("percent_revisit", _percent(F.col("estimated_revisits_30d"), F.col("estimated_visits")))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated as SQL over the ``ed_visits`` table (DuckDB
 # dialect), used by the tests as an independent statement of each query.

@@ -10,13 +10,16 @@ earlier copies, so a rerun after a stop leaves the same datasets.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carepath.session import run_dir
+from carepath.session import discard_run, run_dir
 from carepath.sources import fixed_width as fw
 from carepath.sources import layouts
 from carepath.sources import national_csv as nc
@@ -87,23 +90,30 @@ def _run_parallel(tasks: Iterable, threads: int | None = None) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
-def staged_by_file(lines: DataFrame, files: list[str]) -> DataFrame:
-    """The lines of ``files``, stored once so that reading one file reads only its own part.
-
-    Raises when a file has no lines at all.
-    """
+@contextmanager
+def staged_by_file(lines: DataFrame, files: list[str]) -> Iterator[DataFrame]:
+    """The lines of ``files``, stored for the time of a job so that reading one file reads only its own part."""
     spark = lines.sparkSession
     path = run_dir(spark, "staged_lines")
-    (lines.where(F.col("file_name").isin(files)).repartitionByRange("file_name", "line_no")
-     .write.partitionBy("file_name").parquet(path))
-    return spark.read.schema(lines.schema).parquet(path)
+    try:
+        (lines.where(F.col("file_name").isin(files)).repartitionByRange("file_name", "line_no")
+         .write.partitionBy("file_name").parquet(path))
+        yield spark.read.schema(lines.schema).parquet(path)
+    finally:
+        discard_run(spark, path)
+
+
+def require_deliveries(files: Iterable[str], found_files: Iterable[str], specs: Iterable[str], found_specs: Iterable[str]) -> None:
+    """Raise one error that names every missing file and layout spec."""
+    gaps = [f"{what}: {', '.join(missing)}" for what, missing in (
+        ("files", sorted(set(files) - set(found_files))), ("layout specs", sorted(set(specs) - set(found_specs)))) if missing]
+    if gaps:
+        raise FileNotFoundError(f"deliveries are incomplete; missing {'; missing '.join(gaps)}")
 
 
-def require(what: str, wanted: Iterable[str], found: Iterable[str]) -> None:
-    """Raise an error that names what is missing."""
-    missing = sorted(set(wanted) - set(found))
-    if missing:
-        raise FileNotFoundError(f"{what} not found: {', '.join(missing)}")
+def _names(df: DataFrame, column: str) -> set[str]:
+    """Distinct file or spec names, one for each delivery."""
+    return {r[0] for r in df.select(column).distinct().collect()}
 
 
 def ingest_state(spark: SparkSession, specs: DataFrame, lines: DataFrame, state: str, source: str,
@@ -125,53 +135,63 @@ def ingest_state(spark: SparkSession, specs: DataFrame, lines: DataFrame, state:
 
 def ingest_state_deliveries(spark: SparkSession, specs: DataFrame, lines: DataFrame, files: list[str],
                             out_dir: str, register_tables: bool = True) -> DataFrame:
-    """Ingest the named state files (``STATE/SOURCE/NAME.asc``) in one run.
+    """Ingest the named state files (``STATE/SOURCE/NAME.asc``) in one run; one summary row per dataset.
+
+    The summary is read back from the written datasets.
+    """
+    paths = write_state_datasets(spark, specs, lines, files, out_dir, register_tables)
+    return written_summary(spark, paths, {"n_columns": {d: len(s.fields) for d, s in written_schemas(spark, paths).items()}})
+
+
+def write_state_datasets(spark: SparkSession, specs: DataFrame, lines: DataFrame, files: list[str], out_dir: str,
+                         register_tables: bool = True, text_columns: Iterable[str] = ()) -> dict[str, str]:
+    """Write one typed dataset for each named state file; returns their paths by name.
 
     The layouts of all files are collected in one job and their column types
     decided in one aggregation over all of their lines; then each file is one
     write job. The raw table is read once, whatever the number of files: its
-    chosen lines are stored by file first. A missing file or spec raises an
-    error that names it. The summary is read back from the written datasets.
+    chosen lines are stored by file first. Columns named in ``text_columns``
+    keep their text even where all of it is numbers, as identifiers should.
+    Missing files and specs raise one error that names them all.
     """
     datasets = {f: f.rsplit("/", 1)[-1][: -len(".asc")] for f in files}
     chosen_specs = specs.where(F.col("spec_name").isin([f"{d}.loc" for d in datasets.values()]))
-    lines = staged_by_file(lines, files)
-    require("state files", files, [r[0] for r in lines.select("file_name").distinct().collect()])
-
-    # Layouts and types: one row per (dataset, variable), small by design.
-    # The layout catalog is computed once and reused as a small table, since
-    # specs are metadata that do not grow with the deliveries.
-    catalog_rows = layouts.state_variables(chosen_specs).orderBy("spec_name", "var_no").collect()
-    variables: dict[str, list[tuple[str, int, int]]] = {}
-    for r in catalog_rows:
-        variables.setdefault(r["spec_name"][: -len(".loc")], []).append((r["variable"], r["start_col"], r["end_col"]))
-    catalog = spark.createDataFrame(catalog_rows, layouts.STATE_VARIABLES_SCHEMA)
-    types: dict[str, dict[str, str]] = {}
-    for r in fw.infer_fixed_width_types(chosen_specs, lines, catalog).collect():
-        types.setdefault(r["dataset"], {})[r["variable"]] = r["type"]
-
-    require("layout specs", [f"{d}.loc" for d in datasets.values()], [f"{d}.loc" for d in variables])
-    base = out_dir.rstrip("/")
-    paths = {}
-
-    def writer(file_name: str, dataset: str, path: str):
-        def run():
-            records = fw.data_lines(lines.where(F.col("file_name") == file_name))
-            data = fw.wide_records(records, variables[dataset], types.get(dataset, {}))
-            w = data.write.mode("overwrite").format("parquet").option("path", path)
-            if register_tables:
-                w.saveAsTable(dataset.lower())
-            else:
-                w.save()
-        return run
-
-    tasks = []
-    for file_name, dataset in datasets.items():
-        state, source = file_name.split("/")[:2]
-        paths[dataset] = f"{base}/{state}/{source}/{dataset}.parquet"
-        tasks.append(writer(file_name, dataset, paths[dataset]))
-    _run_parallel(tasks)
-    return written_summary(spark, paths, {"n_columns": {d: len(v) for d, v in variables.items()}})
+    with staged_by_file(lines, files) as lines:
+        # Layouts and types: one row per (dataset, variable), small by design.
+        # The layout catalog is computed once and reused as a small table, since
+        # specs are metadata that do not grow with the deliveries.
+        catalog_rows = layouts.state_variables(chosen_specs).orderBy("spec_name", "var_no").collect()
+        variables: dict[str, list[tuple[str, int, int]]] = {}
+        for r in catalog_rows:
+            variables.setdefault(r["spec_name"][: -len(".loc")], []).append((r["variable"], r["start_col"], r["end_col"]))
+        require_deliveries(files, _names(lines, "file_name"),
+                           [f"{d}.loc" for d in datasets.values()], [f"{d}.loc" for d in variables])
+        catalog = spark.createDataFrame(catalog_rows, layouts.STATE_VARIABLES_SCHEMA)
+        types: dict[str, dict[str, str]] = {}
+        for r in fw.infer_fixed_width_types(chosen_specs, lines, catalog).collect():
+            types.setdefault(r["dataset"], {})[r["variable"]] = "string" if r["variable"] in text_columns else r["type"]
+
+        paths = {d: f"{out_dir.rstrip('/')}/{f.rsplit('/', 1)[0]}/{d}.parquet" for f, d in datasets.items()}
+
+        def writer(file_name: str, dataset: str):
+            def run():
+                records = fw.data_lines(lines.where(F.col("file_name") == file_name))
+                data = fw.wide_records(records, variables[dataset], types.get(dataset, {}))
+                w = data.write.mode("overwrite").format("parquet").option("path", paths[dataset])
+                if register_tables:
+                    w.saveAsTable(dataset.lower())
+                else:
+                    w.save()
+            return run
+
+        _run_parallel(writer(f, d) for f, d in datasets.items())
+    return paths
+
+
+def written_schemas(spark: SparkSession, paths: dict[str, str]) -> dict[str, StructType]:
+    """The schema of each written dataset, read from its files."""
+    schemas = _run_parallel((lambda path=path: spark.read.parquet(path).schema) for path in paths.values())
+    return dict(zip(paths, schemas))
 
 
 def written_summary(spark: SparkSession, paths: dict[str, str], columns: dict[str, dict[str, int]]) -> DataFrame:
@@ -212,16 +232,22 @@ def state_families(lines: DataFrame) -> dict[tuple[str, str], list[str]]:
     return {k: sorted(v) for k, v in sorted(families.items())}
 
 
-def ingest_state_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every delivered state file into a fresh run folder; one summary row per dataset."""
-    specs, lines = _specs(spark, tables_dir), load(spark, tables_dir, STATE_ASC_LINES)
-    files = [
+def paired_state_files(specs: DataFrame, lines: DataFrame) -> list[str]:
+    """Delivered state files that have a layout spec."""
+    known = _names(specs, "spec_name")
+    return [
         f"{state}/{source}/{state}_{source}_{period}_CORE.asc"
         for (state, source), periods in state_families(lines).items()
         if source.upper() in fw.STATE_SOURCES
         for period in periods
+        if f"{state}_{source}_{period}_CORE.loc" in known
     ]
-    return ingest_state_deliveries(spark, specs, lines, files, run_dir(spark, "ingest_state_files"))
+
+
+def ingest_state_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every delivered state file that has a spec into a fresh run folder; one summary row per dataset."""
+    specs, lines = _specs(spark, tables_dir), load(spark, tables_dir, STATE_ASC_LINES)
+    return ingest_state_deliveries(spark, specs, lines, paired_state_files(specs, lines), run_dir(spark, "ingest_state_files"))
 
 
 # ---------------------------------------------------------------------------
@@ -255,29 +281,33 @@ def ingest_national_deliveries(spark: SparkSession, specs: DataFrame, lines: Dat
 
     Column names of all specs come from one job and file widths from one
     aggregation over the chosen lines, which are stored by file first, so the
-    raw table is read once. Each file is then one write job. A dataset without
-    a file or a spec raises an error that names it.
+    raw table is read once. Each file is then one write job. Datasets without
+    a file or a spec raise one error that names them all, and so do two files
+    of one dataset, which would overwrite each other.
     """
-    lines = staged_by_file(lines, files)
-    widths = [r.asDict() for r in nc.split_lines(lines).groupBy("file_name", "spec_name", "dataset").agg(
-        F.max("n_fields").cast("int").alias("csv_columns")).collect()]
-    require("national files", [re.sub("_Core.csv$", "_CORE.csv", f) for f in files], [f"{r['dataset']}.csv" for r in widths])
-    names = layouts.collect_column_names(specs.where(F.col("spec_name").isin([r["spec_name"] for r in widths])))
-    require("layout specs", [r["spec_name"] for r in widths], names)
-    base = out_dir.rstrip("/")
-
-    def writer(row):
-        def run():
-            spec_columns = len(names[row["spec_name"]])
-            nc.warn_of_width(row["dataset"], row["csv_columns"], spec_columns)
-            kept = names[row["spec_name"]][: min(spec_columns, row["csv_columns"])]
-            split = nc.split_lines(lines.where(F.col("file_name") == row["file_name"]))
-            nc.wide_records(split, kept).write.mode("overwrite").parquet(f"{base}/{row['dataset']}.parquet")
-        return run
-
-    _run_parallel(writer(r) for r in widths)
+    with staged_by_file(lines, files) as lines:
+        widths = [r.asDict() for r in nc.split_lines(lines).groupBy("file_name", "spec_name", "dataset").agg(
+            F.max("n_fields").cast("int").alias("csv_columns")).collect()]
+        names = layouts.collect_column_names(specs.where(F.col("spec_name").isin([r["spec_name"] for r in widths])))
+        require_deliveries([re.sub("_Core.csv$", "_CORE.csv", f) for f in files], [f"{r['dataset']}.csv" for r in widths],
+                           [r["spec_name"] for r in widths], names)
+        twice = sorted(d for d, k in Counter(r["dataset"] for r in widths).items() if k > 1)
+        if twice:
+            raise ValueError(f"more than one file for {', '.join(twice)}")
+        paths = {r["dataset"]: f"{out_dir.rstrip('/')}/{r['dataset']}.parquet" for r in widths}
+
+        def writer(row):
+            def run():
+                spec_columns = len(names[row["spec_name"]])
+                nc.warn_of_width(row["dataset"], row["csv_columns"], spec_columns)
+                kept = names[row["spec_name"]][: min(spec_columns, row["csv_columns"])]
+                split = nc.split_lines(lines.where(F.col("file_name") == row["file_name"]))
+                nc.wide_records(split, kept).write.mode("overwrite").parquet(paths[row["dataset"]])
+            return run
+
+        _run_parallel(writer(r) for r in widths)
     return written_summary(
-        spark, {r["dataset"]: f"{base}/{r['dataset']}.parquet" for r in widths},
+        spark, paths,
         {
             "spec_columns": {r["dataset"]: len(names[r["spec_name"]]) for r in widths},
             "csv_columns": {r["dataset"]: r["csv_columns"] for r in widths},
@@ -299,9 +329,15 @@ def national_families(lines: DataFrame) -> dict[str, list[str]]:
     return {k: sorted(v) for k, v in sorted(families.items())}
 
 
+def paired_national_files(specs: DataFrame, lines: DataFrame) -> list[str]:
+    """Names under which national files with a layout spec may have been delivered."""
+    known = _names(specs, "spec_name")
+    return [f"{source}_{period}_{t}.csv" for source, periods in national_families(lines).items()
+            if source.upper() in nc.NATIONAL_SOURCES for period in periods
+            if f"FileSpecifications_{source}_{period}_Core.TXT" in known for t in ("CORE", "Core")]
+
+
 def ingest_national_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every delivered national file into a fresh run folder; one summary row per dataset."""
+    """Ingest every delivered national file that has a spec into a fresh run folder; one summary row per dataset."""
     specs, lines = _specs(spark, tables_dir), load(spark, tables_dir, NATIONAL_CSV_LINES)
-    files = [f"{source}_{period}_{t}.csv" for source, periods in national_families(lines).items()
-             if source.upper() in nc.NATIONAL_SOURCES for period in periods for t in ("CORE", "Core")]
-    return ingest_national_deliveries(spark, specs, lines, files, run_dir(spark, "ingest_national_files"))
+    return ingest_national_deliveries(spark, specs, lines, paired_national_files(specs, lines), run_dir(spark, "ingest_national_files"))

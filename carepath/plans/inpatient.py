@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carepath.functions.codes import BYPASS_PROCEDURE, code_flag
 from carepath.operators import reports
 from carepath.operators import timeline as tl
+from carepath.operators.episodes import care_episodes, followed_by_readmission, standardized_ratios
 from carepath.sources.tables import INPATIENT_STAYS, load
 
 
@@ -35,6 +36,30 @@ def revisit_rate_by_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.groupBy("HOSP_NIS").agg(F.avg("revisit_30day").alias("revisit_rate"))
 
 
+_EPISODE_INPUT = ["KEY", "VisitLink", "DaysToEvent", "LOS", "DSHOSPID", "ASOURCE", "DISPuniform"]
+
+
+def transfer_adjusted_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes of care, stays joined by transfers being one, and whether each is a readmission."""
+    return care_episodes(stays(spark, tables_dir, _EPISODE_INPUT))
+
+
+def hospital_readmission_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readmissions after each hospital's discharges against those expected for its mix of patients.
+
+    The mix is sex, ten-year band of age and first character of the diagnosis,
+    all of the episode's first stay; the hospital is that of its last stay.
+    """
+    columns = [*_EPISODE_INPUT, "HOSP_NIS", "FEMALE", "AGE", "DX1"]
+    known = stays(spark, tables_dir, columns).withColumns({
+        "band": F.floor(F.col("AGE") / 10),
+        "chapter": F.nullif(F.upper(F.substring(F.ltrim("DX1"), 1, 1)), F.lit("")),
+    })
+    episodes = care_episodes(known, first={"sex": "FEMALE", "band": "band", "chapter": "chapter"}, last={"HOSP_NIS": "HOSP_NIS"})
+    judged = followed_by_readmission(episodes).where(F.col("discharge_day").isNotNull())
+    return standardized_ratios(judged, "HOSP_NIS", ["sex", "band", "chapter"])
+
+
 def cohort_patients(df: DataFrame, proc_code: str = BYPASS_PROCEDURE) -> DataFrame:
     """Patients with at least one stay whose procedure matches ``proc_code``."""
     return df.where(code_flag("PR1", proc_code)).select("VisitLink").distinct()
@@ -178,3 +203,31 @@ FROM f WHERE VisitLink IN (SELECT VisitLink FROM a)
 DEMOGRAPHIC_AGE_REPORT_SQL = """
 SELECT dataset, RACE, FEMALE, avg(AGE) AS avg_age FROM inpatient_stays GROUP BY 1, 2, 3
 """
+
+_EPISODES_CTE = """stay AS (SELECT DISTINCT ON (KEY) * FROM inpatient_stays
+                 WHERE VisitLink IS NOT NULL AND DaysToEvent IS NOT NULL),
+  flagged AS (SELECT *, NOT coalesce(DSHOSPID <> lag(DSHOSPID) OVER w AND DaysToEvent = lag(DaysToEvent) OVER w + lag(LOS) OVER w
+                AND ASOURCE = '2' AND lag(DISPuniform) OVER w = '2', false) AS starts
+              FROM stay WINDOW w AS (PARTITION BY VisitLink ORDER BY DaysToEvent, KEY)),
+  numbered AS (SELECT *, CAST(count(*) FILTER (starts) OVER (PARTITION BY VisitLink ORDER BY DaysToEvent, KEY) AS INTEGER) AS episode_no
+               FROM flagged),
+  merged AS (SELECT VisitLink, episode_no, count(*) AS stays, min(DaysToEvent) AS start_day,
+               last(DaysToEvent + LOS ORDER BY DaysToEvent, KEY) AS discharge_day,
+               last(HOSP_NIS ORDER BY DaysToEvent, KEY) AS HOSP_NIS, first(FEMALE ORDER BY DaysToEvent, KEY) AS sex,
+               first(floor(AGE / 10) ORDER BY DaysToEvent, KEY) AS band,
+               first(nullif(upper(left(ltrim(DX1), 1)), '') ORDER BY DaysToEvent, KEY) AS chapter
+             FROM numbered GROUP BY 1, 2),
+  episodes AS (SELECT *, start_day - lag(discharge_day) OVER (PARTITION BY VisitLink ORDER BY episode_no) AS days_since_discharge
+               FROM merged)"""
+
+TRANSFER_ADJUSTED_READMISSIONS_SQL = f"""WITH {_EPISODES_CTE}
+SELECT VisitLink, episode_no, stays, start_day, discharge_day, days_since_discharge,
+  CASE WHEN days_since_discharge <= 30 THEN 1 ELSE 0 END AS readmission_30day FROM episodes"""
+
+HOSPITAL_READMISSION_RATIOS_SQL = f"""WITH {_EPISODES_CTE},
+  judged AS (SELECT *, coalesce(lead(days_since_discharge) OVER (PARTITION BY VisitLink ORDER BY episode_no) <= 30, false)
+               AS readmitted FROM episodes),
+  shares AS (SELECT *, avg(CAST(readmitted AS INTEGER)) OVER (PARTITION BY sex, band, chapter) AS share
+             FROM judged WHERE discharge_day IS NOT NULL)
+SELECT HOSP_NIS, count(*) AS episodes, count(*) FILTER (readmitted) AS readmissions, sum(share) AS expected,
+  CASE WHEN sum(share) <> 0 THEN count(*) FILTER (readmitted) / sum(share) END AS ratio FROM shares GROUP BY 1"""

@@ -51,6 +51,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/carepath/{job}/{uuid.uuid4().hex}"
 
 
+def discard_run(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`run_dir` named in the same run, once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm

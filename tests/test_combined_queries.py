@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carepath.plans import combined as cb
+from carepath.plans import linked
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -19,6 +20,9 @@ CASES = [
     (cb.kaplan_meier_by_source, cb.KAPLAN_MEIER_BY_SOURCE_SQL),
     (cb.ed_to_inpatient_returns, cb.ED_TO_INPATIENT_RETURNS_SQL),
     (cb.default_link_profile, cb.DEFAULT_LINK_PROFILE_SQL),
+    (linked.revisit_charges, linked.REVISIT_CHARGES_SQL),
+    (linked.revisit_restatements, linked.REVISIT_RESTATEMENTS_SQL),
+    (linked.link_consistency, linked.LINK_CONSISTENCY_SQL),
 ]
 
 

@@ -148,3 +148,17 @@ def test_layout_drift_against_catalog(spark, sf001):
     for key, entries in seen.items():
         periods = sorted({p for p, _, _ in entries}, key=lambda p: (p[:4], p))
         assert got[key] == (len(periods), periods[0], periods[-1], len({(s, e) for _, s, e in entries}))
+
+
+def test_weighted_sample_stays_within_its_error(spark, sf001):
+    visits = em.emergency_flags(spark, sf001)
+    per_patient = visits.groupBy("VisitLink").agg({"*": "count", "revisit_30day": "sum"}).collect()
+    n, r = (sum(p[i] for p in per_patient) for i in (1, 2))
+    spread = sum((p[2] - r / n * p[1]) ** 2 for p in per_patient if p[1] < n / 100)
+    exact = em.revisit_summary(spark, sf001).first()["percent_revisit"]
+    for seed in range(4):
+        got = em.weighted_sampled_revisit_summary(spark, sf001, seed=seed).first()
+        assert got["heavy_patients"] == sum(p[1] >= n / 100 for p in per_patient) > 0
+        assert abs(got["percent_revisit"] - exact) <= 0.01 + 400 * (9 * spread) ** 0.5 / n
+    whole = em.weighted_sampled_revisit_summary(spark, sf001, fraction=1.0).first()
+    assert (whole["estimated_visits"], whole["percent_revisit"]) == (n, exact)

@@ -9,8 +9,10 @@ two pieces; such a step weighs one, any other infinity. The shortest path in
 the tropical semiring is then exactly the model's own segmentation. Each
 position has one reachable state, so the search is linear in the text.
 
-No piece crosses the start of a word, so words are composed one at a time, and
-each Python worker remembers the paths of words it has met (a bounded cache).
+The arcs are compiled into a trie of characters, so composing a position with
+the text follows only arcs that can still match. No piece crosses the start of a
+word, so words are composed one at a time, and each Python worker remembers the
+paths of words it has met, up to a number of bytes.
 """
 
 from __future__ import annotations
@@ -18,17 +20,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from sys import getsizeof
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.llm.tokens import ENTRY
 from carepath.sources.tables import load
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 600_000
+#: Memory of a worker for paths of words, and pairs of pieces it remembers.
+CACHED_BYTES = 150_000_000
+CACHED_PAIRS = 1_000_000
 WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
 
@@ -48,39 +54,62 @@ class Transducer:
         self.scores = {self.pieces[i]: library.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if library.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.longest = max(map(len, self.arcs))
-        self.follows: dict[tuple[str, str], bool] = {}
+        #: By its first character, each node: the nodes after it, and the piece that ends there, if any.
+        self.trie: dict[str, list] = {}
+        for piece in self.arcs:
+            after = self.trie
+            for c in piece:
+                node = after.setdefault(c, [{}, None])
+                after = node[0]
+            node[1] = piece
+        self.follows: dict[str, dict[str, bool]] = {}
+        self.pairs = 0
         self.paths: dict[str, bytes] = {}
+        self.held = 0
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored neighbours first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -float("inf")) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(scores)
-            if best == -float("inf"):
-                break
-            i = scores.index(best)
+        parts, score, none = list(text), self.scores.get, -float("inf")
+        joined = [score(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while joined and (best := max(joined)) > none:
+            i = joined.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del joined[i]
+            if i < len(joined):
+                joined[i] = score(parts[i] + parts[i + 1], none)
+            if i:
+                joined[i - 1] = score(parts[i - 1] + parts[i], none)
         return parts
 
     def may_follow(self, before: str, piece: str) -> bool:
-        pair = (before, piece)
-        if pair not in self.follows:
-            if len(self.follows) > 2 * CACHED_WORDS:
-                self.follows.clear()
-            self.follows[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return self.follows[pair]
+        """Whether merging two pieces' joined text gives them back."""
+        return self.merged(before + piece) == ([before, piece] if before else [piece])
 
     def path(self, word: str) -> bytes:
         """Ids of the shortest path through the transducer composed with one word."""
-        last = [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if (piece in self.arcs or end - start == 1) and self.may_follow(last[start], piece):
-                    last.append(piece)
+        if self.pairs > CACHED_PAIRS:
+            self.follows.clear()
+            self.pairs = 0
+        last: list[str | None] = [""] + [None] * len(word)
+        for start in range(len(word)):
+            before = last[start]
+            known = self.follows.setdefault(before, {})
+            node, end = self.trie.get(word[start]), start + 1
+            while node is not None:
+                after, piece = node
+                if piece is not None and last[end] is None:
+                    fits = known.get(piece)
+                    if fits is None:
+                        fits = known[piece] = self.may_follow(before, piece)
+                        self.pairs += 1
+                    if fits:
+                        last[end] = piece
+                if end == len(word):
                     break
+                node = after.get(word[end])
+                end += 1
+            if last[start + 1] is None:  # a character without a piece of its own
+                last[start + 1] = word[start]
         ids, end = [], len(word)
         while end:
             piece = last[end]
@@ -96,9 +125,13 @@ class Transducer:
         try:
             return b"".join([self.paths[w] for w in words])
         except KeyError:
-            if len(self.paths) > CACHED_WORDS:
+            if self.held > CACHED_BYTES:
                 self.paths.clear()
-            self.paths.update((w, self.path(w)) for w in dict.fromkeys(words) if w not in self.paths)
+                self.held = 0
+            for w in words:
+                if w not in self.paths:
+                    self.paths[w] = path = self.path(w)
+                    self.held += getsizeof(w) + getsizeof(path) + ENTRY
             return b"".join([self.paths[w] for w in words])
 
     def decode(self, ids: bytes) -> str:
@@ -123,7 +156,8 @@ def worker_transducer(model: bytes) -> Transducer:
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, the piece ``ids`` of each text, and whether decoding them gives the text back.
 
-    Null and empty texts have no ids. The placeholder for a space decodes to a
+    Null and empty texts have no ids, repeated rows are encoded one by one, and
+    an empty table gives an empty result. The placeholder for a space decodes to a
     space, so a text that holds the placeholder itself is not given back.
     """
     def encoded(batches):

@@ -29,12 +29,17 @@ phrases from all blocks together exceed ``SORTED_BYTES``. So the text sorted at
 once does not grow with the number of documents. Arrays of hashes and positions
 travel as packed columns.
 
+Sums of powers tell different texts apart only while they are short, so words
+over ``LONG_WORD`` bytes get a digest instead. Windows are compared by 96 bits:
+with 64 alone, a corpus of many terabytes would hold unequal windows that look equal.
+
 Ids decide which document is earlier. Rows with equal or null ids can hold
 different texts, so what is found in a row is kept by a hash of its id and text.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -43,13 +48,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from carepath.functions.codes import quoted
 from carepath.llm.texts import utf8
 from carepath.session import run_dir, shuffle_partitions
 
 #: Bytes of text that are parsed together.
 BLOCK_BYTES = 1_000_000
 ANCHOR_PHRASES = 64
+LONG_WORD = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 LOW = np.uint64(0xFFFFFFFF)
@@ -114,10 +122,18 @@ def word_texts(texts: list[bytes]) -> Texts:
     starts, ends = np.flatnonzero(edges == -1) + 1, np.flatnonzero(edges == 1) + 1
     hashes = prefix_hashes(BYTE_VALUES[raw])
     words = mixed((hashes[ends] - hashes[starts]) * powers(len(raw))[1][starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        words[i] = int.from_bytes(hashlib.blake2b(raw[starts[i]:ends[i]], digest_size=8).digest(), "little")
     places = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
     return Texts(words, np.searchsorted(starts, places))
 
 
+def second_hashes(symbols: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """32 more bits of the windows that start at ``at``, from other values of their symbols."""
+    other = prefix_hashes(mixed(symbols ^ BASE))
+    return (mixed((other[at + window] - other[at]) * powers(len(other))[1][at]) >> np.uint64(32)).astype("u4")
+
+
 class Phrases(NamedTuple):
     anchor: np.ndarray
     phrase: np.ndarray
@@ -386,14 +402,14 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
             p, d, r = np.repeat(bounds[i], n) + s, np.repeat(ids[i], n), np.repeat(row[found], n)
             fits = p + f.window <= np.repeat(bounds[i + 1], n)
             p, d, r, s = p[fits], d[fits], r[fits], s[fits]
-            h = mixed((hashes[p + f.window] - hashes[p]) * powers(len(hashes))[1][p])
-            order = np.lexsort((s, r, d, h))
-            h, d, r, s = h[order], d[order], r[order], s[order]
-            later = f.later(d, r, s, group_starts(h)[1])
+            h, more = mixed((hashes[p + f.window] - hashes[p]) * powers(len(hashes))[1][p]), second_hashes(symbols, p, f.window)
+            order = np.lexsort((s, r, d, more, h))
+            h, more, d, r, s = h[order], more[order], d[order], r[order], s[order]
+            later = f.later(d, r, s, group_starts(h, more)[1])
             out += f.answers(REMOVED, *_runs(r[later], s[later]))
             ask = np.flatnonzero(~later)
             ask = ask[np.lexsort((s[ask], r[ask], d[ask]))]
-            out += f.questions(h[ask], h[ask], d[ask], r[ask], s[ask].astype("u4"))
+            out += f.questions(h[ask], h[ask], more[ask], d[ask], r[ask], s[ask].astype("u4"))
         return _messages(out)
 
     def compare_windows(table: pa.Table) -> pa.Table:
@@ -401,10 +417,10 @@ def repeated_windows(docs: DataFrame, f: Finder) -> tuple[DataFrame, DataFrame]:
         out, asked = passed_on(table.filter(pc.not_equal(table.column("kind"), SPELLED)))
         for row, start in f.repeated_suffixes(spelled.column("packed").to_pylist(), spelled.column("n").to_pylist()):
             out += f.answers(REMOVED, *_runs(row, start))
-        h, doc, row, start = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "i8", "i8", "u4")
-        order = np.lexsort((start, row, doc, h))
-        h, doc, row, start = h[order], doc[order], row[order], start[order]
-        later = f.later(doc, row, start, group_starts(h)[1])
+        h, more, doc, row, start = unpack(asked.column("packed").to_pylist(), asked.column("n").to_pylist(), "u8", "u4", "i8", "i8", "u4")
+        order = np.lexsort((start, row, doc, more, h))
+        h, more, doc, row, start = h[order], more[order], doc[order], row[order], start[order]
+        later = f.later(doc, row, start, group_starts(h, more)[1])
         out += f.answers(REMOVED, *_runs(row[later], start[later].astype(np.int64)))
         return _messages(out)
 
@@ -439,7 +455,12 @@ def rewritten(docs: DataFrame, f: Finder, rewrite: Callable[[bytes, list[tuple[i
 
     ``removed`` lists the disjoint symbol ranges, in order, under windows that also start earlier.
     """
-    homes, removed = repeated_windows(docs, f)
+    new = StructType.fromDDL(schema)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", *new.names)]
+    # Other columns travel in one, so their names can't clash with those used here.
+    packed = [F.struct(*[F.col(quoted(c)) for c in others]).alias("others")] if others else []
+    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *packed)
+    homes, removed = repeated_windows(plain, f)
 
     def apply(held: pa.Table, ranges: pa.Table) -> pa.Table:
         row, start, run = unpack(ranges.column("packed").to_pylist(), ranges.column("n").to_pylist(), "i8", "u4", "u2")
@@ -456,10 +477,10 @@ def rewritten(docs: DataFrame, f: Finder, rewrite: Callable[[bytes, list[tuple[i
                 else:
                     spans.append((s, e))
             rows.append(rewrite(text, spans))
-        columns = list(zip(*rows, strict=True)) or [[]] * len(names)
-        return pa.table([*held.select(carried).columns, *columns], names=[*carried, *names])
+        columns = list(zip(*rows, strict=True)) or [[]] * len(new)
+        return pa.table([*held.select(carried).columns, *columns], names=[*carried, *new.names])
 
-    names = [c.split()[0] for c in schema.split(", ")]
-    carried = [c for c in docs.columns if c not in ("text", "home", "row_key", *names)]
-    kept = ", ".join(f"`{c}` {'long' if c == 'doc_id' else docs.schema[c].dataType.simpleString()}" for c in carried)
-    return homes.groupBy("home").cogroup(removed.groupBy("home")).applyInArrow(apply, f"{kept}, {schema}")
+    carried = [c for c in plain.columns if c != "text"]
+    out = homes.groupBy("home").cogroup(removed.groupBy("home")).applyInArrow(
+        apply, StructType([*[plain.schema[c] for c in carried], *new.fields]))
+    return out.select("doc_id", *(["others.*"] if others else []), *new.names)

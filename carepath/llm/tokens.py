@@ -15,13 +15,15 @@ import json
 import os
 import re
 from array import array
+from sys import getsizeof
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words a worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Memory for the words that a worker remembers before it starts afresh, and what a dictionary adds to each.
+CACHED_BYTES = 250_000_000
+ENTRY = 100
 #: A space that belongs to a longer run of white space, or ends the text.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -104,6 +106,7 @@ class WordTokenizer:
         #: White space is dropped when the normalizer or splitter removes it; then every space is a cut.
         self.drops_space = spec["pre_tokenizer"]["type"] != "ByteLevel"
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
@@ -146,9 +149,12 @@ class WordTokenizer:
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > CACHED_WORDS:
+            if self.held > CACHED_BYTES:
                 known.clear()
-            self._learn([w for w in dict.fromkeys(words) if w not in known])
+                self.held = 0
+            new = [w for w in dict.fromkeys(words) if w not in known]
+            self._learn(new)
+            self.held += sum(getsizeof(w) + getsizeof(known[w]) + ENTRY for w in new)
             return b"".join([known[w] for w in words])
 
 

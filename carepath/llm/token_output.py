@@ -30,7 +30,7 @@ BLOCKS = "part int, block int, n_ids long, id_bound int, crc long, doc_ids array
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Write the token ids of all documents, each followed by ``end_id``, in ascending ``doc_id`` order.
 
-    A null text is empty. A null ``doc_id`` comes first; rows with equal ids follow each other.
+    A null text is empty. A null ``doc_id`` comes first; rows with equal ids follow each other. An empty table gives no blocks.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -68,26 +68,27 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> Non
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian unsigned 32-bit) from written blocks."""
     blocks = spark.read.parquet(path)
+    earlier = lambda w: F.coalesce(F.sum("n_ids").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select("part", earlier(Window.orderBy("part")).alias("of_parts"))
+    starts = blocks.select("part", "block", earlier(Window.partitionBy("part").orderBy("block")).alias("of_blocks")).join(parts, "part")
+    # Blocks learn their place while they are still coded, so decoded ids are never shuffled.
+    placed = blocks.join(starts, ["part", "block"]).select(
+        (F.col("of_parts") + F.col("of_blocks")).alias("start"), "n_ids", "id_bound", "crc", "doc_ids", "lengths", "coded")
 
     def decoded(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 ids = id_coder.checked(id_coder.decode(row["coded"], row["n_ids"], row["id_bound"]), row["crc"]).astype("<u4")
                 ends = np.cumsum(row["lengths"])
                 for lo in range(0, len(ends), 512):
                     e, n = ends[lo:lo + 512], row["lengths"][lo:lo + 512]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([row["part"]] * len(n), pa.int32()), pa.array([row["block"]] * len(n), pa.int32()),
-                        pa.array(row["doc_ids"][lo:lo + 512], pa.int64()), pa.array(e - n, pa.int64()),
+                        pa.array(row["doc_ids"][lo:lo + 512], pa.int64()), pa.array(row["start"] + e - n, pa.int64()),
                         pa.array([ids[b - k:b].tobytes() for b, k in zip(e.tolist(), n, strict=True)], pa.binary()),
-                    ], names=["part", "block", "doc_id", "inner", "ids"])
+                    ], names=["doc_id", "start", "ids"])
 
-    documents = blocks.mapInArrow(decoded, "part int, block int, doc_id long, inner long, ids binary")
-    earlier = lambda w: F.coalesce(F.sum("n_ids").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select("part", earlier(Window.orderBy("part")).alias("of_parts"))
-    starts = blocks.select("part", "block", earlier(Window.partitionBy("part").orderBy("block")).alias("of_blocks")).join(parts, "part")
-    return documents.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("of_parts") + F.col("of_blocks") + F.col("inner")).alias("start"), "ids")
+    return placed.mapInArrow(decoded, "doc_id long, start long, ids binary")
 
 
 def written_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ A byte-level or word-level tokenizer never joins text across a white-space
 boundary, so a text's ids are its words' ids one after the other. Words recur,
 so each Python worker keeps the ids of the words it has seen (a bounded
 cache) and gives only new ones to the tokenizers library. Texts where the cut
-could matter go to the library whole. New words go through tiktoken where it
-merges the same pairs in the same order, as it is several times faster: all
-words of a plain byte-level vocabulary, and Latin words of one with word ends.
+could matter go to the library whole. Where tiktoken merges the same pairs in
+the same order it takes over, as it is several times faster: for whole texts of
+a plain byte-level vocabulary, and for new Latin words of one with word ends.
 """
 
 from __future__ import annotations
@@ -14,16 +14,14 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from sys import getsizeof
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Memory for the words that a worker remembers before it starts afresh, and what a dictionary adds to each.
+#: Memory for the words that a worker remembers before it starts afresh, and what each takes beside its characters and ids.
 CACHED_BYTES = 250_000_000
-ENTRY = 100
+ENTRY = 200
 #: A space that belongs to a longer run of white space, or ends the text.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -112,12 +110,8 @@ class WordTokenizer:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        if self.merges:
-            encode = self.merges.encode_ordinary
-            self.known.update((w, array("I", encode(w)).tobytes()) for w in words)
-            return
         if self.word_ends:
-            plain = [w for w in words if w.isascii() and END not in w or not NOT_LATIN.search(w)]
+            plain = words if not NOT_LATIN.search("".join(words)) else [w for w in words if not NOT_LATIN.search(w)]
             pieces = LATIN_SPLIT.findall("\n".join(plain).lower())
             self._keep(plain, self.word_ends.encode_to_numpy(END.join([*pieces, ""]), disallowed_special=()), self.line_end)
             words = [w for w in words if w not in self.known]
@@ -129,16 +123,16 @@ class WordTokenizer:
         if not words:
             return
         ends = [*np.flatnonzero(ids == between).tolist(), len(ids)]
-        start, raw = 0, ids.astype("<u4").tobytes()
-        for word, end in zip(words, ends, strict=True):
-            self.known[word] = raw[4 * start:4 * end]
-            start = end + 1
+        raw = ids.astype("<u4").tobytes()
+        self.known.update(zip(words, [raw[4 * a + 4:4 * b] for a, b in zip([-1, *ends[:-1]], ends, strict=True)], strict=True))
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
         if any(s in text for s in self.special):
             return self._ids(text).tobytes()
+        if self.merges:
+            return self.merges.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
         if self.drops_space:
             words = text.replace("\n", " ").split(" ")
         elif LOOSE_SPACE.search(text):
@@ -146,16 +140,14 @@ class WordTokenizer:
         else:
             words = text.replace(" ", "\x00 ").split("\x00") if "\x00" not in text else re.split(r"(?<=\S)(?= \S)", text)
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
+        new = list(set(words).difference(known))
+        if new:
             if self.held > CACHED_BYTES:
                 known.clear()
-                self.held = 0
-            new = [w for w in dict.fromkeys(words) if w not in known]
+                self.held, new = 0, list(set(words))
             self._learn(new)
-            self.held += sum(getsizeof(w) + getsizeof(known[w]) + ENTRY for w in new)
-            return b"".join([known[w] for w in words])
+            self.held += ENTRY * len(new) + 4 * sum(map(len, new)) + sum(map(len, map(known.__getitem__, new)))
+        return b"".join(map(known.__getitem__, words))
 
 
 _workers: dict[int, WordTokenizer] = {}

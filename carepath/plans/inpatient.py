@@ -15,6 +15,8 @@ from carepath.functions.codes import BYPASS_PROCEDURE, code_flag
 from carepath.operators import reports
 from carepath.operators import timeline as tl
 from carepath.operators.episodes import care_episodes, followed_by_readmission, standardized_ratios
+from carepath.operators.matching import match_controls
+from carepath.session import checkpoint_dir
 from carepath.sources.tables import INPATIENT_STAYS, load
 
 
@@ -77,6 +79,33 @@ def procedure_cohort(spark: SparkSession, tables_dir: str, proc_code: str = BYPA
     )
 
 
+def matched_controls(spark: SparkSession, tables_dir: str, proc_code: str = BYPASS_PROCEDURE) -> DataFrame:
+    """For every patient with a bypass-type procedure, one without it, and which of the two returned within 30 days.
+
+    A case counts from the first stay with the procedure. Its control is a
+    patient who never had one but has a stay of the same sex, age and year; the
+    earliest such stay counts. Each control serves one case, and a case goes
+    without only when no fitting control is free.
+    """
+    checkpoint_dir(spark)
+    alike = ["FEMALE", "AGE", "YEAR"]
+    rows = stays(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent", "PR1", *alike])
+    # Read backwards in time, the previous row is the patient's next stay; copies of a stay stand side by side.
+    back = rows.withColumns({"ahead": -F.col("DaysToEvent").cast("double"), "against": -F.col("KEY")})
+    seq = tl.sequence(back, "VisitLink", ["ahead", "against"], prev={"next_ahead": "ahead", "next_KEY": "KEY"})
+    stay = F.struct("DaysToEvent", "KEY", F.coalesce(F.col("ahead") - F.col("next_ahead") <= tl.REVISIT_DAYS, F.lit(False)).cast("int").alias("returned"))
+    known = seq.where("NOT KEY <=> next_KEY").select("VisitLink", *alike, code_flag("PR1", proc_code).alias("had"), stay.alias("stay")).checkpoint()
+
+    cases = known.where("had").groupBy("VisitLink").agg(F.min(F.struct("stay", *alike)).alias("i")).select("VisitLink", "i.*")
+    others = known.dropna(subset=alike).join(cases.select(*alike).distinct(), alike, "left_semi").join(cases, "VisitLink", "left_anti")
+    fitting = others.groupBy(F.col("VisitLink").alias("control_link"), *alike).agg(F.min("stay").alias("control"))
+    pairs = match_controls(cases, fitting, alike, "VisitLink", "control_link")
+    served = pairs.join(fitting, ["control_link", *alike]).select("VisitLink", "control_link", "control")
+    return cases.join(served, "VisitLink", "left").select(
+        "VisitLink", F.col("stay.KEY").alias("KEY"), "control_link", F.col("control.KEY").alias("control_key"),
+        F.col("stay.returned").alias("returned_30day"), F.col("control.returned").alias("control_returned_30day"))
+
+
 def prior_events(spark: SparkSession, tables_dir: str, proc_code: str = BYPASS_PROCEDURE) -> DataFrame:
     """Stays strictly before each patient's first bypass-type procedure day."""
     df = stays(spark, tables_dir, ["KEY", "VisitLink", "DaysToEvent", "PR1"]).withColumn(

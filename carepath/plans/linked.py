@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from carepath.functions.codes import first_year, number
 from carepath.operators import timeline as tl
+from carepath.operators.hazards import hazard_ratios
 from carepath.operators.reports import percent
 from carepath.operators.sequence import sequence
 from carepath.plans.combined import UNION_SID_SEDD_SHARED_SQL, union_sid_sedd_shared
+from carepath.session import checkpoint_dir
 
 
 def linked_encounters(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -78,6 +80,28 @@ def revisit_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
         "previous_percent", F.lag("percent_revisit").over(earlier))
 
 
+def revisit_hazard_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effects of age, sex, payer and care setting on the time to a 30-day revisit, each adjusted for the others.
+
+    A pair is an encounter with the patient's next one, described by the
+    earlier of the two. Pairs of unknown age, sex or payer are left out. Payer
+    1 is what the other payers are compared with.
+    """
+    checkpoint_dir(spark)
+    rows = linked_encounters(spark, tables_dir, ["AGE", "FEMALE", "PAY1"])
+    before = [tl.DAY, "KEY", "SOURCE", "AGE", "FEMALE", "PAY1"]
+    seq = sequence(rows, tl.PATIENT, tl.ORDER_BY_DAY_SOURCE_KEY, prev={f"prev_{c}": c for c in before})
+    pairs = seq.where("NOT (KEY <=> prev_KEY AND SOURCE <=> prev_SOURCE)").select(
+        (F.col(tl.DAY) - F.col(f"prev_{tl.DAY}")).alias("gap"), (number("prev_AGE") / 10).alias("age_decades"),
+        (F.col("prev_FEMALE") == "1").alias("female"), (F.col("prev_SOURCE") == "SID").alias("inpatient"),
+        F.col("prev_PAY1").alias("payer")).dropna()
+    counts = pairs.withColumn("gap", F.least("gap", F.lit(tl.REVISIT_DAYS + 1.0))).groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    payers = sorted(r[0] for r in counts.where("payer <> '1'").select("payer").distinct().collect())
+    terms = {c: F.col(c) for c in ("age_decades", "female", "inpatient")} | {f"payer_{p}": F.col("payer") == p for p in payers}
+    found = hazard_ratios(counts, "gap", terms, tl.REVISIT_DAYS, rows="rows")
+    return spark.createDataFrame(found, "term string, coefficient double, std_error double, hazard_ratio double")
+
+
 def link_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each link's encounters disagree on sex and implied birth date.
 

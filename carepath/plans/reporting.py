@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.operators import reports, survival
+from carepath.operators.disclosure import publishable_counts
 from carepath.plans.combined import run_revisit_timeline
-from carepath.plans.emergency import DEFAULT_SEED, patient_draw
+from carepath.plans.emergency import DEFAULT_SEED, emergency_flags, patient_draw
 from carepath.session import run_dir
 from carepath.sources.tables import INPATIENT_STAYS, load
 
@@ -54,6 +55,17 @@ def export_revisit_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_timeline_csv(spark, f"{out}/csv")
 
 
+def publishable_revisit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-day revisits by diagnosis and data year, small counts hidden; also written as CSV with ``NA`` for them."""
+    flags = emergency_flags(spark, tables_dir, ["DX1", "YEAR"]).where("revisit_30day = 1")
+    named = lambda c: F.coalesce(F.nullif(c, F.lit("")), F.lit("(none)"))
+    counts = flags.groupBy(named(F.upper(F.trim("DX1"))).alias("DX1"), named(F.col("YEAR").cast("string")).alias("YEAR")).agg(
+        F.count(F.lit(1)).alias("revisits"))
+    table = publishable_counts(counts, "DX1", "YEAR", "revisits")
+    table.write.options(**_CSV_OPTIONS).csv(f"{run_dir(spark, 'publishable_revisit_counts')}/csv")
+    return table
+
+
 def _index(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -6,7 +6,8 @@ are rewritten until each vertex points at the smallest vertex of its
 component and nothing changes any more; the number of steps grows with the
 logarithm of the component size, not with its diameter. A step is two
 partial aggregations and joins; only a link count and a checksum return to
-the driver. The link table is checkpointed to the session's checkpoint folder
+the driver. The links of a vertex that has very many are dealt over several
+tasks, each with a copy of what the vertex knows. The link table is checkpointed to the session's checkpoint folder
 after every step, which keeps the lineage short.
 """
 
@@ -15,17 +16,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepath.session import checkpoint_dir
+from carepath.session import checkpoint_dir, shuffle_partitions
 
 
-def _toward_smallest(links: DataFrame) -> DataFrame:
+def _hubs(links: DataFrame, count: int) -> DataFrame:
+    """Vertices with more links than an even share of a task, and over how many tasks to deal their links.
+
+    Each link has two ends, so there are fewer than twice as many hubs as tasks.
+    """
+    share = max(1, count // shuffle_partitions(links.sparkSession))
+    ends = links.select(F.explode(F.array("u", "v")).alias("hub")).groupBy("hub").agg(F.count(F.lit(1)).alias("n"))
+    return F.broadcast(ends.where(F.col("n") > share).select("hub", F.ceil(F.col("n") / share).cast("int").alias("tasks")))
+
+
+def _with_smallest(links: DataFrame, end: str, low: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add ``m`` to links: what ``low`` holds for the vertex at ``end``, or null."""
+    other = "v" if end == "u" else "u"
+    dealt = links.join(hubs, F.col(end) == F.col("hub"), "left").select(
+        "u", "v", F.pmod(F.xxhash64(other), F.coalesce("tasks", F.lit(1))).cast("int").alias("task"))
+    copies = low.join(hubs, F.col("x") == F.col("hub"), "left").select(
+        F.col("x").alias(end), "m", F.explode(F.sequence(F.lit(0), F.coalesce("tasks", F.lit(1)) - 1)).alias("task"))
+    return dealt.join(copies, [end, "task"], "left").select("u", "v", "m")
+
+
+def _toward_smallest(links: DataFrame, count: int) -> DataFrame:
     """One large-star and one small-star step over links (u, v) with u > v."""
-    both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    large = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    low = large.groupBy("u").agg(F.min("v").alias("m"))
+    hubs = _hubs(links, count)
+    low = links.groupBy(F.col("u").alias("x")).agg(F.min("v").alias("m"))
+    large = _with_smallest(links, "v", low, hubs).select("u", F.coalesce("m", "v").alias("v"))
+    low = large.groupBy(F.col("u").alias("x")).agg(F.min("v").alias("m"))
     return (
-        large.join(low, "u")
+        _with_smallest(large, "u", low, hubs)
         .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         .distinct()
     )
@@ -52,7 +73,7 @@ def min_label_components(edges: DataFrame, vertex: str = "vertex", label: str =
     ).distinct()
     before = _signature(links)
     while before[0]:
-        links = _toward_smallest(links).checkpoint()
+        links = _toward_smallest(links, before[0]).checkpoint()
         after = _signature(links)
         if after == before:
             break

@@ -10,7 +10,7 @@ covers both settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.codes import BYPASS_PROCEDURE, code_flag, name_part
@@ -374,6 +374,23 @@ FROM c
 """
 
 
+#: Hash buckets by which rare links are left out before links are counted.
+LINK_BUCKETS = 65_536
+
+
+def in_full_buckets(rows: DataFrame, min_share: float) -> tuple[DataFrame, Column]:
+    """Rows of all links with at least ``min_share`` of ``rows`` and of few others, and the number of all rows.
+
+    Such a link lies in a hash bucket with at least that share. Only the rows of
+    such buckets are kept, so no task needs to hold every link it has rows of.
+    """
+    bucket = F.pmod(F.xxhash64("VisitLink"), F.lit(LINK_BUCKETS)).alias("_bucket")
+    buckets = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
+    total = buckets.select(F.sum("_n")).scalar()
+    full = buckets.withColumn("_all", total).where(F.col("_n") >= F.col("_all") * min_share).select("_bucket")
+    return rows.withColumn("_bucket", bucket).join(F.broadcast(full), "_bucket", "left_semi").drop("_bucket"), total
+
+
 def default_link_profile(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Link values carrying at least ``min_share`` of all linkable encounters.
 
@@ -388,7 +405,7 @@ def default_link_profile(spark: SparkSession, tables_dir: str, min_share: float
     """
     rows = tl.prepare(union_sid_sedd_shared(spark, tables_dir, linkable_only=True)
                       .select("VisitLink", "DaysToEvent", "DSHOSPID"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    rows, total = in_full_buckets(rows, min_share)
     per_day = rows.groupBy("VisitLink", "DaysToEvent").agg(F.count(F.lit(1)).alias("_n"))
     links = per_day.groupBy("VisitLink").agg(
         F.sum("_n").alias("encounters"), F.count("DaysToEvent").alias("days"))

@@ -38,3 +38,10 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
 
 def test_timeline_with_heavy_keys_split(spark, odd, hot_keys_forced):
     assert_same(cb.revisit_timeline(spark, odd), duck(odd), cb.REVISIT_TIMELINE_SQL)
+
+
+def test_rare_links_are_left_out_before_links_are_counted(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, 'shared', string(id)) AS VisitLink")
+    kept, total = cb.in_full_buckets(rows, 0.01)
+    assert kept.where("VisitLink = 'shared'").count() == 2_000 and kept.count() < 2_010
+    assert spark.range(1).select(total).first()[0] == 20_000

@@ -10,18 +10,16 @@ which deliveries are merged or on merging one twice.
 The store is one Parquet dataset partitioned by ``SOURCE`` and a key bucket
 (a hash of ``KEY``). A merge touches only the partitions its delivery has
 keys in: it reads those partitions (their list, at most two sources times
-the bucket count, becomes a literal filter that prunes the others), stages
-the winners in the store's ``_staging`` folder, and replaces just those
-partitions with dynamic partition overwrite. A merge stopped at any point
-can be rerun: the staged rows are rebuilt, and partitions already replaced
-come out the same because merging is idempotent.
+the bucket count, becomes a literal filter that prunes the others) and
+replaces just those partitions with dynamic partition overwrite, which keeps
+the old files until all winners are written. A merge stopped at any point
+can be rerun: partitions already replaced come out the same because merging
+is idempotent.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.codes import first_year
@@ -42,16 +40,12 @@ def winners(rows: DataFrame, key=STORE_KEY, dataset_col: str = "dataset", partit
 
     ``partition`` names columns that are functions of the key (the store
     bucket); grouping on them too lets an input already partitioned by them
-    aggregate without another exchange.
+    find the winners without another exchange.
     """
     others = [c for c in rows.columns if c not in partition]
-    rank = F.struct(
-        F.coalesce(first_year(dataset_col), F.lit(-1)).alias("y"),
-        F.col(dataset_col).alias("d"),
-        F.struct(*[F.col(c) for c in others]).alias("r"),
-    )
-    best = rows.groupBy(*partition, *key).agg(F.max(rank).alias("_best"))
-    return best.select(*[F.col("_best.r")[c].alias(c) for c in others], *partition)
+    rank = [F.coalesce(first_year(dataset_col), F.lit(-1)), F.col(dataset_col), *map(F.col, others)]
+    order = Window.partitionBy(*dict.fromkeys([*partition, *key])).orderBy(*[c.desc() for c in rank])
+    return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").select(*others, *partition)
 
 
 def store_buckets(spark: SparkSession, store_dir: str, requested: int | None = None) -> int:
@@ -98,22 +92,12 @@ def merge_into_store(spark: SparkSession, store_dir: str, deliveries: DataFrame,
         rows = current.where(in_touched).select(*incoming.columns).unionByName(incoming)
     # One exchange on (source, bucket): the aggregation runs within it, and
     # each store partition is written by a single task.
-    staged = winners(rows.repartition("SOURCE", "_bucket"), partition=("SOURCE", "_bucket"))
-    staging = f"{base}/_staging/{uuid.uuid4().hex}"
-    staged.write.mode("overwrite").partitionBy("SOURCE", "_bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("SOURCE", "_bucket").parquet(f"{base}/data"))
-    _remove_own_folder(spark, staging)
+    merged = winners(rows.repartition("SOURCE", "_bucket"), partition=("SOURCE", "_bucket"))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("SOURCE", "_bucket").parquet(f"{base}/data"))
     return read_store(spark, base)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this merge created (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def refresh_encounter_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every inpatient and emergency delivery into a fresh store; return its contents.
 

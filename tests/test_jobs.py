@@ -31,6 +31,13 @@ def test_store_merge_is_idempotent_and_order_free(spark, sf001, tmp_path):
     assert keys.count() == keys.distinct().count()
 
 
+def test_store_merge_writes_rows_to_the_store_only(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id AS KEY", "'SEDD' AS SOURCE", "'SEDD_2016' AS dataset")
+    for merged in (rows, rows.where("KEY < 10")):
+        assert store.merge_into_store(spark, str(tmp_path / "s"), merged).count() == 50
+    assert {p.name for p in (tmp_path / "s").iterdir()} == {"_buckets", "data"}
+
+
 def test_store_merge_rewrites_only_touched_partitions(spark, sf001, tmp_path):
     import glob
 
